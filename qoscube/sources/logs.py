@@ -114,37 +114,79 @@ def unique_messages(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(COORDINATES)
 
 
-def split_line(layout: Layout, line: Column | None = None) -> Column:
-    """Split a line on every delimiter, keeping empty fields.
+def _topic_map(values: dict[str, object], empty_type: str = "string"):
+    """A literal map topic -> value, looked up with the row's topic."""
+    if not values:
+        return F.lit(None).cast(empty_type)
+    args = []
+    for k, v in values.items():
+        args += [F.lit(k), v if isinstance(v, Column) else F.lit(v)]
+    return F.create_map(*args)[F.col("topic")]
+
+
+def _int_array(items: tuple[int, ...]) -> Column:
+    return F.array(*[F.lit(i) for i in items]).cast("array<int>")
+
+
+def split_fields(layouts: dict[str, Layout]) -> Column:
+    """Split each line by its topic's delimiter, keeping empty fields.
 
     Layouts with ``strip_trailing`` drop trailing empty fields first, as a
     Java-style split does.
     """
-    line = F.col("line") if line is None else line
-    text = line
-    if layout.strip_trailing:
-        text = F.regexp_replace(line, "[" + ("\\|" if layout.delimiter == PIPE else DEL) + "]+$", "")
-    pattern = "\\|" if layout.delimiter == PIPE else DEL
-    return F.split(text, pattern, -1)
-
-
-def reason_for(layout: Layout, fields: Column, line: Column) -> Column:
-    """Text naming the first rule the line breaks, or null for a valid line."""
-    rules: list[tuple[Column, str]] = [(line.isNull(), "null line")]
-    if layout.tag is not None:
-        rules.append((F.coalesce(F.get(fields, 0) != F.lit(layout.tag), F.lit(True)),
-                      f"type tag is not {layout.tag}"))
-    rules.append((F.size(fields) < layout.min_fields, f"fewer than {layout.min_fields} fields"))
-    for i in layout.required:
-        rules.append((F.coalesce(F.length(F.get(fields, i)), F.lit(0)) == 0, f"field {i} is empty"))
-    for i in layout.integers:
-        rules.append((~is_integer_text(F.get(fields, i)), f"field {i} is not an integer"))
-    for i in layout.trimmed_integers:
-        rules.append((~is_integer_text(F.trim(F.get(fields, i))), f"field {i} is not an integer"))
-    expr = None
-    for cond, text in rules:
-        expr = F.when(cond, F.lit(text)) if expr is None else expr.when(cond, F.lit(text))
-    return expr.otherwise(F.lit(None).cast("string"))
+    line = F.col("line")
+    strip = _topic_map({t: lay.strip_trailing for t, lay in layouts.items()})
+    piped = F.split(F.when(F.coalesce(strip, F.lit(False)), F.regexp_replace(line, "[|]+$", ""))
+                    .otherwise(line), "[|]", -1)
+    sampled = F.split(line, DEL, -1)
+    uses_del = _topic_map({t: lay.delimiter == DEL for t, lay in layouts.items()})
+    return F.when(F.coalesce(uses_del, F.lit(False)), sampled).otherwise(piped)
+
+
+def _first_failing(indexes: Column, bad) -> Column:
+    return F.get(F.filter(indexes, bad), 0)
+
+
+def validation_reason(layouts: dict[str, Layout]) -> Column:
+    """Text naming the first rule a message breaks, or null when it is valid.
+
+    Rules per topic: the line is not null; field 0 equals the type tag (when
+    the layout has one); the field count reaches the minimum; required fields
+    are non-empty; integer fields (raw or after trimming) are integers.
+    """
+    fields = F.col("fields")
+    tag = _topic_map({t: lay.tag for t, lay in layouts.items() if lay.tag is not None})
+    min_fields = _topic_map({t: lay.min_fields for t, lay in layouts.items()})
+    required = _topic_map({t: _int_array(lay.required) for t, lay in layouts.items()})
+    integers = _topic_map({t: _int_array(lay.integers) for t, lay in layouts.items()})
+    trimmed = _topic_map({t: _int_array(lay.trimmed_integers) for t, lay in layouts.items()})
+
+    def empty(i):
+        return F.coalesce(F.length(F.get(fields, i)), F.lit(0)) == 0
+
+    def not_int(i):
+        return ~is_integer_text(F.get(fields, i))
+
+    def not_trimmed_int(i):
+        return ~is_integer_text(F.trim(F.get(fields, i)))
+
+    return (
+        F.when(min_fields.isNull(), F.lit("unknown topic"))
+        .when(F.col("line").isNull(), F.lit("null line"))
+        .when(tag.isNotNull() & F.coalesce(F.get(fields, 0) != tag, F.lit(True)),
+              F.concat(F.lit("type tag is not "), tag))
+        .when(F.size(fields) < min_fields,
+              F.concat(F.lit("fewer than "), min_fields.cast("string"), F.lit(" fields")))
+        .when(F.exists(required, empty),
+              F.concat(F.lit("field "), _first_failing(required, empty).cast("string"), F.lit(" is empty")))
+        .when(F.exists(integers, not_int),
+              F.concat(F.lit("field "), _first_failing(integers, not_int).cast("string"),
+                       F.lit(" is not an integer")))
+        .when(F.exists(trimmed, not_trimmed_int),
+              F.concat(F.lit("field "), _first_failing(trimmed, not_trimmed_int).cast("string"),
+                       F.lit(" is not an integer")))
+        .otherwise(F.lit(None).cast("string"))
+    )
 
 
 def with_validation(df: DataFrame, topics: list[str] | None = None) -> DataFrame:
@@ -152,19 +194,10 @@ def with_validation(df: DataFrame, topics: list[str] | None = None) -> DataFrame
 
     Messages of other topics read as invalid with reason ``unknown topic``.
     """
-    topic = F.col("topic")
     layouts = {t: LAYOUTS[t] for t in (topics or list(LAYOUTS))}
-    fields = None
-    for name, layout in layouts.items():
-        part = split_line(layout)
-        fields = F.when(topic == name, part) if fields is None else fields.when(topic == name, part)
-    df = df.withColumn("fields", fields)
-    reason = None
-    for name, layout in layouts.items():
-        r = reason_for(layout, F.col("fields"), F.col("line"))
-        reason = F.when(topic == name, r) if reason is None else reason.when(topic == name, r)
-    reason = reason.otherwise(F.lit("unknown topic"))
-    return df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    df = df.withColumn("fields", split_fields(layouts))
+    return (df.withColumn("reason", validation_reason(layouts))
+            .withColumn("valid", F.col("reason").isNull()))
 
 
 def named_fields(layout: Layout) -> list[Column]:
