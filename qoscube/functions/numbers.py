@@ -38,40 +38,42 @@ def integer_or_zero(c) -> Column:
 
 
 def floor_div(a, b) -> Column:
-    """Exact floor of a / b for integral (or decimal(38,0)) columns; null when b is 0."""
+    """Exact floor of a / b for integral (or decimal(38,0)) columns; null when b is 0.
+
+    With b > 0, a - pmod(a, b) is an exact multiple of b, so the decimal
+    division below has no remainder to round.  b < 0 is the mirror case.
+    """
     a = _col(a).cast(WIDE)
     b = _col(b).cast(WIDE)
-    # A decimal quotient gives a candidate that is at most one off the exact floor.
-    q0 = F.floor((a / b).cast("decimal(38,6)")).cast(WIDE)
-    # Correct the candidate so that q0 * b <= a < (q0 + 1) * b for b > 0 (or the mirror for b < 0).
-    r = a - q0 * b
-    fixed = (F.when((b > 0) & (r < 0), q0 - 1)
-             .when((b > 0) & (r >= b), q0 + 1)
-             .when((b < 0) & (r > 0), q0 - 1)
-             .when((b < 0) & (r <= b), q0 + 1)
-             .otherwise(q0))
-    return F.when(b != 0, fixed)
+    sa = F.when(b < 0, -a).otherwise(a)
+    sb = F.abs(b)
+    return F.when(b != 0, ((sa - F.pmod(sa, sb)) / sb).cast(WIDE))
 
 
 def ratio_half_even(n, d, places: int = 4) -> Column:
     """n / d rounded half-even to ``places`` decimals on the exact fraction, as double.
 
-    With q, r the quotient and remainder of |n| * 10^places by |d|, q is raised
-    by one when 2r > |d|, or when 2r = |d| and q is odd.  Null when d is 0 or
-    either side is null.
+    With N = |n| * 10^places and D = |d|, t = floor(2N / D) tells the rounding:
+    an even t means the remainder is below half (result t / 2); an odd t with a
+    non-zero remainder of 2N / D means above half (result (t + 1) / 2); an odd
+    t with no remainder is an exact tie, resolved to the even neighbour.  Null
+    when d is 0 or either side is null.
     """
     n = _col(n).cast(WIDE)
     d = _col(d).cast(WIDE)
     scale = 10 ** places
-    num = F.abs(n) * F.lit(scale).cast(WIDE)
+    two_n = F.abs(n) * F.lit(2 * scale).cast(WIDE)
     den = F.abs(d)
-    q = floor_div(num, den)
-    r = num - q * den
-    up = (r * 2 > den) | ((r * 2 == den) & (F.pmod(q, F.lit(2).cast(WIDE)) == 1))
-    q2 = F.when(up, q + 1).otherwise(q)
+    rem = F.pmod(two_n, den)
+    t = ((two_n - rem) / den).cast(WIDE)
+    two = F.lit(2).cast(WIDE)
+    lower = ((t - F.lit(1)) / two).cast(WIDE)
+    q = (F.when(F.pmod(t, two) == 0, (t / two).cast(WIDE))
+         .when(rem != 0, lower + 1)
+         .when(F.pmod(lower, two) == 0, lower)
+         .otherwise(lower + 1))
     negative = (n < 0) != (d < 0)
-    signed = F.when(negative & (q2 != 0), -q2).otherwise(q2)
-    return F.when(d != 0, signed.cast("double") / F.lit(float(scale)))
+    return F.when(d != 0, F.when(negative, -q).otherwise(q).cast("double") / F.lit(float(scale)))
 
 
 def round_half_up_mean(total, count) -> Column:

@@ -33,8 +33,11 @@ def lookback_join(numerators: DataFrame, denominators: DataFrame, keys: list[str
                               F.col(time_col).alias("_d_t"), F.col(den_col).alias("_d"))
     cond = [cand[k].eqNullSafe(den[f"_d_{k}"]) for k in keys] + [cand["_t"] == den["_d_t"]]
     joined = cand.join(den, cond, "inner").filter((F.col("_k") == 0) | (F.col("_d") != 0))
-    chosen = (joined.groupBy(time_col, *keys)
-              .agg(F.first(num_col).alias(num_col), F.min_by("_d", "_k").alias(den_col)))
+    # The numerator is fixed per (window, cell), so it rides along as a grouping key;
+    # the smallest offset wins through an ordinary min over (offset, value) pairs.
+    chosen = (joined.groupBy(time_col, *keys, num_col)
+              .agg(F.min(F.struct("_k", "_d")).alias("_best"))
+              .select(time_col, *keys, num_col, F.col("_best._d").alias(den_col)))
     return chosen.filter(F.col(den_col) != 0)
 
 

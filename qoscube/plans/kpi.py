@@ -145,8 +145,10 @@ def play_failures(messages: DataFrame, seconds: int = 60, once: bool = True) ->
 
 def _rate(num: DataFrame, num_col: str, den: DataFrame, den_col: str, seconds: int,
           out_col: str) -> DataFrame:
-    n = num.select("window_start", *DEVICE_DIMS, "gid", F.col(num_col).alias("n"))
-    d = den.select("window_start", *DEVICE_DIMS, "gid", F.col(den_col).alias("d"))
+    # Both cubes are read several times below (windows, grand totals, the join);
+    # they are small next to the log, so they are cached instead of recomputed.
+    n = num.select("window_start", *DEVICE_DIMS, "gid", F.col(num_col).alias("n")).persist()
+    d = den.select("window_start", *DEVICE_DIMS, "gid", F.col(den_col).alias("d")).persist()
     d = d.unionByName(zero_grand_total_rows(n, d, DEVICE_DIMS, ALL_DEVICE_GID))
     joined = lookback_join(n, d, DEVICE_DIMS + ["gid"], seconds)
     return joined.select("window_start", *DEVICE_DIMS, "gid", ratio_half_even("n", "d").alias(out_col))
@@ -169,8 +171,8 @@ def play_success_rate(failures: DataFrame, plays: DataFrame, seconds: int = 60)
     original job; the value can be negative because failures count messages
     and plays count distinct ids.
     """
-    f = failures.select("window_start", *DEVICE_DIMS, "gid", F.col("failures").alias("n"))
-    d = plays.select("window_start", *DEVICE_DIMS, "gid", F.col("plays").alias("d"))
+    f = failures.select("window_start", *DEVICE_DIMS, "gid", F.col("failures").alias("n")).persist()
+    d = plays.select("window_start", *DEVICE_DIMS, "gid", F.col("plays").alias("d")).persist()
     windows = f.select("window_start").union(d.select("window_start")).distinct()
     grand = windows.select("window_start", *[F.lit(ALL).alias(x) for x in DEVICE_DIMS],
                            F.lit(ALL_DEVICE_GID).alias("gid"), F.lit(0).cast("bigint").alias("n"))

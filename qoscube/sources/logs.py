@@ -195,7 +195,10 @@ def with_validation(df: DataFrame, topics: list[str] | None = None) -> DataFrame
     Messages of other topics read as invalid with reason ``unknown topic``.
     """
     layouts = {t: LAYOUTS[t] for t in (topics or list(LAYOUTS))}
-    df = df.withColumn("fields", split_fields(layouts))
+    # The one-element explode keeps the split as its own plan node: a plain
+    # projection would be inlined into every field reference, splitting each
+    # line once per field and overflowing the generated code.
+    df = df.select(*df.columns, F.explode(F.array(split_fields(layouts))).alias("fields"))
     return (df.withColumn("reason", validation_reason(layouts))
             .withColumn("valid", F.col("reason").isNull()))
 
