@@ -17,6 +17,8 @@ from qoscube.plans.kpi import DEVICE_DIMS
 from qoscube.plans.portal import parse_requests
 from qoscube.session import scratch_path
 from qoscube.sources.logs import LAYOUTS, valid_records
+from qoscube.sources.tables import read_table
+from qoscube.streaming.restart import replay_with_restarts
 from qoscube.streaming.runner import run_to_table
 from qoscube.streaming.sources import once_per_message, table_stream
 
@@ -43,6 +45,16 @@ def failure_cube_stream(messages: DataFrame, seconds: int = 60, delay: str = ARR
 FAILURE_CUBE_KEYS = ["window_start", *DEVICE_DIMS, "gid"]
 
 
+def kpi_stream_restart(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
+    """The failure cube computed as a stream that is stopped and restarted until the log is consumed.
+
+    The log arrives in time-ordered parts; one run is stopped mid-batch.  The
+    result equals the batch failure cube over the whole table.
+    """
+    messages = read_table(spark, base_dir, "probe_messages")
+    return replay_with_restarts(spark, messages, failure_cube_stream, FAILURE_CUBE_KEYS, slices=slices)
+
+
 # --------------------------------------------------------------------------- portal windows
 
 def _portal_requests(log: DataFrame, delay: str) -> DataFrame:
