@@ -32,3 +32,21 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "row_numbe
     out = sorted_df.withColumn("_p", part).join(F.broadcast(offsets), "_p")
     return out.withColumn(name, (F.coalesce(F.col("_off"), F.lit(0)) + local + 1).cast("bigint")) \
               .drop("_mid", "_p", "_off")
+
+
+def running_sums(df: DataFrame, order: list[Column], cols: list[str], prefix: str = "cum_") -> DataFrame:
+    """Add ``cum_<col>``: the running total of each column in ``order`` over the whole table.
+
+    Same scheme as :func:`global_row_number`: a range-partitioned sort, running
+    totals inside each partition, plus the totals of the partitions before it.
+    """
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn("_p", F.spark_partition_id()).checkpoint(eager=True)
+    inside = Window.partitionBy("_p").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = sorted_df.select("*", *[F.sum(c).over(inside).alias(f"_l_{c}") for c in cols])
+    totals = sorted_df.groupBy("_p").agg(*[F.sum(c).alias(f"_t_{c}") for c in cols])
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_p", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                                    for c in cols])
+    out = local.join(F.broadcast(offsets), "_p")
+    return out.select(*df.columns, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"{prefix}{c}") for c in cols])
