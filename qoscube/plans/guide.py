@@ -175,3 +175,35 @@ def guide_power_iteration_clusters(spark: SparkSession, base_dir: str, k: int =
     pic = PowerIterationClustering(k=k, maxIter=iterations, initMode="degree", weightCol="weight", srcCol="src",
                                    dstCol="dst")
     return pic.assignClusters(sim).select(F.col("id").alias("page_id"), F.col("cluster").cast("int"))
+
+
+# Shape of a page's layout template: regions with name/slots/rows and a poster element.
+LAYOUT_SCHEMA = ("region array<struct<_name: string, _slots: string, _rows: string>>, "
+                 "poster struct<_w: string, _h: string, _lazy: string>")
+
+
+def layout_facts(page_rows: DataFrame) -> DataFrame:
+    """Grid and banner sizes and poster settings read from each page's XML template.
+
+    Unreadable or missing XML yields nulls (permissive parsing), as do missing
+    elements and attributes.
+    """
+    x = page_rows.select("page_id", F.from_xml("layout_xml", LAYOUT_SCHEMA, {"mode": "PERMISSIVE"}).alias("x"))
+
+    def region(name: str) -> F.Column:
+        return F.get(F.filter("x.region", lambda r: r["_name"] == name), 0)
+
+    def as_int(c: F.Column) -> F.Column:
+        return F.trim(c).try_cast("int")
+
+    lazy = F.lower(F.trim(F.col("x.poster._lazy")))
+    return x.select("page_id", as_int(region("grid")["_slots"]).alias("grid_slots"),
+                    as_int(region("grid")["_rows"]).alias("grid_rows"),
+                    as_int(region("banner")["_slots"]).alias("banner_slots"),
+                    as_int(F.col("x.poster._w")).alias("poster_w"), as_int(F.col("x.poster._h")).alias("poster_h"),
+                    F.when(lazy == "true", True).when(lazy == "false", False).alias("lazy"))
+
+
+def guide_layout_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Layout facts of every guide page from its XML template."""
+    return layout_facts(read_table(spark, base_dir, "guide_pages"))
