@@ -65,3 +65,11 @@ def latest_per_key(spark: SparkSession, sink_path: str, schema: StructType, keys
     values = [c for c in schema.names if c not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema.names)
+
+
+def run_appends(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
+    """Run an append-mode stream into a Parquet file sink (exactly once) and read the result."""
+    q = (stream.writeStream.outputMode("append").format("parquet").option("path", path)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    q.awaitTermination()
+    return stream.sparkSession.read.schema(stream.schema).parquet(path)
