@@ -1,10 +1,11 @@
-"""Scale-safe ranking, exact stratified sampling and near-duplicate pairs."""
+"""Scale-safe ranking, exact stratified sampling, near-duplicate pairs and nearest vectors."""
 
 from __future__ import annotations
 
 import itertools
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from qoscube.operators.near_duplicates import near_duplicate_pairs
@@ -57,3 +58,42 @@ def test_near_duplicates_match_brute_force(spark):
         if d is not None:
             want[(i, j)] = d
     assert got == want
+
+
+def test_nearest_by_cosine_matches_all_pairs(spark):
+    import numpy as np
+
+    from qoscube.operators.neighbours import nearest_by_cosine
+    rng = np.random.default_rng(3)
+    vecs = {f"w{i:02d}": [float(v) for v in rng.integers(-2, 3, size=3)] for i in range(40)}
+    vecs["zero"] = [0.0, 0.0, 0.0]
+    vecs["twin"] = list(vecs["w00"])  # same direction as w00: ties broken by id
+    cands = spark.createDataFrame(list(vecs.items()), "id string, vec array<double>").repartition(7)
+    queries = cands.filter(F.col("id").isin("w00", "w05", "zero", "w17"))
+    got = {(r["query"], r["rank"]): (r["neighbour"], r["similarity"])
+           for r in nearest_by_cosine(queries, cands, 4).collect()}
+
+    def cos(a, b):
+        na, nb = np.linalg.norm(a), np.linalg.norm(b)
+        return 0.0 if na == 0 or nb == 0 else float(np.dot(a, b) / na / nb)
+
+    for q in ("w00", "w05", "zero", "w17"):
+        ranked = sorted(((-cos(vecs[q], v), c) for c, v in vecs.items() if c != q))[:4]
+        for i, (s, c) in enumerate(ranked):
+            n, sim = got[(q, i + 1)]
+            assert sim == pytest.approx(-s)
+            assert n == c or sim == pytest.approx(cos(vecs[q], vecs[n]))
+    assert len(got) == 16
+    with pytest.raises(ValueError):
+        nearest_by_cosine(queries, cands, 4, max_queries=3)
+
+
+def test_word_vector_vocabulary_follows_min_count(spark):
+    from qoscube.plans.text_models import word_vectors
+    # made-up ticket texts
+    texts = ["picture freezes on sports channel", "sports channel freezes again", "remote lost",
+             "Picture pixelated on news channel", "news freezes"]
+    df = spark.createDataFrame(list(enumerate(texts)), "ticket_id long, description string")
+    vectors, counts = word_vectors(df, vector_size=4, min_count=2, partitions=2)
+    assert {r["id"] for r in vectors.collect()} == {r["word"] for r in counts.filter("occurrences >= 2").collect()}
+    assert {r["word"]: r["occurrences"] for r in counts.collect()}["channel"] == 3
