@@ -21,6 +21,19 @@ def tag_rows(df: DataFrame) -> DataFrame:
              .select("programme_id", F.col("pos").cast("int"), "tag", "n_tags")
 
 
+# Tag rows as plain SQL over the table ``programmes``.
+PROGRAMME_TAG_EXPLODE_SQL = """
+SELECT programme_id, CAST(generate_subscripts(tags, 1) - 1 AS INTEGER) AS pos, unnest(tags) AS tag,
+       CAST(len(tags) AS INTEGER) AS n_tags
+FROM programmes
+WHERE len(tags) > 0
+UNION ALL
+SELECT programme_id, NULL AS pos, NULL AS tag, CAST(len(tags) AS INTEGER) AS n_tags
+FROM programmes
+WHERE tags IS NULL OR len(tags) = 0
+"""
+
+
 def programme_tag_explode(spark: SparkSession, base_dir: str) -> DataFrame:
     """Programme tags, one row each, with positions."""
     return tag_rows(programmes(spark, base_dir))

@@ -53,6 +53,19 @@ def guide_graph_build(spark: SparkSession, base_dir: str) -> DataFrame:
     return build_graph(pages(spark, base_dir), links(spark, base_dir))[1]
 
 
+# Degrees of the link multigraph as plain SQL over the table ``guide_links``.
+GUIDE_DEGREES_SQL = """
+WITH ends AS (
+    SELECT to_page_id AS page_id, 1 AS i, 0 AS o FROM guide_links
+    UNION ALL
+    SELECT from_page_id AS page_id, 0 AS i, 1 AS o FROM guide_links)
+SELECT page_id, CAST(sum(i) AS BIGINT) AS in_degree, CAST(sum(o) AS BIGINT) AS out_degree,
+       CAST(count(*) AS BIGINT) AS degree
+FROM ends
+GROUP BY page_id
+"""
+
+
 def guide_degrees(spark: SparkSession, base_dir: str) -> DataFrame:
     """In-, out- and total degree of each linked page."""
     return G.degrees(links(spark, base_dir)).withColumnRenamed("id", "page_id")

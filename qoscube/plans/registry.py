@@ -53,6 +53,21 @@ def provider_platform_counts(df: DataFrame, platforms: list[str] = KNOWN_PLATFOR
         *aggs, F.count_if(other).alias("other_platform"))
 
 
+# The same cross-tab as plain SQL over the table ``probe_devices``.
+PROVIDER_PLATFORM_CROSSTAB_SQL = """
+SELECT coalesce(device_provider, 'null') AS device_provider,
+       count(*) FILTER (WHERE platform = 'halo') AS halo,
+       count(*) FILTER (WHERE platform = 'starbridge') AS starbridge,
+       count(*) FILTER (WHERE platform = 'tidewater') AS tidewater,
+       count(*) FILTER (WHERE platform = 'quillon') AS quillon,
+       count(*) FILTER (WHERE platform = 'meridia') AS meridia,
+       count(*) FILTER (WHERE platform IS NULL
+                        OR platform NOT IN ('halo', 'starbridge', 'tidewater', 'quillon', 'meridia')) AS other_platform
+FROM probe_devices
+GROUP BY 1
+"""
+
+
 def provider_platform_crosstab(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cross-tab of registered devices by maker and content platform."""
     return provider_platform_counts(devices(spark, base_dir))

@@ -28,6 +28,20 @@ def calendar_rollup(df: DataFrame) -> DataFrame:
                     F.col("open_tickets").cast("bigint"), "avg_hours_to_close")
 
 
+# The calendar roll-up as plain SQL over the table ``care_tickets`` (times stored in UTC).
+TICKET_CALENDAR_ROLLUP_SQL = """
+WITH t AS (
+    SELECT year(opened_at) AS year, month(opened_at) AS month, day(opened_at) AS day, closed_at,
+           epoch_us(closed_at - opened_at) / 3600000000.0 AS hours
+    FROM care_tickets)
+SELECT year, month, day, CAST(grouping(year) + grouping(month) + grouping(day) AS INTEGER) AS level,
+       CAST(count(*) AS BIGINT) AS tickets, CAST(count(*) FILTER (WHERE closed_at IS NULL) AS BIGINT) AS open_tickets,
+       avg(hours) AS avg_hours_to_close
+FROM t
+GROUP BY ROLLUP (year, month, day)
+"""
+
+
 def ticket_calendar_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Care tickets rolled up by year, month and day of opening."""
     return calendar_rollup(tickets(spark, base_dir))
@@ -41,6 +55,14 @@ def ticket_device_match(t: DataFrame, devices: DataFrame) -> DataFrame:
     return j.select("ticket_id", "ticket_probe_id", "device_probe_id", "platform", "device_provider", "category")
 
 
+# The outer match as plain SQL over ``care_tickets`` and ``probe_devices``.
+TICKET_DEVICE_OUTER_JOIN_SQL = """
+SELECT t.ticket_id, t.probe_id AS ticket_probe_id, d.probe_id AS device_probe_id, d.platform, d.device_provider,
+       t.category
+FROM care_tickets t FULL OUTER JOIN probe_devices d ON t.probe_id = d.probe_id
+"""
+
+
 def ticket_device_outer_join(spark: SparkSession, base_dir: str) -> DataFrame:
     """Tickets and devices matched on probe id, unmatched sides kept."""
     return ticket_device_match(tickets(spark, base_dir), read_table(spark, base_dir, "probe_devices"))
