@@ -145,10 +145,9 @@ def play_failures(messages: DataFrame, seconds: int = 60, once: bool = True) ->
 
 def _rate(num: DataFrame, num_col: str, den: DataFrame, den_col: str, seconds: int,
           out_col: str) -> DataFrame:
-    # Both cubes are read several times below (windows, grand totals, the join);
-    # they are small next to the log, so they are cached instead of recomputed.
-    n = num.select("window_start", *DEVICE_DIMS, "gid", F.col(num_col).alias("n")).persist()
-    d = den.select("window_start", *DEVICE_DIMS, "gid", F.col(den_col).alias("d")).persist()
+    # Each cube is read more than once below; callers pass cached cubes.
+    n = num.select("window_start", *DEVICE_DIMS, "gid", F.col(num_col).alias("n"))
+    d = den.select("window_start", *DEVICE_DIMS, "gid", F.col(den_col).alias("d"))
     d = d.unionByName(zero_grand_total_rows(n, d, DEVICE_DIMS, ALL_DEVICE_GID))
     joined = lookback_join(n, d, DEVICE_DIMS + ["gid"], seconds)
     return joined.select("window_start", *DEVICE_DIMS, "gid", ratio_half_even("n", "d").alias(out_col))
@@ -171,13 +170,14 @@ def play_success_rate(failures: DataFrame, plays: DataFrame, seconds: int = 60)
     original job; the value can be negative because failures count messages
     and plays count distinct ids.
     """
-    f = failures.select("window_start", *DEVICE_DIMS, "gid", F.col("failures").alias("n")).persist()
-    d = plays.select("window_start", *DEVICE_DIMS, "gid", F.col("plays").alias("d")).persist()
-    windows = f.select("window_start").union(d.select("window_start")).distinct()
-    grand = windows.select("window_start", *[F.lit(ALL).alias(x) for x in DEVICE_DIMS],
-                           F.lit(ALL_DEVICE_GID).alias("gid"), F.lit(0).cast("bigint").alias("n"))
-    have_grand = f.filter(F.col("gid") == ALL_DEVICE_GID).select("window_start")
-    f_all = f.unionByName(grand.join(have_grand, "window_start", "left_anti"))
+    f = failures.select("window_start", *DEVICE_DIMS, "gid", F.col("failures").alias("n"))
+    d = plays.select("window_start", *DEVICE_DIMS, "gid", F.col("plays").alias("d"))
+    # A cube has the all-ALL cell in every window it has rows for, so the windows
+    # lacking a failure grand total are the play windows without failures.
+    fail_windows = f.filter(F.col("gid") == ALL_DEVICE_GID).select("window_start")
+    grand = (d.filter(F.col("gid") == ALL_DEVICE_GID).join(fail_windows, "window_start", "left_anti")
+             .select("window_start", *DEVICE_DIMS, "gid", F.lit(0).cast("bigint").alias("n")))
+    f_all = f.unionByName(grand)
     d = d.unionByName(zero_grand_total_rows(f_all, d, DEVICE_DIMS, ALL_DEVICE_GID))
     joined = lookback_join(f_all, d, DEVICE_DIMS + ["gid"], seconds)
     return joined.select("window_start", *DEVICE_DIMS, "gid",
@@ -236,11 +236,13 @@ def kpi_suite(messages: DataFrame, devices: DataFrame, periods: dict | None = No
     """Every KPI from one configuration of window lengths, as one long table."""
     p = dict(DEFAULT_PERIODS)
     p.update(periods or {})
-    plays = play_counts(messages, devices, p["plays"])
-    users = active_users(messages, devices, p["users"])
-    lag_play = stalled_plays(messages, p["stalls"])
-    lag_user = stalled_users(messages, p["stalls"])
-    fails = play_failures(messages, p["failures"], once=once)
+    # Count cubes feed both their own rows and the ratio KPIs.  They are window x cell
+    # aggregates, small next to the log, so each is computed once and kept.
+    plays = play_counts(messages, devices, p["plays"]).persist()
+    users = active_users(messages, devices, p["users"]).persist()
+    lag_play = stalled_plays(messages, p["stalls"]).persist()
+    lag_user = stalled_users(messages, p["stalls"]).persist()
+    fails = play_failures(messages, p["failures"], once=once).persist()
     # The success rate looks back in the failure job's period; plays are re-cut to it when they differ.
     plays_for_success = plays if p["plays"] == p["success"] else play_counts(messages, devices, p["success"])
     fails_for_success = fails if p["failures"] == p["success"] else play_failures(messages, p["success"], once)
@@ -326,19 +328,19 @@ def play_failure_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> D
 def stall_play_rate_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """LAG_PLAY_RATE per minute and device cell."""
     m, dev = read_messages(spark, base_dir), _devices(spark, base_dir)
-    return stall_play_rate(stalled_plays(m, seconds), play_counts(m, dev, seconds), seconds)
+    return stall_play_rate(stalled_plays(m, seconds).persist(), play_counts(m, dev, seconds).persist(), seconds)
 
 
 def stall_user_rate_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """LAG_USER_RATE per minute and device cell."""
     m, dev = read_messages(spark, base_dir), _devices(spark, base_dir)
-    return stall_user_rate(stalled_users(m, seconds), active_users(m, dev, seconds), seconds)
+    return stall_user_rate(stalled_users(m, seconds).persist(), active_users(m, dev, seconds).persist(), seconds)
 
 
 def play_success_rate_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """PLAY_SUCC per 60 s window and device cell."""
     m, dev = read_messages(spark, base_dir), _devices(spark, base_dir)
-    return play_success_rate(play_failures(m, seconds), play_counts(m, dev, seconds), seconds)
+    return play_success_rate(play_failures(m, seconds).persist(), play_counts(m, dev, seconds).persist(), seconds)
 
 
 def _device_cube_sources(m: DataFrame, dev: DataFrame) -> dict[str, tuple[DataFrame, str]]:

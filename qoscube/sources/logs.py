@@ -110,8 +110,14 @@ def read_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def unique_messages(df: DataFrame) -> DataFrame:
-    """One row per message: copies share coordinates and are identical rows."""
-    return df.dropDuplicates(COORDINATES)
+    """One row per message: copies share coordinates and are identical rows.
+
+    Because copies are identical, removing repeated whole rows keeps exactly
+    one row per coordinate.  That is a hash aggregate with grouping keys only
+    (combined map-side), where keeping the first row per coordinate would need
+    a sort-based aggregate over string buffers.
+    """
+    return df.distinct()
 
 
 def _topic_map(values: dict[str, object], empty_type: str = "string"):
