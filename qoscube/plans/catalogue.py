@@ -71,6 +71,23 @@ def top_bigrams(df: DataFrame, k: int = 10) -> DataFrame:
                       "first_word", "second_word", F.col("n").cast("bigint"))
 
 
+# The ten most frequent synopsis bigrams as plain SQL over ``programmes``.
+SYNOPSIS_TOP_BIGRAMS_SQL = """
+WITH w AS (
+    SELECT regexp_extract_all(lower(synopsis), '[\\p{L}\\p{Nd}]+') AS words
+    FROM programmes WHERE synopsis IS NOT NULL),
+pairs AS (
+    SELECT words[i] AS first_word, words[i + 1] AS second_word
+    FROM w, range(1, len(words)) AS r(i)),
+counted AS (SELECT first_word, second_word, CAST(count(*) AS BIGINT) AS n FROM pairs GROUP BY ALL)
+SELECT CAST(row_number() OVER (ORDER BY n DESC, first_word, second_word) AS INTEGER) AS rank,
+       first_word, second_word, n
+FROM counted
+ORDER BY rank
+LIMIT 10
+"""
+
+
 def synopsis_top_bigrams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten most frequent word pairs in synopses."""
     return top_bigrams(programmes(spark, base_dir))

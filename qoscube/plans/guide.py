@@ -48,6 +48,18 @@ def build_graph(page_rows: DataFrame, edges: DataFrame) -> tuple[DataFrame, Data
     return vertices, edges_out
 
 
+# The counted edge list as plain SQL over ``guide_pages`` and ``guide_links``.
+GUIDE_GRAPH_BUILD_SQL = """
+SELECT l.from_page_id, l.to_page_id, CAST(count(*) AS BIGINT) AS n,
+       list_sort(list_distinct(list(l.link_kind))) AS kinds,
+       bool_or(f.page_id IS NOT NULL) AS from_known, bool_or(t.page_id IS NOT NULL) AS to_known
+FROM guide_links l
+LEFT JOIN (SELECT DISTINCT page_id FROM guide_pages) f ON l.from_page_id = f.page_id
+LEFT JOIN (SELECT DISTINCT page_id FROM guide_pages) t ON l.to_page_id = t.page_id
+GROUP BY l.from_page_id, l.to_page_id
+"""
+
+
 def guide_graph_build(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counted, merged guide links with whether each end is a known page."""
     return build_graph(pages(spark, base_dir), links(spark, base_dir))[1]
@@ -91,6 +103,30 @@ def live_neighbours(page_rows: DataFrame, edges: DataFrame) -> DataFrame:
                     F.col("max_neighbour_title_len").cast("int")))
 
 
+# Live-page neighbour lists as plain SQL over ``guide_pages`` and ``guide_links``.
+GUIDE_LIVE_NEIGHBOURS_SQL = """
+WITH live AS (SELECT page_id, title FROM guide_pages WHERE status = 'live'),
+sub AS (
+    SELECT l.from_page_id AS src, l.to_page_id AS dst FROM guide_links l
+    WHERE l.from_page_id IN (SELECT page_id FROM live) AND l.to_page_id IN (SELECT page_id FROM live)),
+outs AS (SELECT src AS page_id, list_sort(list(dst)) AS out_ids FROM sub GROUP BY src),
+ins AS (SELECT dst AS page_id, list_sort(list(src)) AS in_ids FROM sub GROUP BY dst),
+near AS (
+    SELECT src AS page_id, dst AS other FROM sub
+    UNION ALL
+    SELECT dst AS page_id, src AS other FROM sub),
+longest AS (
+    SELECT n.page_id, CAST(max(length(p.title)) AS INTEGER) AS len
+    FROM near n JOIN live p ON n.other = p.page_id GROUP BY n.page_id)
+SELECT v.page_id, coalesce(o.out_ids, CAST([] AS BIGINT[])) AS out_ids, coalesce(i.in_ids, CAST([] AS BIGINT[])) AS in_ids,
+       g.len AS max_neighbour_title_len
+FROM live v
+LEFT JOIN outs o ON v.page_id = o.page_id
+LEFT JOIN ins i ON v.page_id = i.page_id
+LEFT JOIN longest g ON v.page_id = g.page_id
+"""
+
+
 def guide_live_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
     """Neighbours of live pages among live pages."""
     return live_neighbours(pages(spark, base_dir), links(spark, base_dir))
