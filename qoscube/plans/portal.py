@@ -37,6 +37,25 @@ def access_stats(log: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.sum("b").cast("bigint").alias("total_bytes"))
 
 
+# The same statistics as plain SQL over ``portal_access_log``, using the same line pattern.
+PORTAL_ACCESS_STATS_SQL = """
+WITH p AS (
+    SELECT coalesce(regexp_matches(line, '@LINE@'), false) AS ok,
+           regexp_extract(line, '@LINE@', 1) AS ip, regexp_extract(line, '@LINE@', 3) AS user_name,
+           regexp_extract(line, '@LINE@', 5) AS request, regexp_extract(line, '@LINE@', 7) AS bytes_text
+    FROM portal_access_log),
+k AS (
+    SELECT ok AND lower(user_name) <> '-' AS keyed, ip, user_name, request,
+           CASE WHEN NOT ok THEN 0 WHEN bytes_text = '-' THEN 0 ELSE TRY_CAST(bytes_text AS BIGINT) END AS b
+    FROM p)
+SELECT CASE WHEN keyed THEN ip END AS ip, CASE WHEN keyed THEN user_name END AS user_name,
+       CASE WHEN keyed THEN request END AS request, CAST(count(*) AS BIGINT) AS requests,
+       CAST(sum(b) AS BIGINT) AS total_bytes
+FROM k
+GROUP BY 1, 2, 3
+""".replace("@LINE@", IPV4_LINE)
+
+
 def portal_access_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Request count and bytes per client ip, user and request."""
     return access_stats(read_table(spark, base_dir, "portal_access_log"))
@@ -60,6 +79,19 @@ def bytes_by_ip_prefix(log: DataFrame, width: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("total_bytes"))
 
 
+# Bytes by client prefix as plain SQL over ``portal_access_log``, using the same line pattern.
+PORTAL_BYTES_BY_IP_PREFIX_SQL = """
+WITH p AS (
+    SELECT regexp_extract(line, '@LINE@', 1) AS client, regexp_extract(line, '@LINE@', 9) AS bytes_text
+    FROM portal_access_log
+    WHERE coalesce(regexp_matches(line, '@LINE@'), false))
+SELECT substring(client, 1, 10) AS prefix, CAST(count(*) AS BIGINT) AS requests,
+       CAST(sum(CASE WHEN bytes_text = '-' THEN 0 ELSE TRY_CAST(bytes_text AS BIGINT) END) AS BIGINT) AS total_bytes
+FROM p
+GROUP BY 1
+""".replace("@LINE@", COMBINED_LINE)
+
+
 def portal_bytes_by_ip_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic by 10-character client address prefix."""
     return bytes_by_ip_prefix(read_table(spark, base_dir, "portal_access_log"))
