@@ -189,7 +189,7 @@ def guide_label_propagation(spark: SparkSession, base_dir: str, steps: int = 5)
 
 
 def guide_link_rank(spark: SparkSession, base_dir: str, rounds: int = 10) -> DataFrame:
-    """The classic link-rank iteration over distinct links."""
+    """Link rank iterated over distinct links, every page starting at 1.0."""
     return G.link_rank(links(spark, base_dir), rounds).select(F.col("id").alias("page_id"), "rank")
 
 

@@ -8,7 +8,7 @@ select the topic, validate (each message once), reduce to the finest grain
 KPIs join two cubes with the bounded look-back rule of
 :mod:`qoscube.operators.lookback`.
 
-Default window lengths (seconds) are those of the original deployment:
+Default window lengths (seconds):
 guide 120, image 60, first frame 900, play/user counts 60, stalls 60,
 failures and success rate 60.
 """
@@ -166,9 +166,8 @@ def stall_user_rate(stalled: DataFrame, users: DataFrame, seconds: int = 60) ->
 def play_success_rate(failures: DataFrame, plays: DataFrame, seconds: int = 60) -> DataFrame:
     """PLAY_SUCC: (plays - failures) / plays for every failure cell and each window's all-ALL cell.
 
-    Cells without failures (other than all-ALL) give no row, as in the
-    original job; the value can be negative because failures count messages
-    and plays count distinct ids.
+    Cells without failures (other than all-ALL) give no row; the value can be
+    negative because failures count messages and plays count distinct ids.
     """
     f = failures.select("window_start", *DEVICE_DIMS, "gid", F.col("failures").alias("n"))
     d = plays.select("window_start", *DEVICE_DIMS, "gid", F.col("plays").alias("d"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from qoscube.sources.tables import read_table
 
-# Access-log line with an IPv4 client, as the classic log-query job expects it:
+# Strict access-log line with an IPv4 client, as the access statistics read it:
 # ip, identity, user, [time +hhmm], "request", status, bytes or '-', "referrer", "agent", rest.
 IPV4_LINE = r'^([0-9.]+) (\S+) (\S+) \[([^\]]* [+-][0-9]{4})\] "(.*?)" ([0-9]{3}) ([0-9]+|-) "(.*?)" "(.*?)"'
 # Combined log format with any client text and a "METHOD path protocol" request.
