@@ -18,11 +18,12 @@ from __future__ import annotations
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qoscube.functions.numbers import parse_integer
 from qoscube.functions.stats import t_test_p_value
+from qoscube.operators.ranking import running_sums
 from qoscube.plans.play_models import MAX_LATENCY_US
 from qoscube.session import scratch_path
 from qoscube.sources.logs import valid_records
@@ -119,8 +120,9 @@ def welch_by_hour(moments: DataFrame, a: str, b: str, alpha: float = 0.05) -> Da
     wide = moments.groupBy("hour_start").agg(*[
         F.sum(F.when(F.col("grp") == g, F.col(c)).otherwise(0)).alias(f"{c}_{k}")
         for g, k in ((a, "a"), (b, "b")) for c in ("n", "s", "ss")])
-    upto = Window.orderBy("hour_start").rowsBetween(Window.unboundedPreceding, 0)
-    cum = wide.select("hour_start", *[F.sum(c).over(upto).alias(c) for c in wide.columns if c != "hour_start"])
+    sums = [c for c in wide.columns if c != "hour_start"]
+    cum = running_sums(wide, [F.col("hour_start")], sums).select(
+        "hour_start", *[F.col(f"cum_{c}").alias(c) for c in sums])
     mean_a, mean_b = F.col("s_a") / F.col("n_a"), F.col("s_b") / F.col("n_b")
     var_a = (F.col("ss_a") - F.col("s_a") * F.col("s_a") / F.col("n_a")) / (F.col("n_a") - 1)
     var_b = (F.col("ss_b") - F.col("s_b") * F.col("s_b") / F.col("n_b")) / (F.col("n_b") - 1)
