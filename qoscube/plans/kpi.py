@@ -319,6 +319,31 @@ def stalled_user_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> D
     return stalled_users(read_messages(spark, base_dir), seconds)
 
 
+# The failure cube as plain SQL over ``probe_messages``: validation, one row per message,
+# 60-second epoch-aligned windows and the 16 grouping sets.  List positions are 1-based.
+PLAY_FAILURE_KPI_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) received_at, line
+    FROM probe_messages WHERE topic = 'qos_failure'),
+s AS (SELECT received_at, string_split(line, '|') AS x FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 60000000) AS BIGINT) * 60000000) AS window_start,
+           x[5] AS province, x[4] AS platform, x[3] AS device_provider, x[7] AS fw_version
+    FROM s
+    WHERE x[1] = '5' AND len(x) >= 15 AND len(list_filter(x[2:15], lambda f: f = '')) = 0)
+SELECT window_start,
+       CASE WHEN grouping(province) = 1 THEN 'ALL' ELSE province END AS province,
+       CASE WHEN grouping(platform) = 1 THEN 'ALL' ELSE platform END AS platform,
+       CASE WHEN grouping(device_provider) = 1 THEN 'ALL' ELSE device_provider END AS device_provider,
+       CASE WHEN grouping(fw_version) = 1 THEN 'ALL' ELSE fw_version END AS fw_version,
+       CAST(8 * grouping(province) + 4 * grouping(platform) + 2 * grouping(device_provider)
+            + grouping(fw_version) AS INTEGER) AS gid,
+       CAST(count(*) AS BIGINT) AS failures
+FROM v
+GROUP BY window_start, CUBE (province, platform, device_provider, fw_version)
+"""
+
+
 def play_failure_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """Failed play attempts per 60 s window and failure-log cell."""
     return play_failures(read_messages(spark, base_dir), seconds)

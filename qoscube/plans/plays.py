@@ -335,6 +335,20 @@ def unregistered(heartbeat_ids: DataFrame, registered_ids: DataFrame) -> DataFra
     return heartbeat_ids.join(r, heartbeat_ids["probe_id"].eqNullSafe(r["_r"]), "left_anti")
 
 
+# Heartbeat probe ids minus registered ids as plain SQL over ``probe_messages`` and
+# ``probe_devices``: every valid heartbeat message once, rows with a registered id removed.
+UNREGISTERED_HEARTBEATS_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) line
+    FROM probe_messages WHERE topic = 'qos_heartbeat'),
+s AS (SELECT string_split(line, '|') AS x FROM m WHERE line IS NOT NULL),
+v AS (SELECT x[2] AS probe_id FROM s
+      WHERE x[1] = '2' AND len(x) >= 7 AND len(list_filter(x[2:7], lambda f: f = '')) = 0)
+SELECT probe_id FROM v
+WHERE NOT EXISTS (SELECT 1 FROM probe_devices d WHERE d.probe_id IS NOT DISTINCT FROM v.probe_id)
+"""
+
+
 def unregistered_heartbeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heartbeat probe ids with no registry entry, repeats kept."""
     hb = valid_records(read_messages(spark, base_dir), "qos_heartbeat").select("probe_id")
