@@ -294,16 +294,85 @@ def first_frame_kpi(spark: SparkSession, base_dir: str, seconds: int = 900) -> D
     return first_frame(read_messages(spark, base_dir), seconds)
 
 
+# Enriched heartbeats as plain SQL over ``probe_messages`` and ``probe_devices``.
+HEARTBEAT_DEVICE_ENRICH_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) kafka_partition, msg_offset, received_at, line
+    FROM probe_messages WHERE topic = 'qos_heartbeat'),
+s AS (SELECT kafka_partition, msg_offset, received_at, string_split(line, '|') AS x FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT kafka_partition, msg_offset, received_at, x[2] AS probe_id, x[3] AS play_id FROM s
+    WHERE x[1] = '2' AND len(x) >= 7 AND len(list_filter(x[2:7], lambda f: f = '')) = 0),
+e AS (
+    SELECT v.kafka_partition, v.msg_offset, v.received_at, v.probe_id, v.play_id,
+           d.province, d.platform, d.device_provider, d.fw_version
+    FROM v JOIN probe_devices d ON v.probe_id = d.probe_id)
+SELECT * FROM e
+"""
+
+
 def heartbeat_device_enrich(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid heartbeats, each once, with the registry's dimensions."""
     return enrich_heartbeats(read_messages(spark, base_dir), _devices(spark, base_dir))
 
 
+# Distinct plays per window and device cell as plain SQL over the enriched heartbeats.
+PLAY_COUNT_KPI_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) kafka_partition, msg_offset, received_at, line
+    FROM probe_messages WHERE topic = 'qos_heartbeat'),
+s AS (SELECT kafka_partition, msg_offset, received_at, string_split(line, '|') AS x FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT kafka_partition, msg_offset, received_at, x[2] AS probe_id, x[3] AS play_id FROM s
+    WHERE x[1] = '2' AND len(x) >= 7 AND len(list_filter(x[2:7], lambda f: f = '')) = 0),
+e AS (
+    SELECT v.kafka_partition, v.msg_offset, v.received_at, v.probe_id, v.play_id,
+           d.province, d.platform, d.device_provider, d.fw_version
+    FROM v JOIN probe_devices d ON v.probe_id = d.probe_id)
+SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 60000000) AS BIGINT) * 60000000) AS window_start,
+       CASE WHEN grouping(province) = 1 THEN 'ALL' ELSE province END AS province,
+       CASE WHEN grouping(platform) = 1 THEN 'ALL' ELSE platform END AS platform,
+       CASE WHEN grouping(device_provider) = 1 THEN 'ALL' ELSE device_provider END AS device_provider,
+       CASE WHEN grouping(fw_version) = 1 THEN 'ALL' ELSE fw_version END AS fw_version,
+       CAST(8 * grouping(province) + 4 * grouping(platform) + 2 * grouping(device_provider)
+            + grouping(fw_version) AS INTEGER) AS gid,
+       CAST(count(DISTINCT play_id) AS BIGINT) AS plays
+FROM e
+GROUP BY 1, CUBE (province, platform, device_provider, fw_version)
+"""
+
+
 def play_count_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """Distinct plays per 60 s window and device cell (ALL_PLAY)."""
     return play_counts(read_messages(spark, base_dir), _devices(spark, base_dir), seconds)
 
 
+# Distinct devices per window and device cell as plain SQL over the enriched heartbeats.
+ACTIVE_USER_KPI_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) kafka_partition, msg_offset, received_at, line
+    FROM probe_messages WHERE topic = 'qos_heartbeat'),
+s AS (SELECT kafka_partition, msg_offset, received_at, string_split(line, '|') AS x FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT kafka_partition, msg_offset, received_at, x[2] AS probe_id, x[3] AS play_id FROM s
+    WHERE x[1] = '2' AND len(x) >= 7 AND len(list_filter(x[2:7], lambda f: f = '')) = 0),
+e AS (
+    SELECT v.kafka_partition, v.msg_offset, v.received_at, v.probe_id, v.play_id,
+           d.province, d.platform, d.device_provider, d.fw_version
+    FROM v JOIN probe_devices d ON v.probe_id = d.probe_id)
+SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 60000000) AS BIGINT) * 60000000) AS window_start,
+       CASE WHEN grouping(province) = 1 THEN 'ALL' ELSE province END AS province,
+       CASE WHEN grouping(platform) = 1 THEN 'ALL' ELSE platform END AS platform,
+       CASE WHEN grouping(device_provider) = 1 THEN 'ALL' ELSE device_provider END AS device_provider,
+       CASE WHEN grouping(fw_version) = 1 THEN 'ALL' ELSE fw_version END AS fw_version,
+       CAST(8 * grouping(province) + 4 * grouping(platform) + 2 * grouping(device_provider)
+            + grouping(fw_version) AS INTEGER) AS gid,
+       CAST(count(DISTINCT probe_id) AS BIGINT) AS users
+FROM e
+GROUP BY 1, CUBE (province, platform, device_provider, fw_version)
+"""
+
+
 def active_user_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """Distinct active devices per 60 s window and device cell (ALL_USER)."""
     return active_users(read_messages(spark, base_dir), _devices(spark, base_dir), seconds)
