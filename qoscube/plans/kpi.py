@@ -289,6 +289,42 @@ def image_timely_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> D
     return image_timely(read_messages(spark, base_dir), seconds)
 
 
+# Mean first-frame latency per 15 minutes and device cell as plain SQL over ``probe_messages``,
+# rounded half-even to 4 decimals on the exact fraction with 128-bit integers.
+FIRST_FRAME_KPI_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) received_at, line
+    FROM probe_messages WHERE topic = 'qos_play'),
+s AS (
+    SELECT received_at, string_split(regexp_replace(line, '[|]+$', ''), '|') AS x
+    FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 900000000) AS BIGINT) * 900000000) AS window_start,
+           x[6] AS device_provider, x[7] AS platform, x[8] AS province, x[10] AS fw_version,
+           CAST(x[17] AS BIGINT) AS latency
+    FROM s
+    WHERE len(x) >= 17 AND regexp_full_match(x[17], '-?[0-9]+') AND TRY_CAST(x[17] AS BIGINT) IS NOT NULL),
+c AS (
+    SELECT window_start,
+       CASE WHEN grouping(province) = 1 THEN 'ALL' ELSE province END AS province,
+       CASE WHEN grouping(platform) = 1 THEN 'ALL' ELSE platform END AS platform,
+       CASE WHEN grouping(device_provider) = 1 THEN 'ALL' ELSE device_provider END AS device_provider,
+       CASE WHEN grouping(fw_version) = 1 THEN 'ALL' ELSE fw_version END AS fw_version,
+       CAST(8 * grouping(province) + 4 * grouping(platform) + 2 * grouping(device_provider)
+            + grouping(fw_version) AS INTEGER) AS gid,
+           sum(CAST(latency AS HUGEINT)) AS total, count(*) AS n
+    FROM v
+    GROUP BY window_start, CUBE (province, platform, device_provider, fw_version)),
+q AS (
+    SELECT *, abs(total) * 10000 // n AS t, abs(total) * 10000 % n AS r FROM c)
+SELECT window_start, province, platform, device_provider, fw_version, gid,
+       CAST(CASE WHEN total < 0 THEN -1 ELSE 1 END
+            * (t + CASE WHEN 2 * r > n OR (2 * r = n AND t % 2 = 1) THEN 1 ELSE 0 END) AS DOUBLE) / 10000.0
+       AS avg_latency_us
+FROM q
+"""
+
+
 def first_frame_kpi(spark: SparkSession, base_dir: str, seconds: int = 900) -> DataFrame:
     """Average first-frame latency per 15 min window over the device cube."""
     return first_frame(read_messages(spark, base_dir), seconds)
@@ -378,11 +414,64 @@ def active_user_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> Da
     return active_users(read_messages(spark, base_dir), _devices(spark, base_dir), seconds)
 
 
+# Distinct stalled plays per minute and stall-log cell as plain SQL over ``probe_messages``;
+# trailing empty fields are dropped before fields are counted.
+STALLED_PLAY_KPI_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) received_at, line
+    FROM probe_messages WHERE topic = 'qos_stall'),
+s AS (
+    SELECT received_at, string_split(regexp_replace(line, '[|]+$', ''), '|') AS x
+    FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 60000000) AS BIGINT) * 60000000) AS window_start,
+           x[2] AS play_id, x[3] AS probe_id, x[4] AS device_provider, x[5] AS platform, x[6] AS province,
+           x[8] AS fw_version
+    FROM s WHERE len(x) >= 8)
+SELECT window_start,
+       CASE WHEN grouping(province) = 1 THEN 'ALL' ELSE province END AS province,
+       CASE WHEN grouping(platform) = 1 THEN 'ALL' ELSE platform END AS platform,
+       CASE WHEN grouping(device_provider) = 1 THEN 'ALL' ELSE device_provider END AS device_provider,
+       CASE WHEN grouping(fw_version) = 1 THEN 'ALL' ELSE fw_version END AS fw_version,
+       CAST(8 * grouping(province) + 4 * grouping(platform) + 2 * grouping(device_provider)
+            + grouping(fw_version) AS INTEGER) AS gid,
+       CAST(count(DISTINCT play_id) AS BIGINT) AS stalled_plays
+FROM v
+GROUP BY window_start, CUBE (province, platform, device_provider, fw_version)
+"""
+
+
 def stalled_play_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """Distinct stalled plays per minute and stall-log cell."""
     return stalled_plays(read_messages(spark, base_dir), seconds)
 
 
+# Distinct stalled devices per minute and stall-log cell as plain SQL over ``probe_messages``.
+STALLED_USER_KPI_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) received_at, line
+    FROM probe_messages WHERE topic = 'qos_stall'),
+s AS (
+    SELECT received_at, string_split(regexp_replace(line, '[|]+$', ''), '|') AS x
+    FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 60000000) AS BIGINT) * 60000000) AS window_start,
+           x[2] AS play_id, x[3] AS probe_id, x[4] AS device_provider, x[5] AS platform, x[6] AS province,
+           x[8] AS fw_version
+    FROM s WHERE len(x) >= 8)
+SELECT window_start,
+       CASE WHEN grouping(province) = 1 THEN 'ALL' ELSE province END AS province,
+       CASE WHEN grouping(platform) = 1 THEN 'ALL' ELSE platform END AS platform,
+       CASE WHEN grouping(device_provider) = 1 THEN 'ALL' ELSE device_provider END AS device_provider,
+       CASE WHEN grouping(fw_version) = 1 THEN 'ALL' ELSE fw_version END AS fw_version,
+       CAST(8 * grouping(province) + 4 * grouping(platform) + 2 * grouping(device_provider)
+            + grouping(fw_version) AS INTEGER) AS gid,
+       CAST(count(DISTINCT probe_id) AS BIGINT) AS stalled_users
+FROM v
+GROUP BY window_start, CUBE (province, platform, device_provider, fw_version)
+"""
+
+
 def stalled_user_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """Distinct stalled devices per minute and stall-log cell."""
     return stalled_users(read_messages(spark, base_dir), seconds)
