@@ -279,11 +279,71 @@ def _devices(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "probe_devices")
 
 
+# Guide response means per 120 s, page type and place cell as plain SQL over ``probe_messages``;
+# floor(mean + 1/2) computed exactly as floor((2 * sum + n) / (2 * n)).
+GUIDE_RESPONSE_KPI_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) received_at, line
+    FROM probe_messages WHERE topic = 'qos_epg'),
+s AS (SELECT received_at, string_split(line, '|') AS x FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 120000000) AS BIGINT) * 120000000) AS window_start,
+           trim(x[7]) AS page_type, trim(x[4]) AS province, trim(x[3]) AS platform,
+           CAST(trim(x[9]) AS BIGINT) AS duration
+    FROM s
+    WHERE x[1] = '6' AND len(x) >= 12 AND x[3] <> '' AND x[4] <> '' AND x[7] <> '' AND x[9] <> ''
+      AND regexp_full_match(trim(x[9]), '-?[0-9]+') AND TRY_CAST(trim(x[9]) AS BIGINT) IS NOT NULL),
+c AS (
+    SELECT window_start, page_type,
+           CASE WHEN grouping(province) = 1 THEN 'ALL' ELSE province END AS province,
+           CASE WHEN grouping(platform) = 1 THEN 'ALL' ELSE platform END AS platform,
+           CAST(2 * grouping(province) + grouping(platform) AS INTEGER) AS gid,
+           2 * sum(CAST(duration AS HUGEINT)) + count(*) AS num, 2 * CAST(count(*) AS HUGEINT) AS den
+    FROM v
+    GROUP BY window_start, page_type, CUBE (province, platform))
+SELECT window_start, page_type, province, platform, gid,
+       CAST(CASE WHEN num >= 0 THEN num // den ELSE -((-num + den - 1) // den) END AS BIGINT) AS avg_duration_us
+FROM c
+"""
+
+
 def guide_response_kpi(spark: SparkSession, base_dir: str, seconds: int = 120) -> DataFrame:
     """Guide response time per 120 s window, page type and cube(province, platform)."""
     return guide_response(read_messages(spark, base_dir), seconds)
 
 
+# Timely poster shares per minute and place cell as plain SQL over ``probe_messages``;
+# leaves divide by their own loads, rolled-up cells by all loads of the window.
+IMAGE_TIMELY_KPI_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) received_at, line
+    FROM probe_messages WHERE topic = 'qos_image'),
+s AS (SELECT received_at, string_split(line, '|') AS x FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 60000000) AS BIGINT) * 60000000) AS window_start,
+           trim(x[4]) AS province, trim(x[3]) AS platform, CAST(trim(x[8]) AS BIGINT) AS duration
+    FROM s
+    WHERE x[1] = '7' AND len(x) >= 10 AND x[3] <> '' AND x[4] <> '' AND x[8] <> ''
+      AND regexp_full_match(trim(x[8]), '-?[0-9]+') AND TRY_CAST(trim(x[8]) AS BIGINT) IS NOT NULL),
+c AS (
+    SELECT window_start,
+           CASE WHEN grouping(province) = 1 THEN 'ALL' ELSE province END AS province,
+           CASE WHEN grouping(platform) = 1 THEN 'ALL' ELSE platform END AS platform,
+           CAST(2 * grouping(province) + grouping(platform) AS INTEGER) AS gid,
+           count(*) FILTER (WHERE duration <= 3000000) AS timely, count(*) AS loads
+    FROM v
+    GROUP BY window_start, CUBE (province, platform)),
+w AS (SELECT window_start, count(*) AS window_loads FROM v GROUP BY window_start),
+q AS (
+    SELECT c.*, CAST(timely AS HUGEINT) * 10000 AS a, CASE WHEN gid = 0 THEN loads ELSE window_loads END AS d
+    FROM c JOIN w USING (window_start))
+SELECT window_start, province, platform, gid,
+       CAST(a // d + CASE WHEN 2 * (a % d) > d OR (2 * (a % d) = d AND (a // d) % 2 = 1) THEN 1 ELSE 0 END
+            AS DOUBLE) / 10000.0 AS timely_rate
+FROM q
+"""
+
+
 def image_timely_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """Share of posters loaded within 3 s per 60 s window and cube(province, platform)."""
     return image_timely(read_messages(spark, base_dir), seconds)
