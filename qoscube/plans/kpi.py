@@ -629,3 +629,58 @@ def kpi_report_append(spark: SparkSession, base_dir: str) -> DataFrame:
 def kpi_suite_run(spark: SparkSession, base_dir: str, periods: dict | None = None) -> DataFrame:
     """All KPIs from one period configuration as one long table."""
     return kpi_suite(read_messages(spark, base_dir), _devices(spark, base_dir), periods)
+
+
+def _ratio_sql(num_sql: str, num_col: str, den_sql: str, den_col: str, out_col: str, success: bool = False) -> str:
+    """Plain SQL of a look-back ratio between two cube statements (see :func:`_rate`).
+
+    Each numerator row takes the denominator of its cell in the same window
+    (a missing all-ALL cell counting as 0 when the denominator has no rows in
+    that window), else the latest non-zero one up to three windows earlier.
+    ``success`` gives (d - n) / d and adds an all-ALL row with n = 0 for every
+    denominator window without numerator rows.
+    """
+    cell = " AND ".join(["d.gid = u.gid"] + [f"d.{c} IS NOT DISTINCT FROM u.{c}" for c in DEVICE_DIMS])
+    dims = ", ".join(DEVICE_DIMS)
+    extra = ""
+    if success:
+        extra = f"""
+    UNION ALL
+    SELECT window_start, 'ALL', 'ALL', 'ALL', 'ALL', {ALL_DEVICE_GID}, 0 FROM den
+    WHERE gid = {ALL_DEVICE_GID} AND window_start NOT IN (SELECT window_start FROM num0)"""
+    value = "d_used - n" if success else "n"
+    return f"""
+WITH num0 AS (SELECT window_start, {dims}, gid, CAST({num_col} AS HUGEINT) AS n FROM ({num_sql})),
+den AS (SELECT window_start, {dims}, gid, CAST({den_col} AS HUGEINT) AS d FROM ({den_sql})),
+num AS (SELECT * FROM num0{extra}),
+picked AS (
+    SELECT u.*,
+           (SELECT d.d FROM den d WHERE {cell} AND d.window_start = u.window_start) AS same,
+           (SELECT d.d FROM den d WHERE {cell} AND d.d <> 0 AND d.window_start < u.window_start
+                AND d.window_start >= u.window_start - INTERVAL 180 SECOND
+            ORDER BY d.window_start DESC LIMIT 1) AS earlier,
+           u.window_start IN (SELECT window_start FROM den) AS den_has_window
+    FROM num u),
+chosen AS (
+    SELECT *, CASE WHEN same IS NOT NULL THEN same
+                   WHEN gid = {ALL_DEVICE_GID} AND NOT den_has_window THEN 0
+                   ELSE earlier END AS d_used
+    FROM picked),
+q AS (
+    SELECT *, {value} AS v FROM chosen WHERE d_used IS NOT NULL AND d_used <> 0),
+r AS (SELECT *, abs(v) * 10000 // d_used AS t, abs(v) * 10000 % d_used AS rem FROM q)
+SELECT window_start, {dims}, gid,
+       CAST(CASE WHEN v < 0 THEN -1 ELSE 1 END
+            * (t + CASE WHEN 2 * rem > d_used OR (2 * rem = d_used AND t % 2 = 1) THEN 1 ELSE 0 END) AS DOUBLE)
+       / 10000.0 AS {out_col}
+FROM r
+"""
+
+
+# The three look-back ratios as plain SQL, composed from the cube statements above.
+STALL_PLAY_RATE_KPI_SQL = _ratio_sql(STALLED_PLAY_KPI_SQL, "stalled_plays", PLAY_COUNT_KPI_SQL, "plays",
+                                     "stall_play_rate")
+STALL_USER_RATE_KPI_SQL = _ratio_sql(STALLED_USER_KPI_SQL, "stalled_users", ACTIVE_USER_KPI_SQL, "users",
+                                     "stall_user_rate")
+PLAY_SUCCESS_RATE_KPI_SQL = _ratio_sql(PLAY_FAILURE_KPI_SQL, "failures", PLAY_COUNT_KPI_SQL, "plays",
+                                       "success_rate", success=True)
