@@ -146,6 +146,27 @@ def slowest_plays(play_rows: DataFrame, k: int = 100) -> DataFrame:
                       "play_id", "probe_id", "province", F.col("latency").alias("latency_us"))
 
 
+# The 100 slowest plays as plain SQL over ``probe_messages`` (valid play records, each once).
+SLOWEST_PLAYS_TOP_K_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) kafka_partition, msg_offset, received_at, line
+    FROM probe_messages WHERE topic = 'qos_play'),
+s AS (
+    SELECT kafka_partition, msg_offset, received_at, string_split(regexp_replace(line, '[|]+$', ''), '|') AS x
+    FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT kafka_partition, msg_offset, x[2] AS play_id, x[4] AS probe_id, x[8] AS province,
+           CAST(x[17] AS BIGINT) AS latency_us
+    FROM s
+    WHERE len(x) >= 17 AND regexp_full_match(x[17], '-?[0-9]+') AND TRY_CAST(x[17] AS BIGINT) IS NOT NULL)
+SELECT CAST(row_number() OVER (ORDER BY latency_us DESC, play_id, kafka_partition, msg_offset) AS INTEGER) AS rank,
+       play_id, probe_id, province, latency_us
+FROM v
+ORDER BY rank
+LIMIT 100
+"""
+
+
 def slowest_plays_top_k(spark: SparkSession, base_dir: str, k: int = 100) -> DataFrame:
     """Top 100 plays by first-frame latency."""
     return slowest_plays(plays(read_messages(spark, base_dir)), k)
@@ -214,6 +235,27 @@ def exact_percentiles(df: DataFrame, group: str, value: str,
     return out.select(*cols)
 
 
+# Exact interpolated latency percentiles per province as plain SQL over ``probe_messages``.
+LATENCY_PERCENTILES_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) kafka_partition, msg_offset, received_at, line
+    FROM probe_messages WHERE topic = 'qos_play'),
+s AS (
+    SELECT kafka_partition, msg_offset, received_at, string_split(regexp_replace(line, '[|]+$', ''), '|') AS x
+    FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT kafka_partition, msg_offset, x[2] AS play_id, x[4] AS probe_id, x[8] AS province,
+           CAST(x[17] AS BIGINT) AS latency_us
+    FROM s
+    WHERE len(x) >= 17 AND regexp_full_match(x[17], '-?[0-9]+') AND TRY_CAST(x[17] AS BIGINT) IS NOT NULL)
+SELECT province, CAST(count(*) AS BIGINT) AS plays,
+       CAST(quantile_cont(latency_us, 0.5) AS DOUBLE) AS p50, CAST(quantile_cont(latency_us, 0.9) AS DOUBLE) AS p90,
+       CAST(quantile_cont(latency_us, 0.99) AS DOUBLE) AS p99
+FROM v
+GROUP BY province
+"""
+
+
 def latency_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact median, 90th and 99th percentile of first-frame latency per province."""
     p = plays(read_messages(spark, base_dir))
@@ -375,6 +417,28 @@ def failure_grid(messages: DataFrame, devices: DataFrame, start=LOG_WEEK[0], end
             .select("window_start", "platform", F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures")))
 
 
+# The filled minute x platform failure grid as plain SQL over ``probe_messages`` and ``probe_devices``.
+FAILURE_GRID_FILL_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) received_at, line
+    FROM probe_messages WHERE topic = 'qos_failure'),
+s AS (SELECT received_at, string_split(line, '|') AS x FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT make_timestamp(CAST(floor(epoch_us(received_at) / 60000000) AS BIGINT) * 60000000) AS window_start,
+           x[4] AS platform
+    FROM s
+    WHERE x[1] = '5' AND len(x) >= 15 AND len(list_filter(x[2:15], lambda f: f = '')) = 0),
+minutes AS (
+    SELECT CAST(range AS TIMESTAMP) AS window_start
+    FROM range(TIMESTAMP '2026-03-02 00:00:00', TIMESTAMP '2026-03-09 00:00:00', INTERVAL 1 MINUTE)),
+platforms AS (SELECT DISTINCT platform FROM probe_devices WHERE platform IS NOT NULL AND platform <> ''),
+counts AS (SELECT window_start, platform, count(*) AS n FROM v GROUP BY ALL)
+SELECT g.window_start, p.platform, CAST(coalesce(c.n, 0) AS BIGINT) AS failures
+FROM minutes g CROSS JOIN platforms p
+LEFT JOIN counts c ON c.window_start = g.window_start AND c.platform = p.platform
+"""
+
+
 def failure_grid_fill(spark: SparkSession, base_dir: str) -> DataFrame:
     """Failures per minute and platform over the log week, zeros filled."""
     return failure_grid(read_messages(spark, base_dir), read_table(spark, base_dir, "probe_devices"))
