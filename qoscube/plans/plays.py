@@ -68,6 +68,30 @@ def traffic_total(sample_rows: DataFrame, t0=LOG_WEEK[0], t1=LOG_WEEK[1]) -> Dat
                       floor_div(F.col("total_bytes"), F.lit(GIB)).cast("bigint").alias("total_gib"))
 
 
+# The traffic report for plays started in the log week as plain SQL over ``probe_messages``
+# (sample lines split on the 0x7F character).
+TRAFFIC_TOTAL_REPORT_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) line
+    FROM probe_messages WHERE topic = 'qos_sample'),
+s AS (SELECT string_split(line, chr(127)) AS x FROM m WHERE line IS NOT NULL),
+v AS (
+    SELECT x[2] AS play_id, x[8] AS province, x[9] AS city,
+           CASE WHEN regexp_full_match(x[3], '[0-9]{14}') THEN try_strptime(x[3], '%Y%m%d%H%M%S') END AS start,
+           coalesce(CASE WHEN regexp_full_match(x[18], '-?[0-9]+') THEN TRY_CAST(x[18] AS BIGINT) END, 0) AS bytes
+    FROM s WHERE x[1] = '3' AND len(x) >= 24),
+r AS (SELECT * FROM v WHERE start >= TIMESTAMP '2026-03-02 00:00:00' AND start < TIMESTAMP '2026-03-09 00:00:00'),
+per_play AS (SELECT province, city, play_id, max(bytes) AS b FROM r GROUP BY ALL),
+bytes AS (SELECT province, city, sum(CAST(b AS HUGEINT)) AS total FROM per_play GROUP BY ALL),
+g AS (SELECT province, city, count(*) AS sample_rows, count(DISTINCT play_id) AS plays FROM r GROUP BY ALL)
+SELECT g.province, g.city, CAST(sample_rows AS BIGINT) AS sample_rows, CAST(plays AS BIGINT) AS plays,
+       CAST(total AS BIGINT) AS total_bytes,
+       CAST(CASE WHEN total >= 0 THEN total // 1073741824 ELSE -((-total + 1073741823) // 1073741824) END AS BIGINT)
+       AS total_gib
+FROM g JOIN bytes b ON g.province IS NOT DISTINCT FROM b.province AND g.city IS NOT DISTINCT FROM b.city
+"""
+
+
 def traffic_total_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Traffic per province and city for plays started in the log week."""
     return traffic_total(samples(read_messages(spark, base_dir)))
@@ -366,6 +390,25 @@ def prior_stalls(tickets: DataFrame, stall_rows: DataFrame, hours: int = 24) ->
                     F.coalesce("stalled_plays_24h", F.lit(0)).cast("bigint").alias("stalled_plays_24h")))
 
 
+# Stalls in the 24 hours before each ticket as plain SQL over ``care_tickets`` and ``probe_messages``.
+TICKET_PRIOR_STALLS_SQL = """
+WITH m AS (
+    SELECT DISTINCT ON (topic, kafka_partition, msg_offset) received_at, line
+    FROM probe_messages WHERE topic = 'qos_stall'),
+s AS (
+    SELECT received_at, string_split(regexp_replace(line, '[|]+$', ''), '|') AS x
+    FROM m WHERE line IS NOT NULL),
+st AS (SELECT received_at, x[2] AS play_id, x[3] AS probe_id FROM s WHERE len(x) >= 8)
+SELECT t.ticket_id, t.probe_id, CAST(count(st.received_at) AS BIGINT) AS stalls_24h,
+       CAST(count(DISTINCT st.play_id) AS BIGINT) AS stalled_plays_24h
+FROM care_tickets t
+LEFT JOIN st ON st.probe_id = t.probe_id AND st.received_at >= t.opened_at - INTERVAL 24 HOUR
+            AND st.received_at < t.opened_at
+WHERE t.probe_id IS NOT NULL
+GROUP BY t.ticket_id, t.probe_id
+"""
+
+
 def ticket_prior_stalls(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stall messages of the ticket's device in the 24 hours before the ticket."""
     return prior_stalls(read_table(spark, base_dir, "care_tickets"), stalls(read_messages(spark, base_dir)))
