@@ -139,30 +139,28 @@ def link_rank(edges: DataFrame, rounds: int = 10) -> DataFrame:
 
 # --------------------------------------------------------------------------- components
 
-def connected_components(vertices: DataFrame | None, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(vertices: DataFrame | None, edges: DataFrame) -> DataFrame:
     """Weakly connected components labelled by their smallest vertex id.
 
-    Minimum-label propagation where only vertices whose label just changed
-    send messages (the frontier), so late rounds touch few edges.
+    Each round links every vertex's neighbours to the smallest of them, first the larger
+    neighbours and then the smaller ones, until every component is a star around its smallest
+    vertex.  Rounds grow with the logarithm of a component's size, so long chains end too, and
+    a vertex with very many links is only ever reduced to a minimum, never gathered.
     """
-    und = undirected_simple(edges)
-    both = und.select(F.col("a").alias("src"), F.col("b").alias("dst")).union(
-        und.select(F.col("b").alias("src"), F.col("a").alias("dst"))).repartition("src").persist()
-    labels = vertex_ids(vertices, edges).select("id", F.col("id").alias("label"))
-    labels = _cut(labels, 0)
-    frontier = labels
-    for i in range(1, max_rounds + 1):
-        msgs = (both.join(frontier, both["src"] == frontier["id"])
-                .groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("m")))
-        improved = msgs.join(labels, "id").filter(F.col("m") < F.col("label")).select("id", F.col("m").alias("label"))
-        improved = _cut(improved, 1, every=1)
-        if improved.isEmpty():
-            return labels.select("id", F.col("label").alias("component"))
-        labels = labels.join(improved.withColumnRenamed("label", "new"), "id", "left") \
-                       .select("id", F.coalesce("new", "label").alias("label"))
-        labels = _cut(labels, i, every=2)
-        frontier = improved
-    raise NotConverged(f"connected components did not converge within {max_rounds} rounds")
+    checkpoint_root(edges.sparkSession)
+    links = undirected_simple(edges).select(F.col("b").alias("hi"), F.col("a").alias("lo")).checkpoint()
+    before = None
+    while (now := links.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(hi, lo))")).first()) != before and now[0]:
+        before = now
+        both = links.select(F.col("hi").alias("u"), F.col("lo").alias("v")).union(links.select("lo", "hi"))
+        least = both.groupBy("u").agg(F.least("u", F.min("v")).alias("m"))
+        larger = both.where(F.col("v") > F.col("u")).join(least, "u").select(F.col("v").alias("hi"), F.col("m").alias("lo")).distinct()
+        least = larger.groupBy("hi").agg(F.min("lo").alias("m"))
+        links = larger.join(least, "hi").select(F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo")).alias("hi"),
+                                                F.col("m").alias("lo")).union(least).distinct().checkpoint()
+    ids = vertex_ids(vertices, edges)
+    return ids.join(links.withColumnRenamed("hi", "id"), "id", "left") \
+        .select("id", F.coalesce("lo", "id").alias("component"))
 
 
 def _propagate_min(active: DataFrame, edges: DataFrame, max_rounds: int) -> DataFrame:
@@ -252,9 +250,7 @@ def triangle_counts(vertices: DataFrame | None, edges: DataFrame) -> DataFrame:
     x = oriented.select(F.col("u"), F.col("v").alias("x"))
     y = oriented.select(F.col("u"), F.col("v").alias("y"))
     wedges = x.join(y, "u").filter(F.col("x") < F.col("y"))
-    closing = oriented.select(F.col("u").alias("p"), F.col("v").alias("q"))
-    tri = wedges.join(closing, ((F.col("x") == F.col("p")) & (F.col("y") == F.col("q")))
-                      | ((F.col("x") == F.col("q")) & (F.col("y") == F.col("p"))))
+    tri = wedges.join(und.select(F.col("a").alias("x"), F.col("b").alias("y")), ["x", "y"])
     per_vertex = (tri.select(F.explode(F.array("u", "x", "y")).alias("id"))
                   .groupBy("id").agg(F.count(F.lit(1)).alias("triangles")))
     ids = vertex_ids(vertices, edges)
