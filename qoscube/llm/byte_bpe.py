@@ -10,8 +10,9 @@ from __future__ import annotations
 import base64
 import os
 from array import array
+from collections.abc import Callable
 from heapq import heapify, heappop, heappush
-from itertools import chain, islice
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from qoscube.llm.texts import documents, map_columns, text_of
 #: How the public 50k vocabularies split a text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
-#: Pieces whose ids a worker remembers; the memory is emptied when full.
-REMEMBERED = 400_000
+#: Pieces, and pairs of tokens, that a worker remembers before it lets old ones go.
+REMEMBERED = 200_000
 _MASK = (1 << 64) - 1
 _NONE = 1 << 31
 
@@ -77,6 +78,23 @@ class PerfectHash:
         return i if i >= 0 and self.keys[i] == key else -1
 
 
+class Memory(dict):
+    """Results by piece. When it is full, the pieces used since the last time stay and the others go."""
+
+    def __init__(self, make: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self.make, self.before = make, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        made = self.before.get(piece) or self.make(piece)
+        if len(piece) < 100:
+            if len(self) >= REMEMBERED:
+                self.before = dict(self)
+                self.clear()
+            self[piece] = made
+        return made
+
+
 class Vocabulary:
     """Tokens by id, where a lower id merges first."""
 
@@ -91,11 +109,10 @@ class Vocabulary:
         if min(self.bytes) < 0:
             raise ValueError("the vocabulary lacks single bytes, so some texts have no encoding")
         self.pairs: dict[int, int] = {}
-        self.memory: dict[str, tuple[int, ...]] = {}
-        self.split = None
+        self.split = self.memory = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"pairs": {}, "memory": {}, "split": None}
+        return self.__dict__ | {"pairs": {}, "memory": None, "split": None}
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -115,64 +132,56 @@ class Vocabulary:
         self.pairs[pair] = made = i if i >= 0 else _NONE
         return made
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> list[int]:
         """The piece's bytes, merged by lowest rank first and leftmost first among equals.
 
-        The heap holds rank and place of each possible merge as one number.
+        The heap holds rank and place of each possible merge as one number; ``wanted`` tells which still hold.
         """
-        ids, n = [self.bytes[b] for b in piece], len(piece)
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
+        n = len(piece)
+        ids = [self.bytes[b] for b in piece]
         known, merged = self.pairs.get, self.merged
-        heap = []
-        for i in range(n - 1):
-            pair = ids[i] << 32 | ids[i + 1]
-            m = known(pair) or merged(pair)
-            if m < _NONE:
-                heap.append(m << 32 | i)
+        wanted = [known(a << 32 | b) or merged(a << 32 | b) for a, b in zip(ids, ids[1:])]
+        heap = [m << 32 | i for i, m in enumerate(wanted) if m < _NONE]
+        if not heap:
+            return ids
         heapify(heap)
+        wanted.append(_NONE)
+        after, before = list(range(1, n + 2)), list(range(-1, n))
         while heap:
             top = heappop(heap)
             i, rank = top & 0xFFFFFFFF, top >> 32
-            j, left = after[i], ids[i]
-            if left < 0 or j >= n:
-                continue
-            pair = left << 32 | ids[j]
-            if (known(pair) or merged(pair)) != rank:
+            if wanted[i] != rank:
                 continue  # one of the two has changed since
-            ids[i], ids[j] = rank, -1
-            after[i] = k = after[j]
+            j = after[i]
+            k = after[i] = after[j]
+            ids[i], ids[j], wanted[j], wanted[i], before[k] = rank, -1, -1, _NONE, i
             if k < n:
-                before[k] = i
                 pair = rank << 32 | ids[k]
-                m = known(pair) or merged(pair)
+                wanted[i] = m = known(pair) or merged(pair)
                 if m < _NONE:
                     heappush(heap, m << 32 | i)
             h = before[i]
             if h >= 0:
                 pair = ids[h] << 32 | rank
-                m = known(pair) or merged(pair)
+                wanted[h] = m = known(pair) or merged(pair)
                 if m < _NONE:
                     heappush(heap, m << 32 | h)
-        return tuple([i for i in ids if i >= 0])
+        return [i for i in ids if i >= 0]
 
-    def piece(self, piece: str) -> tuple[int, ...]:
+    def piece(self, piece: str) -> bytes:
+        """The ids of one piece, as packed 32-bit numbers."""
         raw = piece.encode()
         i = self.find(raw)
-        made = (i,) if i >= 0 else self.merge(raw)
-        if len(raw) < 200:
-            if len(self.memory) >= REMEMBERED:
-                self.memory.clear()
-            self.memory[piece] = made
-        return made
+        return array("i", (i,) if i >= 0 else self.merge(raw)).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if self.split is None:
-            self.split = regex.compile(self.pattern)
-        known, new, parts = self.memory.get, self.piece, []
+            self.split, self.memory = regex.compile(self.pattern), Memory(self.piece)
+        parts = []
         pieces = (m.group() for m in self.split.finditer(text)) if len(text) > 1 << 22 else iter(self.split.findall(text))
         while some := list(islice(pieces, 1 << 18)):
-            parts.append(np.fromiter(chain.from_iterable([known(p) or new(p) for p in some]), np.int32))
-        return np.concatenate(parts) if parts else np.empty(0, np.int32)
+            parts.append(b"".join(map(self.memory.__getitem__, some)))
+        return np.frombuffer(b"".join(parts), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.by_id.__getitem__, ids))
