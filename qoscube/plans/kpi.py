@@ -23,6 +23,7 @@ from qoscube.functions.times import minute_stamp, window_start
 from qoscube.operators.cube import ALL, kpi_cube
 from qoscube.operators.joins import broadcast_if_small
 from qoscube.operators.lookback import lookback_join, zero_grand_total_rows
+from qoscube.session import scratch_path
 from qoscube.sources.logs import read_messages, valid_records
 from qoscube.sources.tables import read_table
 
@@ -230,18 +231,25 @@ SUITE_COLUMNS = ["metric", "window_start", "window_seconds", "province", "platfo
                  "device_provider", "fw_version", "page_type", "gid", "value"]
 
 
+def stored(cube: DataFrame) -> DataFrame:
+    """A cube written to the shared folder and read back, so that all its uses share one computation."""
+    path = scratch_path(cube.sparkSession, "cube")
+    cube.write.parquet(path)
+    return cube.sparkSession.read.parquet(path)
+
+
 def kpi_suite(messages: DataFrame, devices: DataFrame, periods: dict | None = None,
               once: bool = True) -> DataFrame:
     """Every KPI from one configuration of window lengths, as one long table."""
     p = dict(DEFAULT_PERIODS)
     p.update(periods or {})
     # Count cubes feed both their own rows and the ratio KPIs.  They are window x cell
-    # aggregates, small next to the log, so each is computed once and kept.
-    plays = play_counts(messages, devices, p["plays"]).persist()
-    users = active_users(messages, devices, p["users"]).persist()
-    lag_play = stalled_plays(messages, p["stalls"]).persist()
-    lag_user = stalled_users(messages, p["stalls"]).persist()
-    fails = play_failures(messages, p["failures"], once=once).persist()
+    # aggregates, small next to the log, so each is computed once and stored.
+    plays = stored(play_counts(messages, devices, p["plays"]))
+    users = stored(active_users(messages, devices, p["users"]))
+    lag_play = stored(stalled_plays(messages, p["stalls"]))
+    lag_user = stored(stalled_users(messages, p["stalls"]))
+    fails = stored(play_failures(messages, p["failures"], once=once))
     # The success rate looks back in the failure job's period; plays are re-cut to it when they differ.
     plays_for_success = plays if p["plays"] == p["success"] else play_counts(messages, devices, p["success"])
     fails_for_success = fails if p["failures"] == p["success"] else play_failures(messages, p["success"], once)
@@ -570,31 +578,31 @@ def play_failure_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> D
 def stall_play_rate_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """LAG_PLAY_RATE per minute and device cell."""
     m, dev = read_messages(spark, base_dir), _devices(spark, base_dir)
-    return stall_play_rate(stalled_plays(m, seconds).persist(), play_counts(m, dev, seconds).persist(), seconds)
+    return stall_play_rate(stored(stalled_plays(m, seconds)), stored(play_counts(m, dev, seconds)), seconds)
 
 
 def stall_user_rate_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """LAG_USER_RATE per minute and device cell."""
     m, dev = read_messages(spark, base_dir), _devices(spark, base_dir)
-    return stall_user_rate(stalled_users(m, seconds).persist(), active_users(m, dev, seconds).persist(), seconds)
+    return stall_user_rate(stored(stalled_users(m, seconds)), stored(active_users(m, dev, seconds)), seconds)
 
 
 def play_success_rate_kpi(spark: SparkSession, base_dir: str, seconds: int = 60) -> DataFrame:
     """PLAY_SUCC per 60 s window and device cell."""
     m, dev = read_messages(spark, base_dir), _devices(spark, base_dir)
-    return play_success_rate(play_failures(m, seconds).persist(), play_counts(m, dev, seconds).persist(), seconds)
+    return play_success_rate(stored(play_failures(m, seconds)), stored(play_counts(m, dev, seconds)), seconds)
 
 
 def _device_cube_sources(m: DataFrame, dev: DataFrame) -> dict[str, tuple[DataFrame, str]]:
-    plays = play_counts(m, dev, 60)
-    users = active_users(m, dev, 60)
+    plays = stored(play_counts(m, dev, 60))
+    users = stored(active_users(m, dev, 60))
     return {
         "FIRST_FRAME": (first_frame(m, 900), "avg_latency_us"),
         "ALL_PLAY": (plays, "plays"),
         "ALL_USER": (users, "users"),
-        "LAG_PLAY_RATE": (stall_play_rate(stalled_plays(m, 60), plays, 60), "stall_play_rate"),
-        "LAG_USER_RATE": (stall_user_rate(stalled_users(m, 60), users, 60), "stall_user_rate"),
-        "PLAY_SUCC": (play_success_rate(play_failures(m, 60), plays, 60), "success_rate"),
+        "LAG_PLAY_RATE": (stall_play_rate(stored(stalled_plays(m, 60)), plays, 60), "stall_play_rate"),
+        "LAG_USER_RATE": (stall_user_rate(stored(stalled_users(m, 60)), users, 60), "stall_user_rate"),
+        "PLAY_SUCC": (play_success_rate(stored(play_failures(m, 60)), plays, 60), "success_rate"),
     }
 
 

@@ -67,7 +67,7 @@ def hourly_moments_stream(messages: DataFrame, platforms: list[str] = KNOWN_PLAT
     return p.groupBy("hour_start").agg(*aggs)
 
 
-def sgd_fold(hours: list, d: int, step: float = 0.1, iterations: int = 50):
+def sgd_fold(hours: list, d: int, step: float = 0.02, iterations: int = 10):
     """Weights after each hour, by gradient descent on that hour's mean squared error.
 
     Step i of an hour moves by step / sqrt(i) along the mean gradient

@@ -11,13 +11,16 @@ from qoscube.sources.tables import table_path, zoned_timestamps
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """A table's Parquet file(s) read as a stream (``timestamp_ntz`` cast to ``timestamp``)."""
+    """A table, stored as one Parquet file or a folder of them, read as a stream (``timestamp_ntz`` cast to ``timestamp``).
+
+    The path is given as a pattern that only the table matches, since a stream takes a single file only that way.
+    """
     utc_session(spark)
     schema = spark.read.parquet(table_path(base_dir, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return zoned_timestamps(reader.parquet(base_dir))
+    return zoned_timestamps(reader.parquet(table_path(base_dir, f"{{{name}}}")))
 
 
 def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigger: int | None = None

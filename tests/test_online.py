@@ -108,6 +108,6 @@ def test_regression_fold_matches_numpy_steps(spark, small_dir):
         x = np.array([[1.0, r["seconds"] / 3600.0] + [1.0 if r["platform"] == p else 0.0
                                                       for p in online.KNOWN_PLATFORMS] for r in sel])
         y = np.array([r["latency"] / 1e6 for r in sel])
-        for it in range(1, 51):
-            w = w - 0.1 / math.sqrt(it) * x.T @ (x @ w - y) / len(sel)
+        for it in range(1, 11):
+            w = w - 0.02 / math.sqrt(it) * x.T @ (x @ w - y) / len(sel)
         assert got[hour] == pytest.approx(list(w), rel=1e-6, abs=1e-9)
