@@ -57,7 +57,7 @@ def suffix_automaton(text: np.ndarray, letters: int) -> np.ndarray:
         last = new
     table = np.zeros((len(step), letters), np.uint32)
     table[:] = np.array([step[0].get(c, 0) for c in range(letters)], np.uint32) | _AGAIN
-    for state, steps in enumerate(step):
+    for state, steps in enumerate(step[1:], 1):  # state 0 is where no phrase has begun
         if steps:
             table[state, list(steps)] = list(steps.values())
     return table
@@ -106,7 +106,7 @@ class Languages:
         needed = np.zeros((len(texts), len(self.names)))
         for language, table in enumerate(self.tables):
             flat, size = table.ravel(), np.uint32(table.shape[1])
-            state, count = np.zeros(len(cut), np.uint32), np.ones(len(cut), np.int64)
+            state, count = np.zeros(len(cut), np.uint32), np.zeros(len(cut), np.int64)
             for symbols, n in zip(grid, width):
                 if not n:
                     break

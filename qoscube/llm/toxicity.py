@@ -9,6 +9,7 @@ the trees' output into a probability.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.ml.classification import GBTClassifier
@@ -43,12 +44,12 @@ _KIND[33] = 3
 _ADDRESS, _DISGUISED = 100.0, 1000.0
 
 
-def bare(word: str) -> str:
-    """A lower-cased word without what isn't a letter at its ends."""
+def bare(word: str, keep: Callable[[str], bool] = str.isalpha) -> str:
+    """A lower-cased word without what isn't a letter, or another kept character, at its ends."""
     a, b = 0, len(word)
-    while a < b and not word[a].isalpha():
+    while a < b and not keep(word[a]):
         a += 1
-    while b > a and not word[b - 1].isalpha():
+    while b > a and not keep(word[b - 1]):
         b -= 1
     return word[a:b]
 
@@ -66,7 +67,7 @@ class Words(dict):
         self.lexicon = lexicon
 
     def __missing__(self, raw: str) -> float:
-        word = bare(raw)
+        word = bare(raw, str.isalnum)
         disguised = not word.isalpha() and any(c.isalpha() for c in word)
         if disguised:
             word = "".join(c for c in word.translate(DISGUISES) if c.isalpha())

@@ -142,7 +142,7 @@ def test_licences(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     found = licences.document_licences(spark, base).select("doc_id").distinct()
     docs = spark.read.parquet(f"{base}/documents.parquet")
-    named = docs.where("lower(text) rlike 'licen[sc]ed? '").select("doc_id")
+    named = docs.where("lower(text) rlike 'licen[sc]e'").select("doc_id")
     assert found.join(named, "doc_id", "left_anti").count() == 0
     assert named.join(found, "doc_id", "left_anti").count() <= 0.05 * named.count()
 
