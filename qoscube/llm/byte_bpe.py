@@ -95,6 +95,21 @@ class Memory(dict):
         return made
 
 
+class Pairs(dict):
+    """The id that two adjacent tokens merge into, or a number beyond all ids where they don't."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__()
+        self.find, self.by_id = vocabulary.find, vocabulary.by_id
+
+    def __missing__(self, pair: int) -> int:
+        i = self.find(self.by_id[pair >> 32] + self.by_id[pair & 0xFFFFFFFF])
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[pair] = made = i if i >= 0 else _NONE
+        return made
+
+
 class Vocabulary:
     """Tokens by id, where a lower id merges first."""
 
@@ -108,11 +123,12 @@ class Vocabulary:
         self.bytes = [self.find(bytes([b])) for b in range(256)]
         if min(self.bytes) < 0:
             raise ValueError("the vocabulary lacks single bytes, so some texts have no encoding")
-        self.pairs: dict[int, int] = {}
-        self.split = self.memory = None
+        #: What each two bytes merge into.
+        self.first = [i if i >= 0 else _NONE for i in (self.find(bytes((a, b))) for a in range(256) for b in range(256))]
+        self.split = self.memory = self.pairs = None
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"pairs": {}, "memory": None, "split": None}
+        return self.__dict__ | {"pairs": None, "memory": None, "split": None}
 
     @classmethod
     def read(cls, path: str) -> Vocabulary:
@@ -124,23 +140,16 @@ class Vocabulary:
         i = self.hash.find(token)
         return -1 if i < 0 else self.ids[i]
 
-    def merged(self, pair: int) -> int:
-        """The id of two adjacent tokens as one, or a number beyond all ids; remembered in ``pairs``."""
-        if len(self.pairs) >= REMEMBERED:
-            self.pairs.clear()
-        i = self.find(self.by_id[pair >> 32] + self.by_id[pair & 0xFFFFFFFF])
-        self.pairs[pair] = made = i if i >= 0 else _NONE
-        return made
-
     def merge(self, piece: bytes) -> list[int]:
         """The piece's bytes, merged by lowest rank first and leftmost first among equals.
 
         The heap holds rank and place of each possible merge as one number; ``wanted`` tells which still hold.
         """
-        n = len(piece)
-        ids = [self.bytes[b] for b in piece]
-        known, merged = self.pairs.get, self.merged
-        wanted = [known(a << 32 | b) or merged(a << 32 | b) for a, b in zip(ids, ids[1:])]
+        if self.pairs is None:
+            self.pairs = Pairs(self)
+        n, single, first, pairs = len(piece), self.bytes, self.first, self.pairs
+        ids = [single[b] for b in piece]
+        wanted = [first[a << 8 | b] for a, b in zip(piece, piece[1:])]
         heap = [m << 32 | i for i, m in enumerate(wanted) if m < _NONE]
         if not heap:
             return ids
@@ -156,14 +165,12 @@ class Vocabulary:
             k = after[i] = after[j]
             ids[i], ids[j], wanted[j], wanted[i], before[k] = rank, -1, -1, _NONE, i
             if k < n:
-                pair = rank << 32 | ids[k]
-                wanted[i] = m = known(pair) or merged(pair)
+                wanted[i] = m = pairs[rank << 32 | ids[k]]
                 if m < _NONE:
                     heappush(heap, m << 32 | i)
             h = before[i]
             if h >= 0:
-                pair = ids[h] << 32 | rank
-                wanted[h] = m = known(pair) or merged(pair)
+                wanted[h] = m = pairs[ids[h] << 32 | rank]
                 if m < _NONE:
                     heappush(heap, m << 32 | h)
         return [i for i in ids if i >= 0]

@@ -26,6 +26,15 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def listed(column: pa.Array) -> list:
+    """A column's values as Python ones; lists of numbers are cut from one flat array, many times faster than one by one."""
+    kind = column.type
+    if not pa.types.is_list(kind) or not pa.types.is_primitive(kind.value_type) or column.values.null_count:
+        return column.to_pylist()
+    flat, ends = column.values.to_numpy(zero_copy_only=False), column.offsets.to_pylist()
+    return [flat[a:b].tolist() if there else None for a, b, there in zip(ends, ends[1:], column.is_valid().to_pylist())]
+
+
 def map_columns(df: DataFrame, inputs: list[str], schema: str,
                 start: Callable[[], Callable[..., tuple]]) -> DataFrame:
     """Add the columns of ``schema`` (DDL), computed in Arrow batches from the columns ``inputs``.
@@ -44,7 +53,7 @@ def map_columns(df: DataFrame, inputs: list[str], schema: str,
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 part = whole.slice(at, ROWS_AT_ONCE)
-                made = work(*(part.column(i).to_pylist() for i in range(len(inputs))))
+                made = work(*(listed(part.column(i)) for i in range(len(inputs))))
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[len(inputs):],
                      *(x if isinstance(x, pa.Array) else pa.array(x, t) for x, t in zip(made, types))],
