@@ -14,6 +14,9 @@ from qoscube.sources.tables import table_path
 
 #: Rows handled at once inside a task, so that memory follows the texts in hand and not the batch.
 ROWS_AT_ONCE = 256
+#: Bytes of text sent to a task's Python worker at once, where the session sets no bound of its own.
+BATCH_BYTES = 4 << 20
+BATCH_BYTES_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -42,6 +45,8 @@ def map_columns(df: DataFrame, inputs: list[str], schema: str,
     ``start`` runs once per task and returns a function from the input columns, as lists, to
     the new columns, as lists or Arrow arrays. A column of ``df`` with a new column's name is replaced.
     """
+    if df.sparkSession.conf.get(BATCH_BYTES_CONF, None) is None:
+        df.sparkSession.conf.set(BATCH_BYTES_CONF, str(BATCH_BYTES))
     new: StructType = _parse_datatype_string(schema)
     names = {f.name.lower() for f in new.fields}
     keep = [c for c in df.columns if c.lower() not in names]
