@@ -38,17 +38,18 @@ def listed(column: pa.Array) -> list:
     return [flat[a:b].tolist() if there else None for a, b, there in zip(ends, ends[1:], column.is_valid().to_pylist())]
 
 
-def map_columns(df: DataFrame, inputs: list[str], schema: str,
-                start: Callable[[], Callable[..., tuple]]) -> DataFrame:
+def map_columns(df: DataFrame, inputs: list[str], schema: str, start: Callable[[], Callable[..., tuple]],
+                keep_inputs: bool = True) -> DataFrame:
     """Add the columns of ``schema`` (DDL), computed in Arrow batches from the columns ``inputs``.
 
     ``start`` runs once per task and returns a function from the input columns, as lists, to
     the new columns, as lists or Arrow arrays. A column of ``df`` with a new column's name is replaced.
+    Without ``keep_inputs``, the result lacks the inputs, so texts don't travel back.
     """
     if df.sparkSession.conf.get(BATCH_BYTES_CONF, None) is None:
         df.sparkSession.conf.set(BATCH_BYTES_CONF, str(BATCH_BYTES))
     new: StructType = _parse_datatype_string(schema)
-    names = {f.name.lower() for f in new.fields}
+    names = {f.name.lower() for f in new.fields} | (set() if keep_inputs else {c.lower() for c in inputs})
     keep = [c for c in df.columns if c.lower() not in names]
     ahead = [F.col(f"`{c}`").alias(f"__in{i}") for i, c in enumerate(inputs)]
     types = [to_arrow_type(f.dataType) for f in new.fields]

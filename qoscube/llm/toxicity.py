@@ -98,38 +98,57 @@ def describe(text: str, words: Words) -> list[float]:
 
 
 def featurize(df: DataFrame, lexicon: dict[str, float], text_col: str = "text") -> DataFrame:
-    """Add a column for each of ``FEATURES``; the lexicon is bounded by ``ENTRIES`` and sent to every task."""
+    """Replace the text by a column for each of ``FEATURES``; the lexicon is bounded by ``ENTRIES`` and sent to every task."""
     shared = df.sparkSession.sparkContext.broadcast(lexicon)
 
     def start():
         words = Words(shared.value)
         return lambda texts: tuple(zip(*(map(float, describe(t or "", words)) for t in texts))) or ((),) * len(FEATURES)
 
-    return map_columns(df, [text_col], ", ".join(f"f_{f} double" for f in FEATURES), start)
+    return map_columns(df, [text_col], ", ".join(f"f_{f} double" for f in FEATURES), start, keep_inputs=False)
 
 
-def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
-    """Entries and weights from ``text`` and ``toxic`` (0 or 1): the log of how much likelier toxic texts use them."""
+def entries(rows: DataFrame) -> DataFrame:
+    """Each lexicon entry that a text can match, once per text, with the text's ``half``."""
     def start():
         def work(texts: list[str | None]) -> tuple:
-            rows = []
+            found = []
             for text in texts:
                 own = {bare(w) for w in (text or "").lower().split()}
-                rows.append(sorted({f for w in own if len(w) > 1 for f in forms(w)}))
-            return (rows,)
+                found.append(sorted({f for w in own if len(w) > 1 for f in forms(w)}))
+            return (found,)
 
         return work
 
-    total = labelled.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count(F.lit(1))).first()
-    toxic, clean = total[0], total[1] - total[0]
-    if not toxic or not clean:
-        return {}
-    forms_of = lambda rows: map_columns(rows, ["text"], "entries array<string>", start).select(F.explode("entries").alias("entry"))
-    used = forms_of(labelled.where("toxic = 1")).groupBy("entry").count().where(F.col("count") >= LEAST_DOCUMENTS)
-    other = forms_of(labelled.where("toxic = 0")).join(used.select("entry"), "entry", "left_semi").groupBy("entry").agg(F.count(F.lit(1)).alias("other"))
-    weight = F.log((F.col("count") + 0.5) / (toxic + 1.0)) - F.log((F.coalesce("other", F.lit(0)) + 0.5) / (clean + 1.0))
-    best = used.join(other, "entry", "left").select("entry", "count", weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)
-    return {r["entry"]: min(r["weight"], 50.0) for r in best.orderBy(F.desc(F.col("count") * F.col("weight")), "entry").limit(ENTRIES).collect()}
+    return map_columns(rows.select("text", "half"), ["text"], "entries array<string>", start, keep_inputs=False) \
+        .select("half", F.explode("entries").alias("entry"))
+
+
+def learn_lexicons(labelled: DataFrame) -> list[dict[str, float]]:
+    """Entries and weights from the texts of half 0, of half 1 and of both.
+
+    The columns are ``text``, ``toxic`` and ``half`` (0 or 1 each). A weight is the log of how much likelier toxic
+    texts use the entry. Texts are read once for all three; without both labels, a lexicon is empty.
+    """
+    total = {(r["half"], r["toxic"]): r["count"] for r in labelled.groupBy("half", "toxic").count().collect()}
+
+    def counted(found: DataFrame, name: str) -> DataFrame:
+        return found.groupBy("entry").agg(*[F.count_if(F.col("half") == h).alias(f"{name}{h}") for h in (0, 1)])
+
+    used = counted(entries(labelled.where("toxic = 1")), "toxic").where(F.col("toxic0") + F.col("toxic1") >= LEAST_DOCUMENTS).checkpoint()
+    other = counted(entries(labelled.where("toxic = 0")).join(used.select("entry"), "entry", "left_semi"), "clean")
+    table = used.join(other, "entry", "left").fillna(0).checkpoint()
+
+    def lexicon(halves: tuple[int, ...]) -> dict[str, float]:
+        toxic, clean = (sum(total.get((h, y), 0) for h in halves) for y in (1, 0))
+        if not toxic or not clean:
+            return {}
+        count, other = (sum((F.col(f"{name}{h}") for h in halves), F.lit(0)) for name in ("toxic", "clean"))
+        weight = F.log((count + 0.5) / (toxic + 1.0)) - F.log((other + 0.5) / (clean + 1.0))
+        best = table.where(count >= LEAST_DOCUMENTS).select("entry", count.alias("count"), weight.alias("weight")).where(F.col("weight") >= LEAST_WEIGHT)
+        return {r["entry"]: min(r["weight"], 50.0) for r in best.orderBy(F.desc(F.col("count") * F.col("weight")), "entry").limit(ENTRIES).collect()}
+
+    return [lexicon(halves) for halves in ((0,), (1,), (0, 1))]
 
 
 class Scorer:
@@ -147,7 +166,7 @@ class Scorer:
             return df.withColumn("score", F.lit(float(self.constant)))
         own = [c for c in df.columns if c.lower() != "score"]
         frame = df.select(F.struct(*own).alias("row"), F.col(text_col).alias("text"))
-        told = self.trees.transform(_assembled(featurize(frame, self.lexicon).drop("text")))
+        told = self.trees.transform(_assembled(featurize(frame, self.lexicon)))
         return self.calibration.transform(told).select("row.*", F.col("calibrated").cast("double").alias("score"))
 
 
@@ -162,12 +181,10 @@ def fit(labelled: DataFrame) -> Scorer:
     A quarter of the rows is kept from the trees for the calibration.
     """
     checkpoint_root(labelled.sparkSession)
-    rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64(*labelled.columns).alias("row")).checkpoint()
-    half = F.pmod("row", F.lit(2))
-    described = None
-    for side in (0, 1):
-        part = featurize(rows.where(half == side), learn_lexicon(rows.where(half != side))).drop("text")
-        described = part if described is None else described.union(part)
+    rows = labelled.where("toxic in (0, 1)").select("text", F.col("toxic").cast("int").alias("toxic"), F.xxhash64(*labelled.columns).alias("row")) \
+        .withColumn("half", F.pmod("row", F.lit(2))).checkpoint()
+    first, second, whole = learn_lexicons(rows)
+    described = featurize(rows.where("half = 0"), second).union(featurize(rows.where("half = 1"), first))
     train = _assembled(described.withColumn("label", F.col("toxic").cast("double"))).checkpoint()
     kept = F.pmod(F.shiftright("row", 1), F.lit(4)) == 0
     told = {(r["kept"], r["toxic"]): r["count"] for r in train.groupBy(kept.alias("kept"), "toxic").count().collect()}
@@ -176,7 +193,7 @@ def fit(labelled: DataFrame) -> Scorer:
         return Scorer({}, constant=toxic / max(1, sum(told.values())))
     trees = GBTClassifier(maxDepth=3, maxIter=20, stepSize=0.2, seed=1, maxBins=64).fit(train.where(~kept))
     curve = IsotonicRegression(featuresCol="rawPrediction", featureIndex=1, labelCol="label", predictionCol="calibrated")
-    return Scorer(learn_lexicon(rows), trees, curve.fit(trees.transform(train.where(kept)).drop("prediction")))
+    return Scorer(whole, trees, curve.fit(trees.transform(train.where(kept)).drop("prediction")))
 
 
 def sample_labels(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> DataFrame:
@@ -198,7 +215,7 @@ def held_out() -> Column:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below one half."""
     scorer = fit(sample_labels(docs, labels))
-    return scorer.score(docs.select(F.struct(*docs.columns).alias("whole"), "text")).where("score < 0.5").select("whole.*")
+    return scorer.score(docs.select(F.struct(*docs.columns).alias("whole")), "whole.text").where("score < 0.5").select("whole.*")
 
 
 def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
