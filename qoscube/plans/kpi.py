@@ -211,6 +211,23 @@ def key_values(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return union.groupBy("kv_key").agg(F.max_by("kv_value", "gid").alias("kv_value"))
 
 
+def upsert_key_values(values: DataFrame, path: str) -> None:
+    """Write keyed values into the table at ``path``, which has a folder per metric and UTC day.
+
+    The metrics and days in ``values`` replace those written before and the others stay, so a run
+    over whole days can be repeated.
+    """
+    (values.withColumn("metric", F.substring_index("kv_key", "#", 1))
+     .withColumn("day", F.substring(F.substring_index("kv_key", "#", -1), 1, 8))
+     .repartition("metric", "day", F.pmod(F.xxhash64("kv_key"), F.lit(8)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("metric", "day").parquet(path))
+
+
+def append_reports(rows: DataFrame, path: str) -> None:
+    """Append report rows, each with an id of its own, to the report tables: the folders ``report=<name>`` below ``path``."""
+    rows.withColumn("row_id", F.expr("uuid()")).write.mode("append").partitionBy("report").parquet(path)
+
+
 REPORT_COLUMNS = ["report", "province", "platform", "device_provider", "fw_version", "page_type",
                   "gid", "value", "index_time"]
 
@@ -606,10 +623,12 @@ def _device_cube_sources(m: DataFrame, dev: DataFrame) -> dict[str, tuple[DataFr
     }
 
 
-def kpi_key_value_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The device-cube KPIs as keyed values, one row per key (last write wins by gid)."""
+def kpi_key_value_upsert(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Publish the device-cube KPIs as keyed values to ``table`` (by default a new one) and read it back."""
     m, dev = read_messages(spark, base_dir), _devices(spark, base_dir)
-    return key_values(_device_cube_sources(m, dev))
+    path = table or scratch_path(spark, "kpi-values")
+    upsert_key_values(key_values(_device_cube_sources(m, dev)), path)
+    return spark.read.parquet(path).select("kv_key", "kv_value")
 
 
 def kpi_report_rows(m: DataFrame, dev: DataFrame) -> DataFrame:
@@ -629,9 +648,11 @@ def kpi_report_rows(m: DataFrame, dev: DataFrame) -> DataFrame:
     return out.select(*REPORT_COLUMNS)
 
 
-def kpi_report_append(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every KPI row of the six report tables."""
-    return kpi_report_rows(read_messages(spark, base_dir), _devices(spark, base_dir))
+def kpi_report_append(spark: SparkSession, base_dir: str, tables: str | None = None) -> DataFrame:
+    """Append every KPI row to its report table below ``tables`` (by default new ones) and read all six back."""
+    path = tables or scratch_path(spark, "kpi-reports")
+    append_reports(kpi_report_rows(read_messages(spark, base_dir), _devices(spark, base_dir)), path)
+    return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
 def kpi_suite_run(spark: SparkSession, base_dir: str, periods: dict | None = None) -> DataFrame:

@@ -97,28 +97,22 @@ def play_points(messages: DataFrame) -> DataFrame:
 def labelled_points_io(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write play points as 'label,f1 f2' text and LIBSVM, read both back and check they agree.
 
-    Each line also carries the message coordinates as two trailing feature
-    values, so read-back rows can be matched to their messages.
+    The files hold nothing but the points, so messages find theirs by value.
+    A point that either file lacks, or holds another number of times, gives nulls.
     """
     pts = play_points(read_messages(spark, base_dir))
-    keyed = pts.select("label", F.concat("features", F.array(
-        F.col("kafka_partition").cast("double"), F.col("msg_offset").cast("double"))).alias("features"))
     text_path, svm_path = scratch_path(spark, "points-text"), scratch_path(spark, "points-libsvm")
-    files.write_labelled_text(keyed, text_path)
-    files.write_libsvm(keyed, svm_path)
-
-    def unkey(df: DataFrame, tag: str) -> DataFrame:
-        return df.select(F.col("features")[2].cast("int").alias("kafka_partition"),
-                         F.col("features")[3].cast("bigint").alias("msg_offset"),
-                         F.col("label").alias(f"label_{tag}"), F.slice("features", 1, 2).alias(f"features_{tag}"))
-
-    text = unkey(files.read_labelled_text(spark, text_path), "text")
-    svm = unkey(files.read_libsvm(spark, svm_path, 4), "svm")
-    both = text.join(svm, ["kafka_partition", "msg_offset"], "full")
-    agree = (F.col("label_text") == F.col("label_svm")) & (F.col("features_text") == F.col("features_svm"))
-    return both.select("kafka_partition", "msg_offset",
-                       F.when(agree, F.col("label_text")).alias("label"),
-                       F.when(agree, F.col("features_text")).alias("features"))
+    files.write_labelled_text(pts, text_path)
+    files.write_libsvm(pts, svm_path)
+
+    def counted(df: DataFrame) -> DataFrame:
+        return df.groupBy("label", "features").agg(F.count(F.lit(1)).alias("n"))
+
+    both = counted(files.read_labelled_text(spark, text_path)).join(
+        counted(files.read_libsvm(spark, svm_path, 2)), ["label", "features", "n"])
+    read = both.select(F.col("label").alias("label_read"), F.col("features").alias("features_read"))
+    return pts.join(read, (F.col("label") == F.col("label_read")) & (F.col("features") == F.col("features_read")), "left") \
+        .select("kafka_partition", "msg_offset", F.col("label_read").alias("label"), F.col("features_read").alias("features"))
 
 
 def failure_cube_table(spark: SparkSession, base_dir: str, day: dt.date = dt.date(2026, 3, 4)) -> DataFrame:

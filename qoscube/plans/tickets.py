@@ -68,30 +68,31 @@ def ticket_device_outer_join(spark: SparkSession, base_dir: str) -> DataFrame:
     return ticket_device_match(tickets(spark, base_dir), read_table(spark, base_dir, "probe_devices"))
 
 
-def _typed(v: F.Column, path: str, kinds: tuple[str, ...], cast: str) -> F.Column:
-    field = F.try_variant_get(v, path, "variant")
-    kind = F.schema_of_variant(field)
-    return F.when(kind.isin(*kinds), F.try_variant_get(v, path, cast))
+TELEMETRY = {"app": ("string", ("STRING",)), "err": ("string", ("STRING",)), "fw": ("string", ("STRING",)),
+             "retries": ("bigint", INTEGRAL_TYPES)}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def telemetry_fields(df: DataFrame) -> DataFrame:
     """Typed fields of the app telemetry JSON; malformed texts are flagged, not fatal.
 
     A text is parsed only when it is one complete JSON object.  A field of the
-    wrong JSON type, a JSON null or a missing key gives null.
+    wrong JSON type, a JSON null or a missing key gives null; of a repeated key
+    the last value counts.
     """
     t = df.filter(F.col("context_json").isNotNull())
-    v = F.try_parse_json(F.col("context_json"))
-    t = t.withColumn("_v", v).withColumn("corrupt", F.coalesce(
-        ~F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.lit(True)))
-    ok = ~F.col("corrupt")
-    return t.select(
-        "ticket_id",
-        F.when(ok, _typed(F.col("_v"), "$.app", ("STRING",), "string")).alias("app"),
-        F.when(ok, _typed(F.col("_v"), "$.err", ("STRING",), "string")).alias("err"),
-        F.when(ok, _typed(F.col("_v"), "$.fw", ("STRING",), "string")).alias("fw"),
-        F.when(ok, _typed(F.col("_v"), "$.retries", INTEGRAL_TYPES, "bigint")).alias("retries"),
-        "corrupt")
+    # The parser stops after the first value.  Text behind it breaks the object or the list put around it.
+    fields = ", ".join(f"{name}: variant" for name in TELEMETRY)
+    inside = F.from_json(F.concat(F.lit('{"t":'), "context_json", F.lit("}")), f"t struct<{fields}>", STRICT_JSON)["t"]
+    alone = F.size(F.from_json(F.concat(F.lit("["), "context_json", F.lit("]")), "array<string>", STRICT_JSON)) == 1
+    t = t.select("ticket_id", F.when(alone, inside).alias("t"))
+
+    def typed(name: str) -> F.Column:
+        cast, kinds = TELEMETRY[name]
+        value = F.col("t")[name]
+        return F.when(F.schema_of_variant(value).isin(*kinds), F.try_variant_get(value, "$", cast)).alias(name)
+
+    return t.select("ticket_id", *map(typed, TELEMETRY), F.col("t").isNull().alias("corrupt"))
 
 
 def ticket_json_import(spark: SparkSession, base_dir: str) -> DataFrame:
