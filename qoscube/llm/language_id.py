@@ -2,7 +2,8 @@
 
 For each language a suffix automaton holds every substring of some labelled text. A new text is
 cut, from left to right, into the longest phrases that the automaton knows; a language that knows
-the text's habits needs few phrases, and the one with the fewest per character wins.
+the text's habits needs few phrases. Naming a phrase costs more bits the longer the automaton's text
+is, and the language with the fewest bits per character wins.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from qoscube.llm.texts import documents, map_columns, text_of
 
-#: Labelled text an automaton is built from: documents of each language, and characters in all.
+#: Labelled text an automaton is built from, at most: documents and characters of its language.
 FIT_DOCUMENTS = 400
 FIT_CHARACTERS = 60_000
 #: Symbols told apart: the most frequent letters of the labelled text; the rest share one.
@@ -74,7 +75,10 @@ class Languages:
         self.letters = {c: i + 2 for i, (c, _) in enumerate(sorted(counts.items(), key=lambda x: (-x[1], x[0]))[:LETTERS])}
         self.symbol = None
         self.names = sorted(texts)
-        self.tables = [suffix_automaton(self.symbols(texts[name]), LETTERS + 2) for name in self.names]
+        known = [self.symbols(texts[name]) for name in self.names]
+        self.tables = [suffix_automaton(k, LETTERS + 2) for k in known]
+        #: Bits that name a phrase: its place in the known text, or a single symbol.
+        self.bits = np.log2([len(k) + LETTERS + 2 for k in known])
 
     def __getstate__(self) -> dict:
         return self.__dict__ | {"symbol": None}
@@ -122,7 +126,7 @@ class Languages:
         """The best language of each text, ties to the first by name, and by what share it beats the next."""
         if not self.names:
             return [UNKNOWN] * len(texts), [0.0] * len(texts)
-        needed = self.phrases(texts)
+        needed = self.phrases(texts) * self.bits
         best = needed.argmin(axis=1)
         two = np.sort(needed, axis=1)[:, :2]
         sure = np.ones(len(texts)) if len(self.names) == 1 else 1 - two[:, 0] / np.maximum(two[:, 1], 1e-12)
@@ -133,8 +137,8 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", f
           fit_characters: int = FIT_CHARACTERS) -> Languages:
     """Automata from labelled rows; those without a language or text don't count.
 
-    The fit takes a bounded sample of each language: ``fit_documents`` rows picked by hash, and an equal part
-    of ``fit_characters`` from each of them, since a long automaton knows more phrases than a short one.
+    The fit takes a bounded sample of each language: ``fit_documents`` rows picked by hash, and ``fit_characters``
+    from them. Where the rows are few or short, more of each long one is taken, so that the bound is reached if it can be.
     """
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")) \
         .select(F.col(lang_col).alias("lang"), F.xxhash64(*labelled.columns).alias("row"), F.col(text_col).alias("text"))
@@ -145,13 +149,17 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", f
     some = rows.where(F.abs(F.col("row") % 1_000_000) < share[F.col("lang")]) \
         .select("lang", "row", F.substring("text", 1, fit_characters).alias("text"))
     order = Window.partitionBy("lang").orderBy("row", "text")
+    chosen = some.withColumn("n", F.row_number().over(order)).where(F.col("n") <= fit_documents).withColumn("size", F.length("text"))
+    # The part of each row with which all rows, shorter ones whole, fill the bound.
+    rising = Window.partitionBy("lang").orderBy("size", "n")
+    left = fit_characters - F.coalesce(F.sum("size").over(rising.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    after = F.count(F.lit(1)).over(Window.partitionBy("lang")) - F.row_number().over(rising) + 1
+    part = F.greatest(F.lit(4 * fit_characters // fit_documents), F.max(F.ceil(F.col("part"))).over(Window.partitionBy("lang"))).cast("int")
     picked: dict[str, list[str]] = {}
-    for r in some.withColumn("n", F.row_number().over(order)).where(F.col("n") <= fit_documents) \
-            .select("lang", F.substring("text", 1, 4 * fit_characters // fit_documents).alias("text")).orderBy("lang", "n").collect():
+    for r in chosen.withColumn("part", left / after).withColumn("part", part) \
+            .select("lang", F.col("text").substr(F.lit(1), F.col("part")).alias("text")).orderBy("lang", "n").collect():
         picked.setdefault(r["lang"], []).append(r["text"])
-    texts = {lang: " ".join(t) for lang, t in picked.items()}
-    least = min([fit_characters, *map(len, texts.values())])
-    return Languages({lang: t[:max(least, 1)] for lang, t in texts.items()})
+    return Languages({lang: " ".join(t)[:fit_characters] for lang, t in picked.items()})
 
 
 def identify(df: DataFrame, languages: Languages, text_col: str = "text") -> DataFrame:

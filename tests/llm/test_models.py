@@ -115,6 +115,20 @@ def test_language_odd_rows(spark):
     assert [r["lang_pred"] for r in language_id.identify(df, none).collect()] == ["und"] * 5
 
 
+def test_language_with_little_text(spark):
+    pick = random.Random(9)
+    # Made-up languages: each has its own words.
+    words = {lang: ["".join(pick.choice(letters) for _ in range(pick.randrange(2, 9))) for _ in range(300)]
+             for lang, letters in (("aa", "abcdefgh"), ("bb", "efghijkl"))}
+    say = lambda lang, n: " ".join(pick.choice(words[lang]) for _ in range(n))
+    labelled = [(say(lang, 60), lang) for lang in words for _ in range(50)] + [("ok", "cc"), (say("bb", 4000), "dd")]
+    languages = language_id.learn(spark.createDataFrame(labelled, "text string, lang string"), fit_characters=12_000)
+    known = dict(zip(languages.names, 2 ** languages.bits - language_id.LETTERS - 2))
+    assert round(known["cc"]) == 2 and min(known["aa"], known["bb"], known["dd"]) > 11_900
+    languages = language_id.learn(spark.createDataFrame(labelled[:-1], "text string, lang string"))
+    assert languages.predict([say(lang, 40) for lang in words for _ in range(20)])[0] == ["aa"] * 20 + ["bb"] * 20
+
+
 def test_toxicity_held_out(spark, data_root):
     base = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{base}/labels.parquet").select("doc_id", "toxic")
