@@ -10,11 +10,11 @@ each document the group it belongs to.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qoscube.llm.shingles import mixed, shingle_hashes
@@ -29,6 +29,8 @@ PERCENT = 80
 HASHES, KEY_HASHES = 128, 4
 #: Equal minimum hashes that two sets need to count as candidates; at 80 %, 102 are expected.
 ALIKE = 38
+#: Sets that share a routing key and meet in one tile; more are cut into tiles by size and hash.
+TILE_SETS = 20_000
 #: Shingles of all documents of a tile; larger groups are cut into tiles by size and hash.
 TILE_SHINGLES = 4_000_000
 #: Documents in different size bands that aren't neighbours differ too much to link: a band's width.
@@ -69,37 +71,47 @@ def sketches(df: DataFrame, text_col: str) -> DataFrame:
 
 
 def candidates(sets: DataFrame) -> DataFrame:
-    """Pairs of an ``id`` and the smallest id of a routing key they share, where their minimum hashes are alike."""
+    """Links that join all sets which share a routing key and whose minimum hashes are alike.
+
+    Each holder of a key is compared with the key's smallest id. Where all are alike, that joins them; the holders
+    of any other key all meet in tiles, since two of them may be alike and yet differ from the smallest.
+    """
     keyed = sets.select("id", F.explode("keys").alias("key"))
-    first = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = keyed.join(first, "key").where("id > first").select("id", "first").distinct()
+    first = keyed.groupBy("key").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    held = keyed.join(first, "key").checkpoint()
     least = sets.select("id", "least")
-    both = pairs.join(least, "id").join(least.select(F.col("id").alias("first"), F.col("least").alias("least2")), "first")
+    both = held.where("id > first").select("id", "first").distinct().join(least, "id") \
+        .join(least.select(F.col("id").alias("first"), F.col("least").alias("least2")), "first")
 
     def start():
         def work(a: list[bytes], b: list[bytes]) -> tuple:
             x, y = (np.frombuffer(b"".join(s), np.uint8).reshape(-1, HASHES) for s in (a, b))
-            return ((x == y).sum(axis=1) >= ALIKE,)
+            return (pa.array((x == y).sum(axis=1) >= ALIKE),)
 
-        return lambda a, b: tuple(pa.array(c) for c in work(a, b))
+        return work
 
-    return map_columns(both, ["least", "least2"], "alike boolean", start).where("alike") \
-        .select(F.col("id").alias("src"), F.col("first").alias("dst"))
+    judged = map_columns(both, ["least", "least2"], "alike boolean", start, keep_inputs=False).checkpoint()
+    mixed = held.join(judged.where("not alike"), ["id", "first"]).select("key").distinct()
+    members = held.join(mixed, "key").select("id", F.col("key").alias("component")).join(sets.select("id", "n_shingles"), "id")
+    met = tiles(members.checkpoint(), F.lit(1), TILE_SETS).join(sets.select("id", "n_shingles", "least"), "id") \
+        .select("tile", "id", "n_shingles", "least")
+    links = met.repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(_tile_links(alike), "src bigint, dst bigint")
+    return judged.where("alike").select(F.col("id").alias("src"), F.col("first").alias("dst")).union(links.where("src != dst")).distinct()
 
 
-def tiles(members: DataFrame) -> DataFrame:
+def tiles(members: DataFrame, weight: Column, limit: int) -> DataFrame:
     """Tiles (``id``, ``tile``) for members (``id``, ``n_shingles``, ``component``) of candidate groups.
 
-    A group that fits is one tile. A larger one is cut by size band and hash into parts, and every two
+    A group whose members weigh up to ``limit`` is one tile. A larger one is cut by size band and hash into parts, and every two
     parts of the same or neighbouring bands make a tile, so that any two documents that may link meet.
     """
-    total = members.groupBy("component").agg(F.sum("n_shingles").alias("total"), F.count(F.lit(1)).alias("members"))
+    total = members.groupBy("component").agg(F.sum(weight).alias("total"), F.count(F.lit(1)).alias("members"))
     sized = members.join(total.where("members > 1"), "component")
-    whole = sized.where(F.col("total") <= TILE_SHINGLES).select("id", F.col("component").cast("string").alias("tile"))
-    large = sized.where(F.col("total") > TILE_SHINGLES) \
+    whole = sized.where(F.col("total") <= limit).select("id", F.col("component").cast("string").alias("tile"))
+    large = sized.where(F.col("total") > limit) \
         .withColumn("band", F.floor(F.log(F.col("n_shingles").cast("double")) / F.log(F.lit(BAND))))
     parts = large.groupBy("component", "band").agg(
-        F.ceil(F.sum("n_shingles") / (TILE_SHINGLES // 2)).cast("int").alias("parts"))
+        F.ceil(F.sum(weight) / (limit // 2)).cast("int").alias("parts"))
     own = large.join(parts, ["component", "band"]).select(
         "id", "component", "band", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"),
         F.explode(F.array(*[F.col("band") + i for i in (-1, 0, 1)])).alias("other"))
@@ -110,11 +122,43 @@ def tiles(members: DataFrame) -> DataFrame:
     return whole.union(cut.distinct())
 
 
-def linked(rows: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
-    """For each sorted set of a tile, the first set of its group of linked sets.
+def grown(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """For each of ``count`` sets, the first set of its group, where ``near`` picks those linked to one set from others.
 
     Groups grow from one set at a time: it is compared with all sets that have no group yet.
     """
+    group, left = np.arange(count), np.arange(1, count)
+    first, queue = 0, [0]
+    while len(left):
+        if not queue:
+            first, left = int(left[0]), left[1:]
+            queue = [first]
+            continue
+        found = near(queue.pop(), left)
+        if len(found):
+            group[found] = first
+            queue += found.tolist()
+            left = left[~np.isin(left, found)]
+    return group
+
+
+def alike(sizes: list[int], least: list[bytes], percent: int = PERCENT) -> np.ndarray:
+    """For each set of a tile, the first set of its group of sets with alike minimum hashes."""
+    size = np.array(sizes, np.int64)
+    own = np.frombuffer(b"".join(least), np.uint8).reshape(-1, HASHES)
+    # One bit of each hash tells most others apart: at the least similarity, a tenth of the bits differ.
+    bits = np.packbits(own & 1, axis=1).view(np.uint64)
+
+    def near(at: int, left: np.ndarray) -> np.ndarray:
+        left = left[np.bitwise_count(bits[left] ^ bits[at]).sum(axis=1, dtype=np.int64) <= HASHES - 90]
+        left = left[100 * np.minimum(size[left], size[at]) >= percent * np.maximum(size[left], size[at])]
+        return left[(own[left] == own[at]).sum(axis=1) >= ALIKE]
+
+    return grown(len(size), near)
+
+
+def linked(rows: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
+    """For each sorted set of a tile, the first set of its group of linked sets."""
     sizes = np.array([len(r) for r in rows], np.int64)
     bits = 1 << int(np.clip(np.median(sizes) * 8, 64, 1 << 15) - 1).bit_length()
     shift = np.uint64(64 - (bits.bit_length() - 1))
@@ -124,14 +168,8 @@ def linked(rows: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
         seen[(row >> shift).astype(np.int64)] = True
         maps[i] = np.packbits(seen)
     maps = maps.view(np.uint64)
-    group, left = np.arange(len(rows)), np.arange(1, len(rows))
-    first, queue = 0, [0]
-    while len(left):
-        if not queue:
-            first, left = int(left[0]), left[1:]
-            queue = [first]
-            continue
-        at = queue.pop()
+
+    def near(at: int, left: np.ndarray) -> np.ndarray:
         near = left[(100 * np.minimum(sizes[left], sizes[at]) >= percent * np.maximum(sizes[left], sizes[at]))]
         most = np.empty(len(near), np.int64)
         for i in range(0, len(near), 4096):
@@ -146,30 +184,31 @@ def linked(rows: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
             common = len(np.intersect1d(rows[at], rows[other], assume_unique=True))
             if 100 * common >= percent * (sizes[at] + sizes[other] - common):
                 found.append(other)
-        if found:
-            group[found] = first
-            queue += found
-            left = left[~np.isin(left, found)]
-    return group
+        return np.array(found, np.int64)
+
+    return grown(len(rows), near)
+
 
+def _tile_links(groups: Callable[..., np.ndarray]):
+    """For rows (tile, id, and what ``groups`` takes) sorted by tile: links between each id and the first of its group."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def done() -> pa.RecordBatch:
+            group = groups(*map(list, zip(*rows)))
+            return pa.RecordBatch.from_arrays([pa.array(ids), pa.array([ids[g] for g in group], pa.int64())], ["src", "dst"])
 
-def _link_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by tile to links between each document and the first of its group."""
-    def done() -> pa.RecordBatch:
-        group = linked([np.frombuffer(r, np.uint64) for r in rows])
-        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array([ids[g] for g in group], pa.int64())], ["src", "dst"])
+        tile, ids, rows = None, [], []
+        for batch in batches:
+            for t, i, *r in zip(*(c.to_pylist() for c in batch.columns)):
+                if t != tile:
+                    if len(ids) > 1:
+                        yield done()
+                    tile, ids, rows = t, [], []
+                ids.append(i)
+                rows.append(r)
+        if len(ids) > 1:
+            yield done()
 
-    tile, ids, rows = None, [], []
-    for batch in batches:
-        for t, i, r in zip(*(c.to_pylist() for c in batch.columns)):
-            if t != tile:
-                if len(ids) > 1:
-                    yield done()
-                tile, ids, rows = t, [], []
-            ids.append(i)
-            rows.append(r)
-    if len(ids) > 1:
-        yield done()
+    return run
 
 
 def find_components(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -186,7 +225,7 @@ def find_components(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
         F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"),
         *[F.first(c).alias(c) for c in ("n_shingles", "keys", "least")]).checkpoint()
     groups = connected_components(None, candidates(same)).join(same.select("id", "n_shingles"), "id")
-    dealt = tiles(groups.checkpoint()).checkpoint()
+    dealt = tiles(groups.checkpoint(), F.col("n_shingles"), TILE_SHINGLES).checkpoint()
 
     def start():
         return lambda texts: ([shingle_hashes(t).tobytes() for t in texts],)
@@ -194,7 +233,7 @@ def find_components(df: DataFrame, id_col: str = "doc_id", text_col: str = "text
     few = dealt.limit(1_000_001).count() <= 1_000_000  # ids and short names: 50 MB at most
     texts = docs.join(F.broadcast(dealt) if few else dealt, "id").select("tile", "id", "text")
     links = map_columns(texts, ["text"], "hashes binary", start).select("tile", "id", "hashes") \
-        .repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(_link_tiles, "src bigint, dst bigint")
+        .repartition("tile").sortWithinPartitions("tile", "id").mapInArrow(_tile_links(lambda rows: linked([np.frombuffer(r, np.uint64) for r in rows])), "src bigint, dst bigint")
     components = connected_components(None, links.where("src != dst").checkpoint())
     named = same.select("same", F.col("id").alias("first"), "copies").join(
         components.select(F.col("id").alias("first"), "component"), "first", "left") \

@@ -53,6 +53,21 @@ def test_components_equal_brute_force(spark, monkeypatch):
     assert near_copies.find_components(df.where("false")).count() == 0
 
 
+def test_holders_of_a_key_all_meet(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    families = [rng.integers(0, 256, near_copies.HASHES, np.uint8) for _ in range(12)]
+    rows = []
+    for i in range(60):  # every set holds key 7; only those of a family are alike
+        least = families[i % 12].copy()
+        least[rng.integers(0, near_copies.HASHES, 12)] = 0
+        rows.append((i, 100 + i % 12, [7, 1000 + i], bytearray(least.tobytes())))
+    sets = spark.createDataFrame(rows, "id long, n_shingles long, keys array<long>, least binary")
+    for limit in (near_copies.TILE_SETS, 8):
+        monkeypatch.setattr(near_copies, "TILE_SETS", limit)
+        got = near_copies.connected_components(None, near_copies.candidates(sets)).collect()
+        assert {r["id"]: r["component"] for r in got} == {i: i % 12 for i in range(60)}
+
+
 def test_benchmark_passages(spark):
     pick = random.Random(7)
     prose = lambda n: [f"v{pick.randrange(3000)}" for _ in range(n)]
