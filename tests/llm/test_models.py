@@ -168,3 +168,14 @@ def test_licence_families(spark):
     got = licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect()
     assert {(r["doc_id"], r["paragraph"], r["family"]) for r in got} >= {(1, 1, "MIT"), (2, 0, "Apache"), (6, 0, "BSD")}
     assert {r["doc_id"] for r in got} == {1, 2, 6}
+
+
+def test_licences_in_long_lines(spark):
+    pick = random.Random(12)
+    prose = lambda n: " ".join(pick.choice("the old road leads over a hill and down to some small town by water where people trade".split()) for _ in range(n))
+    rows = [(i, prose(pick.choice([8, 60, 300]))) for i in range(10, 300)]
+    rows += [(1, f"{prose(320)} Released under the MIT License. {prose(90)} Licensed under the Apache License, Version 2.0. {prose(50)}"),
+             (2, "Licensed under the MIT License. Licensed under the Apache License, Version 2.0."),
+             (3, f"{prose(75)} under the terms of the GNU Lesser General Public License as published by the Free Software Foundation {prose(75)}")]
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in got) == [(1, "Apache"), (1, "MIT"), (2, "Apache"), (2, "MIT"), (3, "LGPL")]
