@@ -105,6 +105,21 @@ def test_nearest_vectors(spark):
     assert hits >= 0.9 * 20 * 75 and max(got) < 2000
 
 
+def test_nearest_vectors_of_unequal_norms_and_few_rows(spark):
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(3000, 64))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    x[7] *= 30
+    for count, least in ((3000, 0.9), (30, 1.0)):
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x[:count])], "vec_id long, embedding array<double>")
+        got: dict[int, set] = {}
+        for r in nearest_vectors.find_nearest(df, F.col("vec_id") % 20 == 0).collect():
+            got.setdefault(r["query_id"], set()).add(r["vec_id"])
+        best = {q: set([i for i in np.argsort(-(x[:count] @ x[q])).tolist() if i != q][:20]) for q in range(0, count, 20)}
+        assert {len(g) for g in got.values()} == {20} and set(got) == set(best)
+        assert sum(len(got[q] & best[q]) for q in best) >= least * 20 * len(best)
+
+
 def test_revisits(spark):
     # Made-up captures: (id, url, minute, status, headers).
     at = lambda m: dt.datetime(2026, 1, 1, 0, m)
