@@ -1,16 +1,16 @@
 """Benchmark passages inside documents.
 
 Documents are cut into windows as long as a benchmark item, at the places where they share a run of
-five words with it. Each window and each item gets a 64-bit SimHash over its weighted shingles. Two
-fingerprints that differ in at most 15 bits agree in at least one of 16 blocks, so a join on the blocks
-finds all of them; the weighted shingles themselves then decide.
+five words with it. A window that is similar enough lacks few of the item's shingles, so it holds at least
+one of any choice of more than those. Each item chooses its rarest ones; a join on them finds all such
+windows, and the weighted shingles themselves then decide.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qoscube.llm.shingles import SHINGLE_WORDS
@@ -20,9 +20,6 @@ from qoscube.session import checkpoint_root
 
 #: Least weighted similarity of a window and an item.
 SIMILARITY = 0.8
-#: Bits in which two fingerprints may differ, and the blocks that follow from it.
-RADIUS = 15
-BLOCKS = RADIUS + 1
 #: Benchmark shingles sent to every task at once: about 50 MB. A larger benchmark takes several passes.
 SHARED_SHINGLES = 500_000
 
@@ -40,20 +37,17 @@ def shingles(words: Column) -> Column:
     return F.when(F.size(words) >= SHINGLE_WORDS, runs).otherwise(F.array().cast("array<bigint>"))
 
 
-def simhash(runs: Column) -> Column:
-    """64 bits: whether most of the shingles, each as often as it occurs, have the bit set."""
-    def bit(place: Column) -> Column:
-        ones = F.aggregate(runs, F.lit(0), lambda n, h: n + F.call_function("getbit", h, place))
-        return F.when(ones * 2 > F.size(runs), F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).otherwise(F.lit(0).cast("bigint"))
+def telling(items: DataFrame) -> DataFrame:
+    """Shingles of each item (``length``, ``item``, ``run``), of which every window similar to it holds one.
 
-    return F.aggregate(F.transform(F.sequence(F.lit(0), F.lit(63)), bit), F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b))
-
-
-def blocks(fingerprint: Column) -> Column:
-    """The fingerprint's blocks of equal width, each with its place."""
-    width = 64 // BLOCKS
-    return F.array(*[F.shiftrightunsigned(fingerprint, width * i).bitwiseAND(F.lit((1 << width) - 1)) + (i << width)
-                     for i in range(BLOCKS)])
+    Window and item have n shingles each. At similarity s they share 2ns / (1 + s), so n(1 - s) / (1 + s) are missing at most.
+    """
+    each = items.select("length", "item", "runs", F.posexplode("runs").alias("at", "run"))
+    common = each.groupBy("length", "run").agg(F.count(F.lit(1)).alias("holders"))
+    rarest = Window.partitionBy("item", "runs").orderBy("holders", "run", "at")
+    missing = F.floor(F.size("runs") * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
+    return each.join(common, ["length", "run"]).withColumn("n", F.row_number().over(rarest)) \
+        .where(F.col("n") <= missing + 1).select("length", "item", "run").distinct()
 
 
 def weighted_similarity(a: Column, b: Column) -> Column:
@@ -71,12 +65,9 @@ def _matches(docs: DataFrame, items: DataFrame) -> DataFrame:
         .select("id", "length", F.greatest(F.lit(0), F.col("place") - F.col("at")).alias("start"), "words") \
         .select("id", "length", "start", F.slice("words", F.col("start") + 1, F.col("length")).alias("window"))
     windows = found.groupBy("id", "length", "start").agg(F.first("window").alias("window")) \
-        .withColumn("window_runs", shingles(F.col("window"))) \
-        .withColumn("window_print", simhash(F.col("window_runs"))).checkpoint()
-    pairs = windows.select("id", "length", "start", "window_print", F.explode(blocks(F.col("window_print"))).alias("block")) \
-        .join(items.select("length", "item", "item_print", F.explode(blocks(F.col("item_print"))).alias("block")), ["length", "block"]) \
-        .where(F.bit_count(F.col("window_print").bitwiseXOR(F.col("item_print"))) <= RADIUS) \
-        .select("id", "length", "start", "item").distinct()
+        .withColumn("window_runs", shingles(F.col("window"))).checkpoint()
+    pairs = windows.select("id", "length", "start", F.explode("window_runs").alias("run")) \
+        .join(F.broadcast(telling(items)), ["length", "run"]).select("id", "length", "start", "item").distinct()
     return pairs.join(windows, ["id", "length", "start"]).join(items.select("item", "runs"), "item") \
         .select("id", "item", "start", weighted_similarity(F.col("window_runs"), F.col("runs")).alias("similarity")) \
         .where(F.col("similarity") >= SIMILARITY)
@@ -92,8 +83,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """
     checkpoint_root(docs.sparkSession)
     items = benchmark.select(F.col(item_col).alias("item"), word_hashes(F.col(item_text_col)).alias("w")).distinct() \
-        .select("item", F.size("w").alias("length"), shingles(F.col("w")).alias("runs")).where(F.size("runs") > 0) \
-        .withColumn("item_print", simhash(F.col("runs"))).checkpoint()
+        .select("item", F.size("w").alias("length"), shingles(F.col("w")).alias("runs")).where(F.size("runs") > 0).checkpoint()
     total = items.agg(F.sum(F.size("runs"))).first()[0] or 0
     texts = docs.select(F.col(id_col).alias("id"), word_hashes(F.col(text_col)).alias("words"))
     passes = max(1, math.ceil(total / SHARED_SHINGLES))

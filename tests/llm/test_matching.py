@@ -85,6 +85,15 @@ def test_benchmark_passages(spark):
     assert decontamination.find_passages(d, b.where("false")).count() == 0
 
 
+def test_benchmark_passages_at_the_least_similarity(spark):
+    pick = random.Random(13)
+    items = [[f"v{pick.randrange(3000)}" for _ in range(49)] for _ in range(1500)]
+    docs = [(i, " ".join([*t[:20], "changed", *t[21:]])) for i, t in enumerate(items)]  # 40 of 50 shingles stay: 0.8
+    b = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"), b).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in got} == {(i, i) for i in range(1500)}
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(8)
     x = rng.normal(size=(1500, 24)) * rng.uniform(0.5, 2, (1500, 1))
