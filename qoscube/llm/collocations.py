@@ -8,7 +8,7 @@ occurrences in frequent groups stay: what remains of a piece is written as the n
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
@@ -32,11 +32,26 @@ WORD_BITS = 21
 MOST_WORDS = 63 // WORD_BITS
 #: Bits of the filter that tells frequent phrases: 16 MB for any number of them.
 FILTER_BITS = 27
-REMEMBERED = 1_000_000
+#: Words whose hash a task remembers at once.
+REMEMBERED = 500_000
 #: Shares into which a language's candidates are dealt before the best of all shares are ranked.
 SHARES = 64
 
 
+class Memory(dict):
+    """Results by word; it starts anew when it is full."""
+
+    def __init__(self, make: Callable[[bytes], object]) -> None:
+        super().__init__()
+        self.make = make
+
+    def __missing__(self, word: bytes) -> object:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        self[word] = made = self.make(word)
+        return made
+
+
 def word_relation(docs: DataFrame) -> DataFrame:
     """Each text's words with A to Z lowered, in order, and a mark where a piece ends: ``lang`` and ``words``."""
     def start():
@@ -102,10 +117,10 @@ def phrase_counts(relation: DataFrame, length: int) -> DataFrame:
 
 def _hashes(words: np.ndarray, length: int) -> np.ndarray:
     """One number for each phrase of ``length`` words, from the words' hashes."""
-    total = np.full(max(0, len(words) - length + 1), length, np.uint64)
-    for i in range(length):
+    total = words[:max(0, len(words) - length + 1)]
+    for i in range(1, length):
         total = mixed(total * np.uint64(0x9E3779B97F4A7C15) + words[i:i + len(total)])
-    return total >> np.uint64(64 - FILTER_BITS)
+    return (total >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
 def phrase_filter(groups: DataFrame, length: int) -> np.ndarray:
@@ -113,7 +128,7 @@ def phrase_filter(groups: DataFrame, length: int) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = [xxhash.xxh3_64_intdigest(w) for p in batch.column(0).to_pylist() for w in p.encode().split()]
-            bits = np.unique(_hashes(np.array(words, np.uint64), length)[::length]).astype(np.int64)
+            bits = np.unique(_hashes(np.array(words, np.uint64), length)[::length])
             yield pa.RecordBatch.from_arrays([pa.array(bits >> 6), pa.array(np.int64(1) << (bits & 63))], ["place", "bits"])
 
     table = np.zeros(1 << FILTER_BITS - 6, np.int64)
@@ -131,19 +146,19 @@ def frequent_occurrences(relation: DataFrame, groups: DataFrame, length: int) ->
     shared = relation.sparkSession.sparkContext.broadcast(phrase_filter(groups, length))
 
     def start():
-        table, known = shared.value, {}
+        table = shared.value
+        found = lambda bits: table[bits >> 6] >> (bits & 63) & 1
+        hashed = Memory(xxhash.xxh3_64_intdigest)
+        alone = Memory(lambda w: w if found(xxhash.xxh3_64_intdigest(w) >> 64 - FILTER_BITS) else BREAK)
 
         def cut(text: str) -> bytes:
             words = text.encode().split()
-            if len(known) > REMEMBERED:
-                known.clear()
-            for w in set(words).difference(known):
-                known[w] = xxhash.xxh3_64_intdigest(w)
-            bits = _hashes(np.fromiter(map(known.__getitem__, words), np.uint64, len(words)), length).astype(np.int64)
-            stays = np.zeros(len(bits) + 2, np.int8)
-            stays[1:-1] = table[bits >> 6] >> (bits & 63) & 1
-            turns = np.flatnonzero(np.diff(stays)).tolist()
-            return b" . ".join(b" ".join(words[a:b + length - 1]) for a, b in zip(turns[::2], turns[1::2]) if b - a > 1)
+            if length == 1:
+                return b" ".join(map(alone.__getitem__, words))
+            stays = np.zeros(max(0, len(words) - length + 1) + 2, np.int8)
+            stays[1:-1] = found(_hashes(np.fromiter(map(hashed.__getitem__, words), np.uint64, len(words)), length))
+            turns = np.flatnonzero(stays[1:] != stays[:-1]).tolist()
+            return b" . ".join([b" ".join(words[a:b + length - 1]) for a, b in zip(turns[::2], turns[1::2]) if b - a > 1])
 
         return lambda texts: (pa.array(map(cut, texts), pa.binary()).cast(pa.string()),)
 
