@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,31 +31,43 @@ SEQUENCE = 4096
 #: Dimensions of the space, and bits of each coordinate: together they fit in 63 bits.
 DIMENSIONS, BITS = 4, 15
 #: Words whose tokens a task remembers at once.
-REMEMBERED = 300_000
+REMEMBERED = 250_000
 
 
 class WordTokens:
-    """Token ids of texts, with each word's ids remembered. The vocabulary never joins what white space parts."""
+    """Token ids of texts, with each word's ids remembered. The vocabulary never joins what white space parts.
+
+    When the memory is full, the words used since the last time stay and the others go.
+    """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[bytes, bytes] = {}
+        self.before: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as packed 32-bit numbers."""
         split = [t.encode().split() for t in texts]
-        fresh = {w for words in split for w in words if w not in self.known}
-        if len(self.known) + len(fresh) > REMEMBERED:
-            self.known, fresh = {}, {w for words in split for w in words}
-        fresh = list(fresh)
+        if len(self.known) > REMEMBERED:
+            self.known, self.before = {}, self.known
+        fresh = set(chain.from_iterable(split)).difference(self.known)
+        again = fresh.intersection(self.before)
+        self.known.update((w, self.before[w]) for w in again)
+        fresh = list(fresh - again)
         for at in range(0, len(fresh), 10_000):
             some = fresh[at:at + 10_000]
-            for word, told in zip(some, self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
-                self.known[word] = np.array(told.ids, np.uint32).tobytes()
+            told = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            self.known.update((w, array("I", t.ids).tobytes()) for w, t in zip(some, told))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def worker_tokens(definition: str) -> WordTokens:
+    """The tokenizer of a worker process, which keeps its words for the tasks that follow."""
+    return WordTokens(definition)
+
+
 def hashed_points(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A point for each document: the sum of its distinct tokens' directions, each -1 or 1 a dimension, scaled to its size.
 
@@ -99,20 +114,21 @@ def hilbert_keys(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 
 
 def placed_tokens(docs: DataFrame, definition: str, text_col: str = "text") -> DataFrame:
-    """Replace each text by ``ids`` (its tokens and the end mark) and ``place`` (its key on the curve); a null text counts as empty."""
+    """Replace each text by ``ids`` (its tokens and the end mark), ``doc_tokens`` (their number) and ``place`` (its key on the curve)."""
     def start():
-        words = WordTokens(definition)
+        words = worker_tokens(definition)
 
         def work(texts: list[str | None]) -> tuple:
             rows = [r + END.to_bytes(4, "little") for r in words.encode([t or "" for t in texts])]
             ends = np.cumsum([len(r) // 4 for r in rows])
             ids = np.frombuffer(b"".join(rows), np.int32)
             places = hilbert_keys(hashed_points(ids.astype(np.int64), ends))
-            return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(ids)), pa.array(places)
+            sizes = np.diff(ends, prepend=0)
+            return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), pa.array(ids)), pa.array(sizes), pa.array(places)
 
         return work
 
-    return map_columns(docs, [text_col], "ids array<int>, place long", start, keep_inputs=False)
+    return map_columns(docs, [text_col], "ids array<int>, doc_tokens long, place long", start, keep_inputs=False)
 
 
 def _along_curve(docs: DataFrame) -> DataFrame:
@@ -122,7 +138,7 @@ def _along_curve(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = 0
         for batch in batches:
-            sizes = batch.column("ids").value_lengths().to_numpy().astype(np.int64)
+            sizes = batch.column("doc_tokens").to_numpy()
             ends = before + np.cumsum(sizes)
             yield batch.set_column(batch.num_columns - 1, "_before", pa.array(ends - sizes))
             before = int(ends[-1]) if len(ends) else before
@@ -159,13 +175,13 @@ def pack(docs: DataFrame, definition: str, text_col: str = "text", length: int =
     _along_curve(spark.read.parquet(tokens)).write.parquet(ordered)
     stored = spark.read.parquet(ordered)
     # One row for each task.
-    sizes = stored.groupBy("_task").agg(F.max(F.col("_before") + F.size("ids")).alias("size"))
+    sizes = stored.groupBy("_task").agg(F.max(F.col("_before") + F.col("doc_tokens")).alias("size"))
     before = sizes.select("_task", F.coalesce(F.sum("size").over(Window.orderBy("_task").rowsBetween(
         Window.unboundedPreceding, -1)), F.lit(0)).alias("ahead"))
     total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     rest = cuts_of_rest(total, length)
     first = F.col("_first")
-    last = first + F.size("ids") - 1
+    last = first + F.col("doc_tokens") - 1
     full, cuts = total // length, F.array(*[F.lit(c).cast("long") for c in rest]).cast("array<long>")
     number = lambda at: F.when(at < F.lit(full * length), F.floor(at / length)).otherwise(
         full - 1 + F.size(F.filter(cuts, lambda c: c <= at)))
@@ -179,7 +195,7 @@ def pack(docs: DataFrame, definition: str, text_col: str = "text", length: int =
     start = F.col("_from") - first
     return pieces.select(*[f"`{c}`" for c in docs.columns if c != text_col], start.alias("start"),
                          F.slice("ids", (start + 1).cast("int"), (F.col("_to") - F.col("_from")).cast("int")).alias("ids"),
-                         F.size("ids").cast("bigint").alias("doc_tokens"), "sequence_id", (F.col("_from") - begin).alias("offset"))
+                         "doc_tokens", "sequence_id", (F.col("_from") - begin).alias("offset"))
 
 
 def packed_documents(spark: SparkSession, base_dir: str, tokenizer_file: str | None = None) -> DataFrame:
