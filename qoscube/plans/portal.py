@@ -97,7 +97,8 @@ def portal_bytes_by_ip_prefix(spark: SparkSession, base_dir: str) -> DataFrame:
     return bytes_by_ip_prefix(read_table(spark, base_dir, "portal_access_log"))
 
 
-def _query_param(query: Column, name: str) -> Column:
+def query_param(query: Column, name: str) -> Column:
+    """The text of a query parameter, null if it is absent."""
     pattern = f"(?:^|&){name}=([^&]*)"
     return F.when(query.rlike(pattern), F.regexp_extract(query, pattern, 1))
 
@@ -113,7 +114,7 @@ def request_fields(log: DataFrame) -> DataFrame:
         "server", "method", "path",
         F.when(platform != "", platform).alias("platform"),
         F.when(page.rlike("^[0-9]+$"), page.try_cast("bigint")).alias("page_id"),
-        _query_param(query, "probe").alias("probe"), _query_param(query, "lang").alias("lang"),
+        query_param(query, "probe").alias("probe"), query_param(query, "lang").alias("lang"),
         "status", host.alias("referrer_host"))
 
 

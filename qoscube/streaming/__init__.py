@@ -1,9 +1,7 @@
 """Structured Streaming versions of the jobs.
 
-Streams run in update mode: every micro-batch emits the keys whose values
-changed, and a sink writes each batch's rows under its batch id, replacing
-that batch's folder if it is replayed after a failure.  The current table is
-the latest row per key across batches (:func:`runner.latest_per_key`), so a
-stream can stop at any point and resume from its checkpoint without losing
-or doubling any window.
+Each micro-batch stores a partial result of its own rows, and reading combines
+them (:mod:`runner`). So a stream gives the same rows for any order and any number
+of batches, and can stop at any point and go on from its checkpoint without losing
+or doubling anything.
 """

@@ -1,48 +1,46 @@
 """Streaming jobs over the broker log, the portal log and care tickets.
 
-Each job is a streaming DataFrame transformation (``*_stream``) plus a runner
-taking ``(spark, base_dir)`` that reads the table as a stream, runs it over
-the available input and returns the current keyed table.
+Each job reads its table as a stream and returns the current result. ``files_per_batch``
+bounds how much a micro-batch takes in; the result is the same for any value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from qoscube.functions.numbers import integer_or_zero
 from qoscube.operators.cube import kpi_cube
+from qoscube.operators.joins import broadcast_if_small
 from qoscube.plans.kpi import DEVICE_DIMS
-from qoscube.plans.portal import parse_requests
+from qoscube.plans.portal import parse_requests, query_param
 from qoscube.session import scratch_path
-from qoscube.sources.logs import LAYOUTS, valid_records
+from qoscube.sources.logs import COORDINATES, LAYOUTS, unique_messages, valid_records
 from qoscube.sources.tables import read_table
 from qoscube.streaming.restart import replay_with_restarts
-from qoscube.streaming.runner import run_to_table
-from qoscube.streaming.sources import once_per_message, table_stream
-
-ARRIVAL_DELAY = "10 minutes"
+from qoscube.streaming.runner import run_parts, summed
+from qoscube.streaming.sources import message_parts, table_stream
 
 
-def _run(spark: SparkSession, stream: DataFrame, keys: list[str], name: str, transform=None,
-         schema: StructType | None = None) -> DataFrame:
-    base = scratch_path(spark, name)
-    return run_to_table(stream, keys, base + "/sink", base + "/checkpoint", transform=transform, schema=schema)
+def _parts(spark: SparkSession, base_dir: str, table: str, part: Callable[[DataFrame], DataFrame], name: str,
+           files_per_batch: int | None) -> DataFrame:
+    return run_parts(table_stream(spark, base_dir, table, files_per_batch), part, scratch_path(spark, name))
 
 
 # --------------------------------------------------------------------------- KPI cube
 
-def failure_cube_stream(messages: DataFrame, seconds: int = 60, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Continuous failure cube: each message once, one grouping-sets aggregate per window."""
-    fails = valid_records(once_per_message(messages, delay), "qos_failure", once=False)
-    rows = fails.select(F.window("received_at", f"{seconds} seconds").alias("w"), *DEVICE_DIMS)
-    cube = kpi_cube(rows, ["w"], DEVICE_DIMS, [F.count(F.lit(1)).alias("failures")])
-    return cube.select(F.col("w.start").alias("window_start"), *DEVICE_DIMS, "gid",
-                       F.col("failures").cast("bigint"))
+def failure_records(messages: DataFrame) -> DataFrame:
+    """Valid failure messages with their arrival time and dimensions."""
+    return valid_records(messages, "qos_failure").select(*COORDINATES, "received_at", *DEVICE_DIMS)
 
 
-FAILURE_CUBE_KEYS = ["window_start", *DEVICE_DIMS, "gid"]
+def failure_cube(records: DataFrame, seconds: int = 60) -> DataFrame:
+    """Failures per window and cell, each message once."""
+    rows = records.distinct().select(F.window("received_at", f"{seconds} seconds").start.alias("window_start"), *DEVICE_DIMS)
+    cube = kpi_cube(rows, ["window_start"], DEVICE_DIMS, [F.count(F.lit(1)).alias("failures")])
+    return cube.select("window_start", *DEVICE_DIMS, "gid", F.col("failures").cast("bigint"))
 
 
 def kpi_stream_restart(spark: SparkSession, base_dir: str, slices: int = 4) -> DataFrame:
@@ -52,80 +50,103 @@ def kpi_stream_restart(spark: SparkSession, base_dir: str, slices: int = 4) -> D
     result equals the batch failure cube over the whole table.
     """
     messages = read_table(spark, base_dir, "probe_messages")
-    return replay_with_restarts(spark, messages, failure_cube_stream, FAILURE_CUBE_KEYS, slices=slices)
+    return failure_cube(replay_with_restarts(spark, messages, failure_records, slices=slices))
 
 
 # --------------------------------------------------------------------------- portal windows
 
-def _portal_requests(log: DataFrame, delay: str) -> DataFrame:
-    return parse_requests(log).filter(F.col("request_ts").isNotNull()).withWatermark("request_ts", delay)
+def _portal_requests(log: DataFrame) -> DataFrame:
+    return parse_requests(log).filter(F.col("request_ts").isNotNull())
 
 
-def page_counts_stream(log: DataFrame, length: int = 10, slide: int = 2, delay: str = "1 minute") -> DataFrame:
+def page_counts(log: DataFrame, length: int = 10, slide: int = 2) -> DataFrame:
     """Requests per path over sliding windows of request time."""
-    r = _portal_requests(log, delay)
     w = F.window("request_ts", f"{length} seconds", f"{slide} seconds")
-    return r.groupBy(w.alias("w"), "path").agg(F.count(F.lit(1)).alias("requests")).select(
+    return _portal_requests(log).groupBy(w.alias("w"), "path").agg(F.count(F.lit(1)).alias("requests")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "path", "requests")
 
 
-def portal_sliding_page_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+def portal_sliding_page_counts(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Requests per path over 10 s windows sliding every 2 s."""
-    s = page_counts_stream(table_stream(spark, base_dir, "portal_access_log"))
-    return _run(spark, s, ["window_start", "path"], "page-counts")
+    parts = _parts(spark, base_dir, "portal_access_log", page_counts, "page-counts", files_per_batch)
+    return summed(parts, ["window_start", "window_end", "path"])
 
 
-def error_rate_stream(log: DataFrame, length: int = 30, slide: int = 2, threshold: float = 0.05,
-                      delay: str = "1 minute") -> DataFrame:
-    """Share of non-200 responses per server over sliding windows, flagged above ``threshold``."""
-    r = _portal_requests(log, delay)
+def response_counts(log: DataFrame, length: int = 30, slide: int = 2) -> DataFrame:
+    """Requests and non-200 responses per server over sliding windows."""
     w = F.window("request_ts", f"{length} seconds", f"{slide} seconds")
-    agg = r.groupBy(w.alias("w"), "server").agg(
+    return _portal_requests(log).groupBy(w.start.alias("window_start"), "server").agg(
         F.count(F.lit(1)).alias("requests"),
         F.count_if(~F.coalesce(F.col("status") == 200, F.lit(False))).alias("errors"))
+
+
+def with_alerts(counts: DataFrame, threshold: float = 0.05) -> DataFrame:
+    """Add the share of errors and whether it is above ``threshold``."""
     rate = F.col("errors").cast("double") / F.col("requests")
-    return agg.select(F.col("w.start").alias("window_start"), "server", F.col("requests").cast("bigint"),
-                      F.col("errors").cast("bigint"), rate.alias("error_rate"),
-                      (rate > F.lit(threshold)).alias("alert"))
+    return counts.select("*", rate.alias("error_rate"), (rate > F.lit(threshold)).alias("alert"))
 
 
-def portal_error_rate_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+def portal_error_rate_alerts(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Error-rate alerts per portal server over 30 s windows sliding every 2 s."""
-    s = error_rate_stream(table_stream(spark, base_dir, "portal_access_log"))
-    return _run(spark, s, ["window_start", "server"], "error-rates")
+    parts = _parts(spark, base_dir, "portal_access_log", response_counts, "error-rates", files_per_batch)
+    return with_alerts(summed(parts, ["window_start", "server"]))
+
+
+def device_requests(log: DataFrame, devices: DataFrame) -> DataFrame:
+    """Requests and errors per hour, device maker, firmware version and probe, for probes in the registry.
+
+    Makers are compared trimmed and in lower case, firmware versions trimmed; blank ones read ``unknown``.
+    """
+    target = F.col("target")
+    query = F.when(target.contains("?"), F.split(target, "[?]", 2)[1])
+    requests = _portal_requests(log).select(F.window("request_ts", "1 hour").start.alias("window_start"),
+                                            query_param(query, "probe").alias("probe_id"), "status")
+    named = lambda c: F.coalesce(F.nullif(F.regexp_replace(c, r"^\s+|\s+$", ""), F.lit("")), F.lit("unknown"))
+    registry = devices.select("probe_id", named(F.lower("device_provider")).alias("device_provider"),
+                              named(F.col("fw_version")).alias("fw_version"))
+    return (requests.groupBy("window_start", "probe_id").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(~F.coalesce(F.col("status") == 200, F.lit(False))).alias("errors"))
+        .join(registry, "probe_id").select("window_start", "device_provider", "fw_version", "probe_id", "requests", "errors"))
+
+
+def portal_errors_by_device_stream(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Hourly error rates of portal requests by maker and firmware version of the device that sent them.
+
+    Each batch is matched to the device registry and keeps one row an hour and probe, so devices can be counted
+    exactly over all batches.
+    """
+    devices = broadcast_if_small(read_table(spark, base_dir, "probe_devices").select("probe_id", "device_provider", "fw_version"))
+    parts = _parts(spark, base_dir, "portal_access_log", lambda batch: device_requests(batch, devices), "device-errors", files_per_batch)
+    cell = ["window_start", "device_provider", "fw_version"]
+    counts = summed(parts, [*cell, "probe_id"]).groupBy(*cell).agg(
+        F.sum("requests").alias("requests"), F.count(F.lit(1)).alias("devices"), F.sum("errors").alias("errors"))
+    return with_alerts(counts)
 
 
 # --------------------------------------------------------------------------- heartbeat windows
 
-def active_probe_keys_stream(messages: DataFrame, length: int = 15, slide: int = 2,
-                             delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """(window, probe) keys of valid heartbeats over sliding windows; one row per distinct pair."""
-    hb = valid_records(messages.withWatermark("received_at", delay), "qos_heartbeat", once=False)
+def active_probes(messages: DataFrame, length: int = 15, slide: int = 2) -> DataFrame:
+    """Each probe once per sliding window in which it sent a valid heartbeat."""
     w = F.window("received_at", f"{length} seconds", f"{slide} seconds")
-    return hb.groupBy(w.alias("w"), "probe_id").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("w.start").alias("window_start"), "probe_id", "n")
+    return valid_records(messages, "qos_heartbeat", once=False).select(w.start.alias("window_start"), "probe_id").distinct()
 
 
-def sliding_active_probes(spark: SparkSession, base_dir: str) -> DataFrame:
+def sliding_active_probes(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Exact distinct heartbeat senders per 15 s window sliding every 2 s."""
-    keys = _run(spark, active_probe_keys_stream(table_stream(spark, base_dir, "probe_messages")),
-                ["window_start", "probe_id"], "active-probes")
-    return keys.groupBy("window_start").agg(F.count(F.lit(1)).cast("bigint").alias("active_probes"))
+    parts = _parts(spark, base_dir, "probe_messages", active_probes, "active-probes", files_per_batch)
+    return parts.distinct().groupBy("window_start").agg(F.count(F.lit(1)).cast("bigint").alias("active_probes"))
 
 
 # --------------------------------------------------------------------------- trending programmes
 
-def programme_counts_stream(messages: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
+def programme_counts(samples: DataFrame) -> DataFrame:
     """Sample counts per programme in 60 s windows sliding by 10 s and in 10 s windows."""
-    samples = valid_records(once_per_message(messages, delay), "qos_sample", once=False)
     long_w = samples.select(F.lit(60).alias("window_seconds"),
-                            F.window("received_at", "60 seconds", "10 seconds").alias("w"), "programme")
+                            F.window("received_at", "60 seconds", "10 seconds").start.alias("window_start"), "programme")
     short_w = samples.select(F.lit(10).alias("window_seconds"),
-                             F.window("received_at", "10 seconds").alias("w"), "programme")
-    return (long_w.unionByName(short_w).groupBy("window_seconds", "w", "programme")
-            .agg(F.count(F.lit(1)).alias("samples"))
-            .select("window_seconds", F.col("w.start").alias("window_start"), "programme",
-                    F.col("samples").cast("bigint")))
+                             F.window("received_at", "10 seconds").start.alias("window_start"), "programme")
+    return (long_w.unionByName(short_w).groupBy("window_seconds", "window_start", "programme")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("samples")))
 
 
 def top_programmes(counts: DataFrame, k: int = 10) -> DataFrame:
@@ -136,94 +157,63 @@ def top_programmes(counts: DataFrame, k: int = 10) -> DataFrame:
                     "programme", "samples"))
 
 
-def trending_programmes(spark: SparkSession, base_dir: str) -> DataFrame:
+def trending_programmes(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Top 10 programmes per 60 s sliding and 10 s tumbling window."""
-    counts = _run(spark, programme_counts_stream(table_stream(spark, base_dir, "probe_messages")),
-                  ["window_seconds", "window_start", "programme"], "trending")
-    return top_programmes(counts)
+    samples = message_parts(spark, base_dir, "qos_sample", ["programme"], "trending", files_per_batch)
+    return top_programmes(programme_counts(samples))
 
 
 # --------------------------------------------------------------------------- grep across topics
 
-def grep_counts_stream(topic_streams: list[DataFrame], needle: str = "|503|", seconds: int = 60,
-                       delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Messages containing ``needle`` (plain substring) per window and topic, from united streams."""
-    united = topic_streams[0]
-    for s in topic_streams[1:]:
-        united = united.unionByName(s)
-    hits = once_per_message(united, delay).filter(F.coalesce(F.col("line").contains(needle), F.lit(False)))
-    return (hits.groupBy(F.window("received_at", f"{seconds} seconds").alias("w"), "topic")
-            .agg(F.count(F.lit(1)).alias("matches"))
-            .select(F.col("w.start").alias("window_start"), "topic", F.col("matches").cast("bigint")))
+def matching_messages(messages: DataFrame, needle: str) -> DataFrame:
+    """Messages of all known topics whose text contains ``needle`` (plain substring), each once."""
+    hits = messages.filter(F.col("topic").isin(*LAYOUTS) & F.coalesce(F.col("line").contains(needle), F.lit(False)))
+    return unique_messages(hits.select(*COORDINATES, "received_at"))
 
 
-def message_grep_count(spark: SparkSession, base_dir: str, needle: str = "|503|") -> DataFrame:
-    """Per minute and topic, messages whose text contains the needle."""
-    streams = [table_stream(spark, base_dir, "probe_messages").filter(F.col("topic") == t) for t in LAYOUTS]
-    return _run(spark, grep_counts_stream(streams, needle), ["window_start", "topic"], "grep")
+def message_grep_count(spark: SparkSession, base_dir: str, needle: str = "|503|", files_per_batch: int | None = None) -> DataFrame:
+    """Per minute and topic, messages whose text contains the needle; one stream carries all topics."""
+    parts = _parts(spark, base_dir, "probe_messages", lambda batch: matching_messages(batch, needle), "grep", files_per_batch)
+    return parts.distinct().groupBy(F.window("received_at", "60 seconds").start.alias("window_start"), "topic").agg(
+        F.count(F.lit(1)).cast("bigint").alias("matches"))
 
 
 # --------------------------------------------------------------------------- ticket words
 
-def word_counts_stream(tickets: DataFrame, delay: str = "1 day") -> DataFrame:
+def word_counts(tickets: DataFrame) -> DataFrame:
     """Words of descriptions (split on single spaces) per hour of opening."""
-    t = tickets.withWatermark("opened_at", delay)
-    words = t.select(F.window("opened_at", "1 hour").alias("w"),
-                     F.explode(F.split(F.col("description"), " ")).alias("word")).filter(F.col("word") != "")
-    return words.groupBy("w", "word").agg(F.count(F.lit(1)).alias("n")).select(
-        F.col("w.start").alias("hour_start"), "word", F.col("n").cast("bigint"))
+    words = tickets.select(F.window("opened_at", "1 hour").start.alias("hour_start"),
+                           F.explode(F.split(F.col("description"), " ")).alias("word")).filter(F.col("word") != "")
+    return words.groupBy("hour_start", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def ticket_word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+def ticket_word_count_stream(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Word counts per hour of opening, plus totals per word (hour_start null)."""
-    hourly = _run(spark, word_counts_stream(table_stream(spark, base_dir, "care_tickets")),
-                  ["hour_start", "word"], "ticket-words")
+    hourly = summed(_parts(spark, base_dir, "care_tickets", word_counts, "ticket-words", files_per_batch), ["hour_start", "word"])
     totals = hourly.groupBy("word").agg(F.sum("n").cast("bigint").alias("n")).select(
         F.lit(None).cast("timestamp").alias("hour_start"), "word", "n")
     return hourly.unionByName(totals)
 
 
-# --------------------------------------------------------------------------- running state
+# --------------------------------------------------------------------------- running totals
 
-def running_totals_stream(messages: DataFrame, delay: str = ARRIVAL_DELAY) -> DataFrame:
-    """Running bytes, plays and last arrival per probe across the stream."""
-    plays = valid_records(once_per_message(messages, delay), "qos_play", once=False)
+def probe_totals(plays: DataFrame) -> DataFrame:
+    """Bytes, plays and last arrival per probe."""
     return plays.groupBy("probe_id").agg(
-        F.sum(integer_or_zero(F.col("bytes"))).cast("bigint").alias("stream_bytes"),
-        F.count(F.lit(1)).cast("bigint").alias("stream_plays"),
-        F.max("received_at").alias("last_seen"))
-
-
-def add_initial_totals(updates: DataFrame, initial: DataFrame | None) -> DataFrame:
-    """Running totals including optional initial (probe_id, bytes, plays) rows."""
-    u = updates.select("probe_id", "stream_bytes", "stream_plays", "last_seen")
-    if initial is None:
-        return u.select("probe_id", F.col("stream_bytes").alias("total_bytes"),
-                        F.col("stream_plays").alias("plays"), "last_seen")
-    i = initial.select("probe_id", F.col("bytes").alias("ib"), F.col("plays").alias("ip"))
-    j = u.join(i, "probe_id", "left")
-    return j.select("probe_id", (F.col("stream_bytes") + F.coalesce("ib", F.lit(0))).cast("bigint").alias("total_bytes"),
-                    (F.col("stream_plays") + F.coalesce("ip", F.lit(0))).cast("bigint").alias("plays"), "last_seen")
+        F.sum(integer_or_zero(F.col("bytes"))).cast("bigint").alias("total_bytes"),
+        F.count(F.lit(1)).cast("bigint").alias("plays"), F.max("received_at").alias("last_seen"))
 
 
-RUNNING_TOTALS_SCHEMA = StructType([
-    StructField("probe_id", StringType()), StructField("total_bytes", LongType()),
-    StructField("plays", LongType()), StructField("last_seen", TimestampType())])
+def running_bytes_per_probe(spark: SparkSession, base_dir: str, initial: DataFrame | None = None,
+                            files_per_batch: int | None = None) -> DataFrame:
+    """Running downloaded bytes and plays per device over the play stream.
 
-
-def running_bytes(spark: SparkSession, messages_stream: DataFrame, initial: DataFrame | None = None) -> DataFrame:
-    """Run the running-totals stream; each batch emits updated totals including initial state."""
-    s = running_totals_stream(messages_stream)
-    current = _run(spark, s, ["probe_id"], "running-bytes",
-                   transform=lambda b: add_initial_totals(b, initial), schema=RUNNING_TOTALS_SCHEMA)
+    ``initial`` (probe_id, bytes, plays) holds totals from before the stream, also of devices that it doesn't show.
+    """
+    totals = probe_totals(message_parts(spark, base_dir, "qos_play", ["probe_id", "bytes"], "running-bytes", files_per_batch))
     if initial is None:
-        return current
-    only_initial = initial.join(current.select("probe_id"), "probe_id", "left_anti").select(
-        "probe_id", F.col("bytes").cast("bigint").alias("total_bytes"), F.col("plays").cast("bigint").alias("plays"),
-        F.lit(None).cast("timestamp").alias("last_seen"))
-    return current.unionByName(only_initial)
-
-
-def running_bytes_per_probe(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Running downloaded bytes and plays per device over the play stream."""
-    return running_bytes(spark, table_stream(spark, base_dir, "probe_messages"))
+        return totals
+    earlier = initial.select("probe_id", F.col("bytes").cast("bigint").alias("total_bytes"), F.col("plays").cast("bigint"),
+                             F.lit(None).cast("timestamp").alias("last_seen"))
+    return totals.unionByName(earlier).groupBy("probe_id").agg(
+        F.sum("total_bytes").alias("total_bytes"), F.sum("plays").alias("plays"), F.max("last_seen").alias("last_seen"))

@@ -1,8 +1,8 @@
 """Models updated hour by hour as play records stream in.
 
-The stream reduces each hour of arrival to sufficient statistics (counts,
-sums, cross products), kept in the idempotent keyed sink.  Updating a model
-is then a fold over one small row per hour, in hour order:
+The stream keeps the few fields of each play that the models use.  Each hour of
+arrival is reduced to sufficient statistics (counts, sums, cross products), and
+updating a model is a fold over one small row per hour, in hour order:
 
 * a linear model of first-frame latency, moved by gradient steps on each
   hour's squared error (the gradient needs only X'X and X'y of the hour);
@@ -25,28 +25,21 @@ from qoscube.functions.numbers import parse_integer
 from qoscube.functions.stats import t_test_p_value
 from qoscube.operators.ranking import running_sums
 from qoscube.plans.play_models import MAX_LATENCY_US
-from qoscube.session import scratch_path
-from qoscube.sources.logs import valid_records
-from qoscube.streaming.runner import run_appends, run_to_table
-from qoscube.streaming.sources import once_per_message, table_stream
+from qoscube.streaming.sources import message_parts
 
 HOUR = "1 hour"
 # The content platforms the latency model has indicators for, in this order.
 KNOWN_PLATFORMS = ["halo", "meridia", "quillon", "starbridge", "tidewater"]
 
 
-def _play_stream(messages: DataFrame) -> DataFrame:
-    p = valid_records(once_per_message(messages), "qos_play", once=False)
+def hourly_plays(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Play records from the stream: hour of arrival, platform, firmware version, latency and play time."""
+    p = message_parts(spark, base_dir, "qos_play", ["platform", "fw_version", "latency_us", "play_seconds"], name, files_per_batch)
     return p.select(F.window("received_at", HOUR).start.alias("hour_start"), "platform", "fw_version",
                     parse_integer(F.col("latency_us")).alias("latency"),
                     parse_integer(F.col("play_seconds")).alias("seconds"))
 
 
-def _keyed(spark: SparkSession, stream: DataFrame, keys: list[str], name: str) -> DataFrame:
-    base = scratch_path(spark, name)
-    return run_to_table(stream, keys, base + "/sink", base + "/checkpoint")
-
-
 # --------------------------------------------------------------------------- online regression
 
 def regression_features(platforms: list[str] = KNOWN_PLATFORMS) -> list[F.Column]:
@@ -55,9 +48,9 @@ def regression_features(platforms: list[str] = KNOWN_PLATFORMS) -> list[F.Column
         F.when(F.col("platform") == p, 1.0).otherwise(0.0) for p in platforms]
 
 
-def hourly_moments_stream(messages: DataFrame, platforms: list[str] = KNOWN_PLATFORMS) -> DataFrame:
+def hourly_moments(plays: DataFrame, platforms: list[str] = KNOWN_PLATFORMS) -> DataFrame:
     """Per hour: n, X'X (upper triangle), X'y and y'y with y = latency in seconds."""
-    p = _play_stream(messages).filter(F.col("latency").between(0, MAX_LATENCY_US) & F.col("seconds").isNotNull())
+    p = plays.filter(F.col("latency").between(0, MAX_LATENCY_US) & F.col("seconds").isNotNull())
     x = regression_features(platforms)
     y = F.col("latency") / 1e6
     d = len(x)
@@ -99,17 +92,16 @@ def online_regression(moments: DataFrame, platforms: list[str] = KNOWN_PLATFORMS
         rows, "hour_start timestamp, weights array<double>, mse_before double, mse_zero double")
 
 
-def stream_latency_regression(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_latency_regression(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Linear latency model updated batch by batch (hour by hour) from zero weights."""
-    moments = _keyed(spark, hourly_moments_stream(table_stream(spark, base_dir, "probe_messages")),
-                     ["hour_start"], "online-regression")
+    moments = hourly_moments(hourly_plays(spark, base_dir, "online-regression", files_per_batch))
     return online_regression(moments).select("hour_start", "weights")
 
 
 # --------------------------------------------------------------------------- A/B test
 
-def firmware_moments_stream(messages: DataFrame, a: str, b: str) -> DataFrame:
-    p = _play_stream(messages).filter(F.col("fw_version").isin(a, b) & F.col("latency").isNotNull())
+def firmware_moments(plays: DataFrame, a: str, b: str) -> DataFrame:
+    p = plays.filter(F.col("fw_version").isin(a, b) & F.col("latency").isNotNull())
     v = F.col("latency") / 1e6
     return p.groupBy("hour_start", F.col("fw_version").alias("grp")).agg(
         F.count(F.lit(1)).alias("n"), F.sum(v).alias("s"), F.sum(v * v).alias("ss"))
@@ -138,11 +130,10 @@ def welch_by_hour(moments: DataFrame, a: str, b: str, alpha: float = 0.05) -> Da
     return tested if stop is None else tested.filter(F.col("hour_start") <= F.lit(stop))
 
 
-def firmware_ab_test_stream(spark: SparkSession, base_dir: str, a: str = "3.2.1", b: str = "3.3.0") -> DataFrame:
+def firmware_ab_test_stream(spark: SparkSession, base_dir: str, a: str = "3.2.1", b: str = "3.3.0",
+                            files_per_batch: int | None = None) -> DataFrame:
     """Streaming Welch test of latency between two firmware versions, stopping at the first significant hour."""
-    moments = _keyed(spark, firmware_moments_stream(table_stream(spark, base_dir, "probe_messages"), a, b),
-                     ["hour_start", "grp"], "firmware-test")
-    return welch_by_hour(moments, a, b)
+    return welch_by_hour(firmware_moments(hourly_plays(spark, base_dir, "firmware-test", files_per_batch), a, b), a, b)
 
 
 # --------------------------------------------------------------------------- streaming k-means
@@ -150,14 +141,14 @@ def firmware_ab_test_stream(spark: SparkSession, base_dir: str, a: str = "3.2.1"
 START_CENTRES = [(0.5, 5.0), (1.0, 30.0), (2.0, 90.0)]
 
 
-def kmeans_points(messages: DataFrame) -> DataFrame:
-    p = _play_stream(messages).filter(F.col("latency").isNotNull() & F.col("seconds").isNotNull())
+def kmeans_points(plays: DataFrame) -> DataFrame:
+    p = plays.filter(F.col("latency").isNotNull() & F.col("seconds").isNotNull())
     return p.select("hour_start", (F.col("latency") / 1e6).alias("x"), (F.col("seconds") / 60.0).alias("y"))
 
 
 def forgetful_kmeans(points: DataFrame, centres=START_CENTRES, decay: float = 0.5) -> DataFrame:
     """Centres after each hour: nearest-centre assignment, then a decayed weighted update."""
-    pts = points.repartitionByRange("hour_start").sortWithinPartitions("hour_start").persist()
+    pts = points.persist()
     hours = [r[0] for r in pts.select("hour_start").distinct().orderBy("hour_start").collect()]
     c = [list(v) for v in centres]
     w = [0.0] * len(c)
@@ -189,13 +180,6 @@ def forgetful_kmeans(points: DataFrame, centres=START_CENTRES, decay: float = 0.
                                                      "weight double")
 
 
-def stream_latency_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Three play clusters updated hour by hour with forgetting factor 0.5.
-
-    The stream appends each arriving point (each message once) to a file sink;
-    the fold then takes the hours in order.
-    """
-    base = scratch_path(spark, "online-kmeans")
-    points = run_appends(kmeans_points(table_stream(spark, base_dir, "probe_messages")),
-                         base + "/points", base + "/checkpoint")
-    return forgetful_kmeans(points)
+def stream_latency_kmeans(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Three play clusters updated hour by hour with forgetting factor 0.5; the fold takes the hours in order."""
+    return forgetful_kmeans(kmeans_points(hourly_plays(spark, base_dir, "online-kmeans", files_per_batch)))

@@ -2,7 +2,7 @@
 
 A historical table is staged into an arrivals folder in ``slices`` parts,
 ordered by arrival time, and a stream runs over the folder after each part
-lands.  Progress (offsets, state and commits) lives in the stream's
+lands.  Progress (offsets and commits) lives in the stream's
 checkpoint, so each run resumes where the last one stopped.  A run may also
 be stopped while a micro-batch is in flight: on restart the planned batch is
 replayed with the same files and the sink replaces that batch's folder, so no
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qoscube.session import scratch_path
-from qoscube.streaming.runner import latest_per_key, start_updates
+from qoscube.streaming.runner import read_parts, start_parts
 from qoscube.streaming.sources import folder_stream
 
 
@@ -41,26 +41,21 @@ def _stop_in_flight(query, wait_seconds: float = 30.0) -> None:
     query.stop()
 
 
-def replay_with_restarts(spark: SparkSession, table: DataFrame, build: Callable[[DataFrame], DataFrame],
-                         keys: list[str], slices: int = 4, stop_in_flight: tuple[int, ...] = (1,),
-                         time_col: str = "received_at") -> DataFrame:
-    """Run ``build(stream)`` over ``table`` replayed in ``slices`` arrivals; return the keyed result.
+def replay_with_restarts(spark: SparkSession, table: DataFrame, part: Callable[[DataFrame], DataFrame], slices: int = 4,
+                         stop_in_flight: tuple[int, ...] = (1,), time_col: str = "received_at") -> DataFrame:
+    """Store ``part(batch)`` of ``table``, replayed in ``slices`` arrivals; return the parts.
 
     Before each arrival the stream is started afresh from its checkpoint; for
     the arrivals listed in ``stop_in_flight`` the first run is stopped while a
     batch is in flight and the stream is restarted to finish the arrival.
     """
     base = scratch_path(spark, "replay")
-    arrivals, sink, checkpoint = f"{base}/arrivals", f"{base}/sink", f"{base}/checkpoint"
+    arrivals, sink, checkpoint = f"{base}/arrivals", f"{base}/parts", f"{base}/checkpoint"
     staged = arrival_slice(table, slices, time_col)
-    schema = table.schema
-    out_schema = None
+    start = lambda: start_parts(folder_stream(spark, arrivals, table.schema), part, sink, checkpoint)
     for i in range(slices):
         staged.filter(F.col("_slice") == i).drop("_slice").write.mode("append").parquet(arrivals)
-        stream = build(folder_stream(spark, arrivals, schema))
-        out_schema = stream.schema
         if i in stop_in_flight:
-            _stop_in_flight(start_updates(stream, sink, checkpoint))
-            stream = build(folder_stream(spark, arrivals, schema))
-        start_updates(stream, sink, checkpoint).awaitTermination()
-    return latest_per_key(spark, sink, out_schema, keys)
+            _stop_in_flight(start())
+        start().awaitTermination()
+    return read_parts(folder_stream(spark, arrivals, table.schema), part, sink)

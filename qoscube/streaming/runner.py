@@ -1,75 +1,39 @@
-"""Running update-mode streams into an idempotent keyed sink."""
+"""Running streams whose results don't depend on how their input is cut into batches.
+
+Every micro-batch reduces its own rows to a partial result and stores it under its batch id. A batch that is run again after
+a failure replaces its folder. Reading combines the parts of all batches, so rows may come late, in any order and
+in any number of batches: no watermark drops them, and no state has to hold what was seen.
+"""
 
 from __future__ import annotations
 
-import time
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
-
 
-def batch_writer(sink_path: str, transform=None):
-    """foreachBatch function writing a batch under ``batch_id=<id>``, replacing a replay.
-
-    ``transform(batch)`` may reshape the batch first (for example to add
-    initial state); it must be deterministic so replays write the same rows.
-    """
 
+def start_parts(stream: DataFrame, part: Callable[[DataFrame], DataFrame], path: str, checkpoint: str) -> StreamingQuery:
+    """Start a stream over the available input that stores ``part(batch)`` of each micro-batch below ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(f"{sink_path}/batch_id={batch_id}")
-
-    return write
-
-
-def start_updates(stream: DataFrame, sink_path: str, checkpoint: str,
-                  trigger: dict | None = None, transform=None) -> StreamingQuery:
-    """Start an update-mode stream writing every micro-batch to ``sink_path``."""
-    trig = trigger or {"availableNow": True}
-    return (stream.writeStream.outputMode("update").foreachBatch(batch_writer(sink_path, transform))
-            .option("checkpointLocation", checkpoint).trigger(**trig).start())
-
-
-def run_updates(stream: DataFrame, sink_path: str, checkpoint: str, stop_after_batches: int | None = None,
-                poll_seconds: float = 0.2, transform=None) -> bool:
-    """Run the stream over the available input; optionally stop early after some batches.
+        part(batch).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
-    Returns True when the input was consumed, False when it was stopped early.
-    """
-    q = start_updates(stream, sink_path, checkpoint, transform=transform)
-    if stop_after_batches is None:
-        q.awaitTermination()
-        return True
-    while q.isActive:
-        if len([p for p in q.recentProgress if p.get("numInputRows", 0) > 0]) >= stop_after_batches:
-            q.stop()
-            return False
-        time.sleep(poll_seconds)
-    q.awaitTermination()
-    return True
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
-def run_to_table(stream: DataFrame, keys: list[str], sink_path: str, checkpoint: str, transform=None,
-                 schema: StructType | None = None) -> DataFrame:
-    """Run a stream over the available input and return its current keyed table."""
-    run_updates(stream, sink_path, checkpoint, transform=transform)
-    return latest_per_key(stream.sparkSession, sink_path, schema or stream.schema, keys)
+def read_parts(stream: DataFrame, part: Callable[[DataFrame], DataFrame], path: str) -> DataFrame:
+    """The stored parts of all batches."""
+    return stream.sparkSession.read.schema(part(stream).schema).parquet(path).drop("batch_id")
 
 
-def latest_per_key(spark: SparkSession, sink_path: str, schema: StructType, keys: list[str]) -> DataFrame:
-    """The current table: for each key, the row written by the latest batch."""
-    full = StructType(list(schema.fields) + [StructField("batch_id", LongType())])
-    rows = spark.read.schema(full).parquet(sink_path)
-    values = [c for c in schema.names if c not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values]).select(*schema.names)
+def run_parts(stream: DataFrame, part: Callable[[DataFrame], DataFrame], base: str) -> DataFrame:
+    """Run a stream over the available input and return the parts of all its batches; ``base`` is its own folder."""
+    start_parts(stream, part, base + "/parts", base + "/checkpoint").awaitTermination()
+    return read_parts(stream, part, base + "/parts")
 
 
-def run_appends(stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
-    """Run an append-mode stream into a Parquet file sink (exactly once) and read the result."""
-    q = (stream.writeStream.outputMode("append").format("parquet").option("path", path)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return stream.sparkSession.read.schema(stream.schema).parquet(path)
+def summed(parts: DataFrame, keys: list[str]) -> DataFrame:
+    """Counts of all batches added up by ``keys``."""
+    counts = [c for c in parts.columns if c not in keys]
+    return parts.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in counts])

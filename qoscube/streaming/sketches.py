@@ -20,27 +20,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qoscube.session import scratch_path
-from qoscube.streaming.runner import run_to_table
-from qoscube.streaming.sources import once_per_message, table_stream
+from qoscube.sources.logs import COORDINATES, unique_messages
+from qoscube.streaming.runner import run_parts
+from qoscube.streaming.sources import table_stream
 
 HLL_LG_REGISTERS = 12
 HOUR = "1 hour"
 
 
-def sender_hours_stream(messages: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Messages per (hour, sender), each message once, null senders ignored."""
-    m = once_per_message(messages, delay).filter(F.col("msg_key").isNotNull())
-    return (m.groupBy(F.window("received_at", HOUR).alias("w"), "msg_key")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("hour_start"), F.col("msg_key").alias("sender"),
-                    F.col("n").cast("bigint")))
-
-
-def sender_hours(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Run the keyed stream over the log and return (hour_start, sender, n)."""
-    base = scratch_path(spark, "sender-hours")
-    stream = sender_hours_stream(table_stream(spark, base_dir, "probe_messages"))
-    return run_to_table(stream, ["hour_start", "sender"], base + "/sink", base + "/checkpoint")
+def sender_hours(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Messages per (hour_start, sender) as ``n``, each message once, null senders ignored."""
+    part = lambda batch: unique_messages(batch.filter(F.col("msg_key").isNotNull()).select(*COORDINATES, "received_at", "msg_key"))
+    stream = table_stream(spark, base_dir, "probe_messages", files_per_batch)
+    hour = F.window("received_at", HOUR).start.alias("hour_start")
+    return run_parts(stream, part, scratch_path(spark, "sender-hours")).distinct().groupBy(
+        hour, F.col("msg_key").alias("sender")).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
 
 
 def distinct_counts(pairs: DataFrame, lg_registers: int = HLL_LG_REGISTERS) -> DataFrame:
@@ -62,9 +56,9 @@ def distinct_counts(pairs: DataFrame, lg_registers: int = HLL_LG_REGISTERS) -> D
                     F.hll_sketch_estimate("cum_sketch").cast("bigint").alias("cumulative_estimate")))
 
 
-def distinct_probes_sketch(spark: SparkSession, base_dir: str) -> DataFrame:
+def distinct_probes_sketch(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Distinct senders per hour and cumulatively, exact beside a 4096-register sketch."""
-    return distinct_counts(sender_hours(spark, base_dir))
+    return distinct_counts(sender_hours(spark, base_dir, files_per_batch))
 
 
 def count_min_shape(eps: float, delta: float) -> tuple[int, int]:
@@ -121,6 +115,6 @@ def heavy_hitters(pairs: DataFrame, k: int = 10, eps: float = 0.01, delta: float
                     F.col("estimated_count").cast("bigint")))
 
 
-def heavy_hitter_probes(spark: SparkSession, base_dir: str) -> DataFrame:
+def heavy_hitter_probes(spark: SparkSession, base_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Top 10 senders per hour and cumulatively, exact beside count-min estimates."""
-    return heavy_hitters(sender_hours(spark, base_dir))
+    return heavy_hitters(sender_hours(spark, base_dir, files_per_batch))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from qoscube.session import utc_session
+from qoscube.session import scratch_path, utc_session
+from qoscube.sources.logs import COORDINATES, valid_records
 from qoscube.sources.tables import table_path, zoned_timestamps
+from qoscube.streaming.runner import run_parts
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
@@ -33,15 +34,12 @@ def folder_stream(spark: SparkSession, folder: str, schema, max_files_per_trigge
     return zoned_timestamps(reader.parquet(folder))
 
 
-def once_per_message(stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Drop repeated deliveries of a message within the watermark on arrival time.
+def message_parts(spark: SparkSession, base_dir: str, topic: str, fields: list[str], name: str,
+                  files_per_batch: int | None = None) -> DataFrame:
+    """Valid messages of a topic, read as a stream: each once, with its arrival time and the ``fields`` named.
 
-    Copies of a message are identical rows (same arrival time), so state for
-    a message is released once the watermark passes its arrival.
+    Copies of a message are identical rows. Each batch drops its own, and reading drops those of different batches.
     """
-    return (stream.withWatermark("received_at", delay)
-            .dropDuplicatesWithinWatermark(["topic", "kafka_partition", "msg_offset"]))
-
-
-def with_column_cast(df: DataFrame, name: str, dtype: str) -> DataFrame:
-    return df.withColumn(name, F.col(name).cast(dtype))
+    part = lambda batch: valid_records(batch, topic).select(*COORDINATES, "received_at", *fields)
+    stream = table_stream(spark, base_dir, "probe_messages", files_per_batch)
+    return run_parts(stream, part, scratch_path(spark, name)).distinct()

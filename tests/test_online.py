@@ -97,8 +97,7 @@ def test_regression_fold_matches_numpy_steps(spark, small_dir):
                         parse_integer(F.col("latency_us")).alias("latency"),
                         parse_integer(F.col("play_seconds")).alias("seconds")).filter(
         F.col("latency").between(0, 60_000_000) & F.col("seconds").isNotNull()).collect()
-    moments = online.hourly_moments_stream(online.table_stream(spark, small_dir, "probe_messages"))
-    streamed = online._keyed(spark, moments, ["hour_start"], "online-regression-test")
+    streamed = online.hourly_moments(online.hourly_plays(spark, small_dir, "online-regression-test"))
     got = {r["hour_start"]: r["weights"] for r in online.online_regression(streamed).collect()}
     w = np.zeros(2 + len(online.KNOWN_PLATFORMS))
     hours = sorted({r["hour_start"] for r in rows})

@@ -7,9 +7,7 @@ import os
 import pytest
 
 from qoscube.plans import kpi, patterns
-from qoscube.sources.tables import read_table
-from qoscube.streaming import jobs, online
-from qoscube.streaming.sources import table_stream
+from qoscube.streaming import online
 
 
 @pytest.fixture(scope="module")
@@ -17,12 +15,6 @@ def base(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
-def test_stream_reads_a_folder_like_a_file(spark, small_dir, tmp_path):
-    read_table(spark, small_dir, "portal_access_log").repartition(5).write.parquet(str(tmp_path / "portal_access_log.parquet"))
-    rows = lambda d: sorted(map(str, jobs.portal_sliding_page_counts(spark, d).collect()))
-    assert rows(str(tmp_path)) == rows(small_dir) != []
-
-
 def test_success_rate_reads_stored_cubes(spark, small_dir):
     plan = kpi.play_success_rate_kpi(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     assert "line" not in plan  # the log's text column
@@ -34,6 +26,6 @@ def test_recommendations_beat_the_mean(spark, base):
 
 
 def test_hourly_regression_beats_zero(spark, base):
-    moments = online._keyed(spark, online.hourly_moments_stream(table_stream(spark, base, "probe_messages")), ["hour_start"], "test-moments")
+    moments = online.hourly_moments(online.hourly_plays(spark, base, "test-moments"))
     last = online.online_regression(moments).orderBy("hour_start").collect()[-24:]
     assert all(r["mse_before"] < r["mse_zero"] for r in last)

@@ -5,13 +5,37 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from qoscube.plans.kpi import play_failure_kpi
 from qoscube.sources.tables import read_table
-from qoscube.streaming import jobs
+from qoscube.streaming import jobs, online, sketches
 from qoscube.streaming.sketches import distinct_counts, heavy_hitters
 
+STREAMS = [jobs.portal_sliding_page_counts, jobs.portal_error_rate_alerts, jobs.portal_errors_by_device_stream,
+           jobs.sliding_active_probes, jobs.trending_programmes, jobs.message_grep_count, jobs.ticket_word_count_stream,
+           jobs.running_bytes_per_probe, sketches.distinct_probes_sketch, sketches.heavy_hitter_probes,
+           online.stream_latency_regression, online.stream_latency_kmeans, online.firmware_ab_test_stream]
+
+
+@pytest.fixture(scope="module")
+def shuffled_dir(spark, small_dir, tmp_path_factory):
+    """The streamed tables as folders of files, with rows dealt to them without regard to time."""
+    folder = tmp_path_factory.mktemp("shuffled")
+    for name in ("portal_access_log", "probe_messages", "care_tickets", "probe_devices"):
+        read_table(spark, small_dir, name).repartition(4).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_result_does_not_depend_on_batches(spark, small_dir, shuffled_dir, job):
+    def rows(df):
+        return sorted(tuple(f"{v:.6g}" if isinstance(v, float) else str([round(x, 6) for x in v]) if isinstance(v, list) else str(v)
+                            for v in r) for r in df.collect())
+
+    assert rows(job(spark, small_dir)) == rows(job(spark, shuffled_dir, files_per_batch=1)) != []
+
 
 def test_restarted_failure_stream_equals_batch_cube(spark, odd_dir):
     stream = jobs.kpi_stream_restart(spark, odd_dir, slices=3)
@@ -22,8 +46,7 @@ def test_restarted_failure_stream_equals_batch_cube(spark, odd_dir):
 
 def test_running_totals_with_initial_state(spark, small_dir):
     initial = spark.createDataFrame([("not-in-stream", 5, 1)], "probe_id string, bytes long, plays long")
-    got = {r["probe_id"]: r for r in jobs.running_bytes(
-        spark, jobs.table_stream(spark, small_dir, "probe_messages"), initial).collect()}
+    got = {r["probe_id"]: r for r in jobs.running_bytes_per_probe(spark, small_dir, initial).collect()}
     assert got["not-in-stream"]["total_bytes"] == 5 and got["not-in-stream"]["last_seen"] is None
     plays = (read_table(spark, small_dir, "probe_messages").filter(F.col("topic") == "qos_play"))
     from qoscube.sources.logs import valid_records
