@@ -15,6 +15,7 @@ failures and success rate 60.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +24,7 @@ from qoscube.functions.times import minute_stamp, window_start
 from qoscube.operators.cube import ALL, kpi_cube
 from qoscube.operators.joins import broadcast_if_small
 from qoscube.operators.lookback import lookback_join, zero_grand_total_rows
+from qoscube.plans.messages import store_checked
 from qoscube.session import scratch_path
 from qoscube.sources.logs import read_messages, valid_records
 from qoscube.sources.tables import read_table
@@ -214,13 +216,22 @@ def key_values(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def upsert_key_values(values: DataFrame, path: str) -> None:
     """Write keyed values into the table at ``path``, which has a folder per metric and UTC day.
 
-    The metrics and days in ``values`` replace those written before and the others stay, so a run
-    over whole days can be repeated.
+    Each value replaces its key's earlier one, and all other keys stay. Only the metrics and days in ``values`` are
+    read and written again.
     """
-    (values.withColumn("metric", F.substring_index("kv_key", "#", 1))
-     .withColumn("day", F.substring(F.substring_index("kv_key", "#", -1), 1, 8))
-     .repartition("metric", "day", F.pmod(F.xxhash64("kv_key"), F.lit(8)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("metric", "day").parquet(path))
+    part = ["metric", "day"]
+    fresh = stored(values.withColumn("metric", F.substring_index("kv_key", "#", 1))
+                   .withColumn("day", F.substring(F.substring_index("kv_key", "#", -1), 1, 8)))
+    try:
+        old = values.sparkSession.read.schema(fresh.schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    else:
+        touched = old.join(F.broadcast(fresh.select(*part).distinct()), part, "left_semi")
+        fresh = stored(fresh.unionByName(touched.join(fresh, "kv_key", "left_anti")))
+    (fresh.repartition(*part, F.pmod(F.xxhash64("kv_key"), F.lit(8)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part).parquet(path))
 
 
 def append_reports(rows: DataFrame, path: str) -> None:
@@ -655,9 +666,28 @@ def kpi_report_append(spark: SparkSession, base_dir: str, tables: str | None = N
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
-def kpi_suite_run(spark: SparkSession, base_dir: str, periods: dict | None = None) -> DataFrame:
-    """All KPIs from one period configuration as one long table."""
-    return kpi_suite(read_messages(spark, base_dir), _devices(spark, base_dir), periods)
+#: Metrics published as keyed values, and the report table of each metric that has one.
+KEYED_METRICS = ["FIRST_FRAME", "ALL_PLAY", "ALL_USER", "LAG_PLAY_RATE", "LAG_USER_RATE", "PLAY_SUCC"]
+REPORTS = {"FIRST_FRAME": "first_frame_index", "LAG_PLAY_RATE": "lag_phase_playcount", "LAG_USER_RATE": "lag_phase_playuser",
+           "PLAY_SUCC": "play_succ_rate", "IMAGE_TIMELY": "image_index", "EPG_RESPONSE": "epg_index"}
+
+
+def kpi_suite_run(spark: SparkSession, base_dir: str, periods: dict | None = None, tables: str | None = None) -> DataFrame:
+    """All KPIs from one period configuration as one long table, stored and published.
+
+    Below ``tables``, a new folder, are written: ``messages`` (each message validated once, invalid ones in quarantine), ``metrics``
+    (all KPI rows, a folder per metric), ``values`` (keyed values) and ``reports`` (a folder per report table).
+    """
+    path = tables or scratch_path(spark, "kpi-suite")
+    checked = store_checked(read_messages(spark, base_dir), f"{path}/messages").filter("valid")
+    kpi_suite(checked, _devices(spark, base_dir), periods, once=False).write.partitionBy("metric").parquet(f"{path}/metrics")
+    rows = spark.read.parquet(f"{path}/metrics")
+    metric = lambda name: rows.filter(F.col("metric") == name)
+    upsert_key_values(key_values({name: (metric(name), "value") for name in KEYED_METRICS}), f"{path}/values")
+    report = F.element_at(F.create_map(*[F.lit(x) for pair in REPORTS.items() for x in pair]), F.col("metric"))
+    append_reports(rows.filter(F.col("metric").isin(*REPORTS)).select(
+        report.alias("report"), *REPORT_COLUMNS[1:-1], minute_stamp(F.col("window_start")).alias("index_time")), f"{path}/reports")
+    return rows.select(*SUITE_COLUMNS)
 
 
 def _ratio_sql(num_sql: str, num_col: str, den_sql: str, den_col: str, out_col: str, success: bool = False) -> str:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from qoscube.plans import kpi, storage, tickets
-from qoscube.sources.logs import read_messages
+from pyspark.sql import functions as F
+
+from qoscube.plans import kpi, messages, storage, tickets
+from qoscube.sources.logs import COORDINATES, LAYOUTS, read_messages
 
 
 def test_keyed_values_are_replaced(spark, tmp_path):
@@ -15,6 +17,35 @@ def test_keyed_values_are_replaced(spark, tmp_path):
     write((first, "3"))
     write((first, "3"))
     assert read() == [(first, "3"), (other, "2")]
+    next_minute = first[:-1] + "2"
+    write((next_minute, "5"))
+    write((next_minute, "6"))
+    assert read() == [(first, "3"), (next_minute, "6"), (other, "2")]
+
+
+def test_ingest_writes_typed_and_quarantine_tables(spark, odd_dir, tmp_path):
+    path = str(tmp_path / "tables")
+    told = messages.log_ingest_validate(spark, odd_dir, path)
+    assert told.count() == told.select(*COORDINATES).distinct().count()
+    rejected = spark.read.parquet(path + "/messages/valid=false")
+    assert rejected.count() == told.filter("not valid").count() > 0 and rejected.filter("reason is null").count() == 0
+    for topic in LAYOUTS:
+        typed = spark.read.parquet(f"{path}/{topic}")
+        assert typed.count() == told.filter("valid").filter(F.col("topic") == topic).count()
+    assert dict(spark.read.parquet(path + "/qos_play").dtypes)["latency_us_n"] == "bigint"
+
+
+def test_suite_publishes_what_the_single_jobs_do(spark, small_dir, tmp_path):
+    path = str(tmp_path / "suite")
+    rows = lambda df: sorted(map(str, df.collect()))
+    suite = kpi.kpi_suite_run(spark, small_dir, tables=path)
+    assert suite.select("metric").distinct().count() == 11
+    failures = suite.filter("metric = 'PLAY_FAIL'").select("window_start", *kpi.DEVICE_DIMS, "gid", F.col("value").cast("long"))
+    assert rows(failures) == rows(kpi.play_failure_kpi(spark, small_dir).toDF(*failures.columns))
+    values = spark.read.parquet(path + "/values").select("kv_key", F.col("kv_value").cast("double"))
+    assert rows(values) == rows(kpi.kpi_key_value_upsert(spark, small_dir).select("kv_key", F.col("kv_value").cast("double")))
+    reports = spark.read.parquet(path + "/reports").select(*kpi.REPORT_COLUMNS)
+    assert rows(reports) == rows(kpi.kpi_report_append(spark, small_dir)) != []
 
 
 def test_reports_are_appended(spark, small_dir, tmp_path):
