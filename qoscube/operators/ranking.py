@@ -50,3 +50,18 @@ def running_sums(df: DataFrame, order: list[Column], cols: list[str], prefix: st
                                     for c in cols])
     out = local.join(F.broadcast(offsets), "_p")
     return out.select(*df.columns, *[(F.col(f"_l_{c}") + F.col(f"_o_{c}")).alias(f"{prefix}{c}") for c in cols])
+
+
+def with_next(df: DataFrame, order: list[str], name: str = "next") -> DataFrame:
+    """Add ``name``, the following row's ``order`` columns as a struct, over the whole table; null for the last row.
+
+    Rows are sorted over all tasks, so a key with very many rows spans several. A task's last row is followed by the
+    first row of the next task that has any, taken from a table with one row per task.
+    """
+    checkpoint_root(df.sparkSession)
+    place = F.struct(*order)
+    sorted_df = df.orderBy(*order).withColumn("_p", F.spark_partition_id()).checkpoint(eager=True)
+    heads = sorted_df.groupBy("_p").agg(F.min(place).alias("_head"))
+    heads = heads.select("_p", F.lead("_head").over(Window.orderBy("_p")).alias("_after"))
+    inside = sorted_df.withColumn(name, F.lead(place).over(Window.partitionBy("_p").orderBy(*order)))
+    return inside.join(F.broadcast(heads), "_p").withColumn(name, F.coalesce(name, "_after")).drop("_p", "_after")

@@ -10,7 +10,13 @@ from pyspark.ml.clustering import PowerIterationClustering
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from qoscube.functions.numbers import parse_integer
+from qoscube.functions.times import parse_log_time
 from qoscube.operators import graph as G
+from qoscube.operators.ranking import with_next
+from qoscube.session import scratch_path
+from qoscube.sources.files import read_edge_list, write_edge_list
+from qoscube.sources.logs import read_messages, valid_records
 from qoscube.sources.tables import read_table
 
 HOME_PAGES = [1001, 1002, 1003, 1004, 1005]
@@ -256,3 +262,34 @@ def layout_facts(page_rows: DataFrame) -> DataFrame:
 def guide_layout_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Layout facts of every guide page from its XML template."""
     return layout_facts(read_table(spark, base_dir, "guide_pages"))
+
+
+# --------------------------------------------------------------------------- clicks
+
+CLICK_SECONDS = 30 * 60
+
+
+def page_clicks(messages: DataFrame) -> DataFrame:
+    """Page changes of viewers (``src``, ``dst``): two views of a probe that follow each other within half an hour."""
+    page = parse_integer(F.col("page_id"))
+    views = valid_records(messages, "qos_epg").select(
+        "probe_id", parse_log_time(F.col("request_time")).alias("at"), page.alias("page")).distinct()
+    views = with_next(views.filter("probe_id != '' and at is not null and page is not null"), ["probe_id", "at", "page"])
+    gap = F.col("next.at").cast("long") - F.col("at").cast("long")
+    return views.filter((F.col("next.probe_id") == F.col("probe_id")) & (gap <= CLICK_SECONDS)).select(
+        F.col("page").alias("src"), F.col("next.page").alias("dst"))
+
+
+def link_usage(clicks: DataFrame, designed: DataFrame) -> DataFrame:
+    """Clicks and designed links of each directed pair of pages that has either."""
+    counted = lambda edges, name: edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias(name))
+    both = counted(clicks, "clicks").join(counted(designed, "links"), ["src", "dst"], "full").fillna(0, ["clicks", "links"])
+    status = F.when(F.col("clicks") == 0, "unused").when(F.col("links") == 0, "unlinked").otherwise("used")
+    return both.select(F.col("src").alias("from_page_id"), F.col("dst").alias("to_page_id"), "clicks", "links", status.alias("status"))
+
+
+def guide_link_usage(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Which guide links viewers follow, from clicks kept as an edge list at ``path`` (by default a new folder)."""
+    path = path or scratch_path(spark, "clicks")
+    write_edge_list(page_clicks(read_messages(spark, base_dir)), path)
+    return link_usage(read_edge_list(spark, path), links(spark, base_dir))
