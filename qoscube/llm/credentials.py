@@ -14,7 +14,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qoscube.llm.texts import SPANS, documents, map_columns, ordered, span_summary, text_of
+from qoscube.llm.texts import SPANS, documents, map_columns, ordered, picked, span_summary, text_of
 
 #: Kinds of span, in the order in which spans that start together are listed.
 BASE_KINDS = ("assign", "access", "hex")
@@ -174,8 +174,7 @@ def labelled_examples(df: DataFrame, text_col: str = "text", fit_documents: int
         return work
 
     texts = df.select(text_of(text_col).alias("text"), F.xxhash64(*df.columns).alias("row"))
-    share = min(1.0, fit_documents / max(1, texts.count()))
-    some = texts.where(F.abs(F.col("row") % 1_000_000) < int(share * 1_000_000))
+    some = texts.where(picked(F.col("row"), fit_documents, texts.count()))
     found = map_columns(some, ["text"], "found array<struct<kind:string,value:string>>", start) \
         .select(F.explode("found").alias("f")).select("f.kind", "f.value").distinct()
     by_kind: dict[str, list[str]] = defaultdict(list)

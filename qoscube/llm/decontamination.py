@@ -40,12 +40,12 @@ def shingles(words: Column) -> Column:
 def telling(items: DataFrame) -> DataFrame:
     """Shingles of each item (``length``, ``item``, ``run``), of which every window similar to it holds one.
 
-    Window and item have n shingles each. At similarity s they share 2ns / (1 + s), so n(1 - s) / (1 + s) are missing at most.
+    A window of similarity s holds ns of the item's n shingles or more, however short it is where its document ends, so n(1 - s) are missing at most.
     """
     each = items.select("length", "item", "runs", F.posexplode("runs").alias("at", "run"))
     common = each.groupBy("length", "run").agg(F.count(F.lit(1)).alias("holders"))
     rarest = Window.partitionBy("item", "runs").orderBy("holders", "run", "at")
-    missing = F.floor(F.size("runs") * ((1 - SIMILARITY) / (1 + SIMILARITY)) + 1e-9)
+    missing = F.floor(F.size("runs") * (1 - SIMILARITY) + 1e-9)
     return each.join(common, ["length", "run"]).withColumn("n", F.row_number().over(rarest)) \
         .where(F.col("n") <= missing + 1).select("length", "item", "run").distinct()
 

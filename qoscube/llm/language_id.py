@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from qoscube.llm.texts import documents, map_columns, text_of
+from qoscube.llm.texts import documents, map_columns, picked, text_of
 
 #: Labelled text an automaton is built from, at most: documents and characters of its language.
 FIT_DOCUMENTS = 400
@@ -143,10 +143,11 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", f
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")) \
         .select(F.col(lang_col).alias("lang"), F.xxhash64(*labelled.columns).alias("row"), F.col(text_col).alias("text"))
     counts = {r["lang"]: r["count"] for r in labelled.groupBy(F.col(lang_col).alias("lang")).count().collect()}
-    share = F.create_map(*[x for lang, n in counts.items() if lang is not None
-                           for x in (F.lit(lang), F.lit(int(1e6 * min(1.0, 2 * fit_documents / n))))]) \
-        if set(counts) - {None} else F.create_map(F.lit(""), F.lit(0))
-    some = rows.where(F.abs(F.col("row") % 1_000_000) < share[F.col("lang")]) \
+    chance = F.lit(False)
+    for lang, n in counts.items():
+        if lang is not None:
+            chance = F.when(F.col("lang") == lang, picked(F.col("row"), 2 * fit_documents, n)).otherwise(chance)
+    some = rows.where(chance) \
         .select("lang", "row", F.substring("text", 1, fit_characters).alias("text"))
     order = Window.partitionBy("lang").orderBy("row", "text")
     chosen = some.withColumn("n", F.row_number().over(order)).where(F.col("n") <= fit_documents).withColumn("size", F.length("text"))
@@ -155,11 +156,11 @@ def learn(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", f
     left = fit_characters - F.coalesce(F.sum("size").over(rising.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     after = F.count(F.lit(1)).over(Window.partitionBy("lang")) - F.row_number().over(rising) + 1
     part = F.greatest(F.lit(4 * fit_characters // fit_documents), F.max(F.ceil(F.col("part"))).over(Window.partitionBy("lang"))).cast("int")
-    picked: dict[str, list[str]] = {}
+    taken: dict[str, list[str]] = {}
     for r in chosen.withColumn("part", left / after).withColumn("part", part) \
             .select("lang", F.col("text").substr(F.lit(1), F.col("part")).alias("text")).orderBy("lang", "n").collect():
-        picked.setdefault(r["lang"], []).append(r["text"])
-    return Languages({lang: " ".join(t)[:fit_characters] for lang, t in picked.items()})
+        taken.setdefault(r["lang"], []).append(r["text"])
+    return Languages({lang: " ".join(t)[:fit_characters] for lang, t in taken.items()})
 
 
 def identify(df: DataFrame, languages: Languages, text_col: str = "text") -> DataFrame:

@@ -29,6 +29,11 @@ def text_of(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def picked(row_hash: Column, wanted: int, total: int) -> Column:
+    """Whether a row is among about ``wanted`` of ``total``, by its hash; exact to one row in 2^62, so no table is too large."""
+    return F.pmod(row_hash, F.lit(1 << 62)) < F.lit(min(1 << 62, (wanted << 62) // max(1, total)))
+
+
 def listed(column: pa.Array) -> list:
     """A column's values as Python ones; lists of numbers are cut from one flat array, many times faster than one by one."""
     kind = column.type

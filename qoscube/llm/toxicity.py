@@ -18,7 +18,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qoscube.llm.texts import documents, map_columns
+from qoscube.llm.texts import documents, map_columns, picked
 from qoscube.session import checkpoint_root
 from qoscube.sources.tables import table_path
 
@@ -202,8 +202,7 @@ def sample_labels(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_D
     One document in five, by the checksum of its id, is held out of every fit.
     """
     usable = labels.where("toxic in (0, 1)").where(~held_out()).select("doc_id", "toxic").distinct()
-    share = min(1.0, fit_documents / max(1, usable.count()))
-    some = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    some = usable.where(picked(F.xxhash64("doc_id"), fit_documents, usable.count()))
     return docs.select("doc_id", "text").join(F.broadcast(some), "doc_id")
 
 

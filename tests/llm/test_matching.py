@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from qoscube.llm import decontamination, near_copies, nearest_vectors, revisits
+from qoscube.llm.texts import picked
 
 
 def shingle_set(text: str | None) -> set:
@@ -40,6 +41,27 @@ def edited_texts(n: int) -> dict[int, str | None]:
     return texts
 
 
+def test_passages_cut_off_by_the_end_of_a_document(spark):
+    pick = random.Random(9)
+    items, docs = [], []
+    for i in range(120):
+        size, kept = pick.choice([(9, 8), (14, 12), (24, 20)])  # each keeps exactly 80 % of the item's shingles
+        words = [f"w{pick.randrange(40)}" for _ in range(size)]
+        items.append((i, " ".join(words)))
+        docs.append((i, " ".join([f"x{pick.randrange(40)}" for _ in range(6)] + words[:kept])))
+    found = decontamination.find_passages(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string"))
+    assert {(i, i) for i in range(120)} <= {(r["doc_id"], r["item_id"]) for r in found.collect()}
+
+
+def test_samples_stay_filled_in_large_tables(spark):
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("h"))
+    assert 800 < rows.where(picked(F.col("h"), 1000, 200_000)).count() < 1200
+    assert rows.where(picked(F.col("h"), 10, 5)).count() == 200_000
+    lowest = spark.range(1 << 22).select(F.lit(1 << 22).alias("h"))  # one in 2^40 hashes is as low
+    assert lowest.where(picked(F.col("h"), 20_000, 50_000_000_000)).count() == 1 << 22
+
+
 def test_components_equal_brute_force(spark, monkeypatch):
     texts = edited_texts(250)
     df = spark.createDataFrame([(i, t, 0) for i, t in texts.items()], "doc_id long, text string, component_id int")
