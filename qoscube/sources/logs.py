@@ -248,3 +248,15 @@ def valid_records(messages: DataFrame, topic: str, typed: bool = False,
 def validated_messages(messages: DataFrame) -> DataFrame:
     """Every message once with ``valid`` and ``reason`` (the quarantine view)."""
     return with_validation(unique_messages(messages))
+
+
+def event_times(messages: DataFrame) -> DataFrame:
+    """Valid messages of all layouts, each once, with the time that they tell of (``event_ts``, null when unreadable).
+
+    One pass over the log serves all topics.
+    """
+    place = _topic_map({t: lay.names[lay.event_time] for t, lay in LAYOUTS.items()})
+    trims = _topic_map({t: lay.trim_fields for t, lay in LAYOUTS.items()})
+    text = F.get(F.col("fields"), place)
+    return with_validation(unique_messages(messages)).filter("valid").select(
+        "topic", "received_at", parse_log_time(F.when(trims, F.trim(text)).otherwise(text)).alias("event_ts"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from qoscube.functions.numbers import integer_or_zero
+from qoscube.functions.times import parse_log_time
 from qoscube.operators.cube import kpi_cube
 from qoscube.operators.joins import broadcast_if_small
 from qoscube.plans.kpi import DEVICE_DIMS
@@ -53,6 +54,38 @@ def kpi_stream_restart(spark: SparkSession, base_dir: str, slices: int = 4) -> D
     return failure_cube(replay_with_restarts(spark, messages, failure_records, slices=slices))
 
 
+# --------------------------------------------------------------------------- failures met by plays
+
+def recoveries(failures: DataFrame, plays: DataFrame, patience: int) -> DataFrame:
+    """Each failure with the next play of its device that starts within ``patience`` seconds; of equal starts the smallest play id.
+
+    Both are reduced to a row per device and second before they are put in order, so a device that reports very
+    often makes no larger group than the seconds of the log.
+    """
+    second = lambda c: parse_log_time(F.col(c)).cast("long").alias("second")
+    failed = failures.select("kafka_partition", "msg_offset", "probe_id", "stage", "edge_node", second("start_time")).filter("second is not null")
+    started = plays.select("probe_id", "play_id", second("start_time")).filter("second is not null").groupBy("probe_id", "second").agg(
+        F.struct("second", F.min("play_id").alias("play_id")).alias("play"))
+    moments = failed.select("probe_id", "second").distinct().join(started, ["probe_id", "second"], "full")
+    later = Window.partitionBy("probe_id").orderBy(F.desc("second")).rowsBetween(Window.unboundedPreceding, 0)
+    following = moments.select("probe_id", "second", F.last("play", ignorenulls=True).over(later).alias("play"))
+    wait = F.col("play.second") - F.col("second")
+    return failed.join(following, ["probe_id", "second"]).select(
+        "kafka_partition", "msg_offset", "probe_id", F.timestamp_seconds("second").alias("failed_at"), "stage", "edge_node",
+        F.when(wait <= patience, F.col("play.play_id")).alias("play_id"), F.when(wait <= patience, wait).alias("wait_s"))
+
+
+def failed_start_recovery_stream(spark: SparkSession, base_dir: str, patience: int = 3600, files_per_batch: int | None = None) -> DataFrame:
+    """Whether viewers got to watch after a failed start, and how long it took.
+
+    The failure and play logs are two streams. Neither has to wait for the other: they are joined over all that both have
+    brought so far, so a play record that arrives long after its play still counts.
+    """
+    failures = message_parts(spark, base_dir, "qos_failure", ["probe_id", "start_time", "stage", "edge_node"], "failures", files_per_batch)
+    plays = message_parts(spark, base_dir, "qos_play", ["probe_id", "start_time", "play_id"], "starts", files_per_batch)
+    return recoveries(failures, plays, patience)
+
+
 # --------------------------------------------------------------------------- portal windows
 
 def _portal_requests(log: DataFrame) -> DataFrame:

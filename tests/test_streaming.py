@@ -14,7 +14,7 @@ from qoscube.streaming import jobs, online, sketches
 from qoscube.streaming.sketches import distinct_counts, heavy_hitters
 
 STREAMS = [jobs.portal_sliding_page_counts, jobs.portal_error_rate_alerts, jobs.portal_errors_by_device_stream,
-           jobs.sliding_active_probes, jobs.trending_programmes, jobs.message_grep_count, jobs.ticket_word_count_stream,
+           jobs.failed_start_recovery_stream, jobs.sliding_active_probes, jobs.trending_programmes, jobs.message_grep_count, jobs.ticket_word_count_stream,
            jobs.running_bytes_per_probe, sketches.distinct_probes_sketch, sketches.heavy_hitter_probes,
            online.stream_latency_regression, online.stream_latency_kmeans, online.firmware_ab_test_stream]
 
@@ -93,3 +93,16 @@ def test_heavy_hitters_exact_and_bounded(spark):
     assert {(r["scope"], r["hour_start"], r["rank"], r["probe_id"], r["exact_count"]) for r in got} == want
     for r in got:
         assert r["estimated_count"] >= r["exact_count"]
+
+
+def test_recoveries(spark):
+    t = lambda minute, second=0: f"202603021{minute // 60}{minute % 60:02d}{second:02d}"
+    # Made-up failures and plays: a play at once, a tie, one too late, one only before, none, an unreadable time.
+    failures = [("a", t(0)), ("a", t(5)), ("a", t(5)), ("b", t(0)), ("c", t(9)), ("d", t(0)), ("a", "soon")]
+    plays = [("a", "p1", t(0)), ("a", "p3", t(7)), ("a", "p2", t(7)), ("b", "q", t(60, 1)), ("c", "r", t(8)), ("a", "x", "-")]
+    got = jobs.recoveries(
+        spark.createDataFrame([(0, i, p, at, "s", "e") for i, (p, at) in enumerate(failures)],
+                              "kafka_partition int, msg_offset long, probe_id string, start_time string, stage string, edge_node string"),
+        spark.createDataFrame(plays, "probe_id string, play_id string, start_time string"), 3600)
+    assert {r["msg_offset"]: (r["play_id"], r["wait_s"]) for r in got.collect()} == {
+        0: ("p1", 0), 1: ("p2", 120), 2: ("p2", 120), 3: (None, None), 4: (None, None), 5: (None, None)}
