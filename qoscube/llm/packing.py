@@ -10,18 +10,19 @@ from __future__ import annotations
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from qoscube.llm.shingles import mixed
 from qoscube.llm.texts import documents, map_columns
+from qoscube.operators.joins import broadcast_if_small
+from qoscube.operators.ranking import running_sums
 from qoscube.session import scratch_path
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -30,7 +31,9 @@ END = 2
 SEQUENCE = 4096
 #: Dimensions of the space, and bits of each coordinate: together they fit in 63 bits.
 DIMENSIONS, BITS = 4, 15
-#: Words whose tokens a task remembers at once.
+#: Marks that often end a word.
+MARKS = b",.;:!?%$"
+#: Words whose tokens a worker remembers at once.
 REMEMBERED = 250_000
 
 
@@ -48,18 +51,25 @@ class WordTokens:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as packed 32-bit numbers."""
-        split = [t.encode().split() for t in texts]
+        split = [t.encode().lower().split() for t in texts]
         if len(self.known) > REMEMBERED:
             self.known, self.before = {}, self.known
         fresh = set(chain.from_iterable(split)).difference(self.known)
-        again = fresh.intersection(self.before)
+        # The vocabulary parts a letter or digit from these marks, so a word and the marks after it are looked up apart.
+        parts = {w: (stem, w[len(stem):]) for w in fresh if (stem := w.rstrip(MARKS)) != w and stem[-1:].isalnum()}
+        self.learn(fresh.difference(parts).union(chain.from_iterable(parts.values())))
+        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in parts.items())
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def learn(self, words: set[bytes]) -> None:
+        words = words.difference(self.known)
+        again = words.intersection(self.before)
         self.known.update((w, self.before[w]) for w in again)
-        fresh = list(fresh - again)
+        fresh = list(words - again)
         for at in range(0, len(fresh), 10_000):
             some = fresh[at:at + 10_000]
             told = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
             self.known.update((w, array("I", t.ids).tobytes()) for w, t in zip(some, told))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -131,21 +141,6 @@ def placed_tokens(docs: DataFrame, definition: str, text_col: str = "text") -> D
     return map_columns(docs, [text_col], "ids array<int>, doc_tokens long, place long", start, keep_inputs=False)
 
 
-def _along_curve(docs: DataFrame) -> DataFrame:
-    """Documents in order, with the task that sorted them and the tokens before each in that task."""
-    ordered = docs.orderBy("place", "_row").withColumn("_task", F.spark_partition_id()).withColumn("_before", F.lit(0).cast("long"))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = 0
-        for batch in batches:
-            sizes = batch.column("doc_tokens").to_numpy()
-            ends = before + np.cumsum(sizes)
-            yield batch.set_column(batch.num_columns - 1, "_before", pa.array(ends - sizes))
-            before = int(ends[-1]) if len(ends) else before
-
-    return ordered.mapInArrow(run, ordered.schema)
-
-
 def cuts_of_rest(total: int, length: int) -> list[int]:
     """Where the tokens after the last full sequence are cut: into powers of two, largest first, which need no padding."""
     at, cuts = total - total % length, []
@@ -164,23 +159,20 @@ def pack(docs: DataFrame, definition: str, text_col: str = "text", length: int =
     ``offset`` (the sequence's tokens before the piece). Null and empty texts are their end mark alone; repeated rows are packed
     each; columns with these names are replaced; an empty table gives no pieces.
 
-    Tokens are stored, then sorted along the curve over all tasks and stored again. Tasks tell each other only how many tokens each
-    holds, so a document knows its place in the whole without a task that sees them all.
+    Tokens are stored where they are made. Only the documents' places and sizes are sorted along the curve, which tells
+    how many tokens lie before each; that goes back to the tokens.
     """
     spark = docs.sparkSession
-    made = {"start", "ids", "doc_tokens", "sequence_id", "offset", "place", "_row", "_task", "_before"}
+    made = {"start", "ids", "doc_tokens", "sequence_id", "offset", "place", "_row", "_before"}
     docs = docs.select(text_col, *[f"`{c}`" for c in docs.columns if c != text_col and c.lower() not in made])
-    tokens, ordered = scratch_path(spark, "tokens"), scratch_path(spark, "packed")
-    placed_tokens(docs, definition, text_col).withColumn("_row", F.monotonically_increasing_id()).write.parquet(tokens)
-    _along_curve(spark.read.parquet(tokens)).write.parquet(ordered)
-    stored = spark.read.parquet(ordered)
-    # One row for each task.
-    sizes = stored.groupBy("_task").agg(F.max(F.col("_before") + F.col("doc_tokens")).alias("size"))
-    before = sizes.select("_task", F.coalesce(F.sum("size").over(Window.orderBy("_task").rowsBetween(
-        Window.unboundedPreceding, -1)), F.lit(0)).alias("ahead"))
-    total = sizes.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    path = scratch_path(spark, "tokens")
+    placed_tokens(docs, definition, text_col).withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    stored = spark.read.parquet(path)
+    total = stored.agg(F.coalesce(F.sum("doc_tokens"), F.lit(0))).first()[0]
+    along = running_sums(stored.select("_row", "place", "doc_tokens"), [F.col("place"), F.col("_row")], ["doc_tokens"])
+    before = along.select("_row", (F.col("cum_doc_tokens") - F.col("doc_tokens")).alias("_before"))
     rest = cuts_of_rest(total, length)
-    first = F.col("_first")
+    first = F.col("_before")
     last = first + F.col("doc_tokens") - 1
     full, cuts = total // length, F.array(*[F.lit(c).cast("long") for c in rest]).cast("array<long>")
     number = lambda at: F.when(at < F.lit(full * length), F.floor(at / length)).otherwise(
@@ -189,7 +181,7 @@ def pack(docs: DataFrame, definition: str, text_col: str = "text", length: int =
         F.get(cuts, (F.col("sequence_id") - full).cast("int")))
     end = F.when(F.col("sequence_id") + 1 < full, (F.col("sequence_id") + 1) * length).otherwise(
         F.coalesce(F.get(cuts, (F.col("sequence_id") + 1 - full).cast("int")), F.lit(total)))
-    pieces = (stored.join(F.broadcast(before), "_task").withColumn("_first", F.col("_before") + F.col("ahead"))
+    pieces = (stored.join(broadcast_if_small(before), "_row")
               .withColumn("sequence_id", F.explode(F.sequence(number(first), number(last))))
               .withColumn("_from", F.greatest(first, begin)).withColumn("_to", F.least(last + 1, end)))
     start = F.col("_from") - first
