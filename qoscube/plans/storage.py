@@ -17,6 +17,8 @@ from qoscube.sources import broker, files
 from qoscube.sources.logs import read_messages, valid_records, validated_messages
 from qoscube.sources.tables import read_table, table_path
 
+OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
 
 def daily_latency_csv_averages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Export play records to CSV with a header, read them back, average latency per day."""
@@ -128,8 +130,12 @@ def failure_cube_table(spark: SparkSession, base_dir: str, day: dt.date = dt.dat
     cube.select(*cols).write.insertInto(table)
     # Recompute one day and overwrite only its partition.
     redo = cube.filter(F.col("day") == F.lit(day)).select(*cols)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    redo.write.insertInto(table, overwrite=True)
+    mode = spark.conf.get(OVERWRITE_MODE)
+    spark.conf.set(OVERWRITE_MODE, "dynamic")
+    try:
+        redo.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(OVERWRITE_MODE, mode)
     spark.sql(f"ALTER TABLE {table} ADD COLUMNS (note STRING)")
     spark.sql(f"REFRESH TABLE {table}")
     view = f"{table}_leaf"
