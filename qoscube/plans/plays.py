@@ -232,15 +232,14 @@ def exact_percentiles(df: DataFrame, group: str, value: str,
                       probs: dict[str, float]) -> DataFrame:
     """Exact percentiles per group, interpolating linearly at position p x (n - 1).
 
-    Values are first counted per (group, value), so a hot group collapses to
-    its distinct values; a running count over them locates the two ranks
-    around each position.  Only per-group scalars (n) are joined back.
+    Values are first counted per (group, value). A running count over all groups in order, spread over all tasks,
+    locates the two ranks around each position, so no group has to fit into one task. Only per-group
+    scalars are joined back.
     """
     counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = counts.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    n = counts.groupBy(group).agg(F.sum("_c").alias("_n"))
-    j = ranked.join(n, group)
+    ranked = running_sums(counts, [F.col(group), F.col(value)], ["_c"], prefix="_to")
+    n = ranked.groupBy(group).agg(F.sum("_c").alias("_n"), F.min(F.col("_to_c") - F.col("_c")).alias("_before"))
+    j = ranked.join(n, group).withColumn("_hi", F.col("_to_c") - F.col("_before")).withColumn("_lo", F.col("_hi") - F.col("_c"))
     aggs = []
     for name, p in probs.items():
         pos = (F.col("_n") - 1) * F.lit(p)
