@@ -161,6 +161,19 @@ def test_licences(spark, data_root):
     assert named.join(found, "doc_id", "left_anti").count() <= 0.05 * named.count()
 
 
+def test_licence_headings_and_paragraphs(spark):
+    texts = {"SPDX-License-Identifier: MIT": "MIT", "# SPDX-License-Identifier: AGPL-3.0-only": "AGPL", "// SPDX-License-Identifier: GPL-3.0-only": "GPL",
+             "MIT License": "MIT", "GNU GENERAL PUBLIC LICENSE": "GPL", "                    GNU LESSER GENERAL PUBLIC LICENSE": "LGPL",
+             "ISC License": "ISC", "BSD 3-Clause License": "BSD", "Distributed under the Boost Software License, Version 1.0.": "Boost",
+             "Licensed under the Eclipse Public License, version 2.0": "Eclipse",
+             'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF '
+             "MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE": "MIT"}
+    plain = ["The general took public questions", "A license plate was found near the software shop", "Version 2", "This program is on air at nine"]
+    rows = list(enumerate([*texts, *plain]))
+    got = licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert sorted((r["doc_id"], r["family"]) for r in got) == list(enumerate(texts.values()))
+
+
 def test_licence_families(spark):
     rows = [(1, "Some words here.\nReleased under the MIT License."), (2, "Licensed under the Apache License, Version 2.0."), (3, None), (4, ""),
             (5, "The licence of a driver was taken away after the accident on the long road."),
