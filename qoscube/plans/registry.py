@@ -152,7 +152,7 @@ def feature_encoding(df: DataFrame, as_of=dt.datetime(2026, 3, 2)) -> DataFrame:
                          lambda i: F.when(i == F.col("platform_index"), F.lit(1.0)).otherwise(F.lit(0.0)))
     age = F.floor((F.unix_micros(F.lit(as_of).cast("timestamp")) - F.unix_micros("registered_at")) / 86_400_000_000)
     rows = rows.withColumn("platform_onehot", onehot).withColumn("age_days", age.cast("int"))
-    bucket = (F.when(F.col("age_days") < 0, F.lit(None)).when(F.col("age_days") < 180, 0)
+    bucket = (F.when(F.col("age_days").isNull() | (F.col("age_days") < 0), F.lit(None)).when(F.col("age_days") < 180, 0)
               .when(F.col("age_days") < 365, 1).when(F.col("age_days") < 730, 2).otherwise(3))
     rows = rows.withColumn("age_bucket", bucket.cast("int"))
     n = rows.count()

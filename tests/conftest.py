@@ -11,6 +11,7 @@ import os
 import pytest
 
 from qoscube.session import build_session
+from qoscube.sources.logs import read_messages, valid_records
 
 
 @pytest.fixture(scope="session")
@@ -41,3 +42,27 @@ def odd_dir(data_root) -> str:
     if not os.path.isdir(path):
         pytest.skip("no table copy with odd rows next to the test tables")
     return path
+
+
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def folder(request):
+    """The smallest tables, then those with odd rows."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def records(spark, folder):
+    """The valid messages of a topic in ``folder``, each once."""
+    kept = {}
+
+    def read(topic):
+        if topic not in kept:
+            kept[topic] = valid_records(read_messages(spark, folder), topic).collect()
+        return kept[topic]
+    return read
+
+
+@pytest.fixture(scope="module")
+def fields(records):
+    """Each valid message of a topic with its line cut into fields; field 0 tells its kind."""
+    return lambda topic: [(r, r["line"].split("\x7f" if topic == "qos_sample" else "|")) for r in records(topic)]

@@ -10,52 +10,14 @@ from itertools import combinations
 
 import pytest
 
+from expected import END, START, log_time, rounded, rows, whole
 from qoscube.plans import delivery, guide, programmes, reconcile, routes
-from qoscube.sources.logs import read_messages, valid_records
+from qoscube.sources.logs import read_messages
 from qoscube.sources.tables import read_table
 
-START, END = dt.datetime(2026, 3, 2), dt.datetime(2026, 3, 9)
 ARRIVAL = ("received_at", "kafka_partition", "msg_offset")
 
 
-def log_time(text):
-    try:
-        return dt.datetime.strptime(text, "%Y%m%d%H%M%S") if text and len(text) == 14 and text.isdigit() else None
-    except ValueError:
-        return None
-
-
-def whole(text):
-    digits = (text or "").removeprefix("-")
-    return int(text) if digits.isascii() and digits.isdigit() and -2**63 <= int(text) < 2**63 else None
-
-
-@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
-def folder(request):
-    return request.getfixturevalue(request.param)
-
-
-@pytest.fixture(scope="module")
-def records(spark, folder):
-    kept = {}
-
-    def read(topic):
-        if topic not in kept:
-            kept[topic] = valid_records(read_messages(spark, folder), topic).collect()
-        return kept[topic]
-    return read
-
-
-def rounded(row):
-    return tuple(tuple(v) if isinstance(v, list) else round(v, 9) if isinstance(v, float) else v for v in row)
-
-
-def rows(df):
-    found = [rounded(r) for r in df.collect()]
-    assert len(found) == len(set(found))
-    return set(found)
-
-
 def test_registry_drift(spark, folder, records):
     names = ("device_provider", "platform", "province", "fw_version")
     said, seen = defaultdict(dict), {}
