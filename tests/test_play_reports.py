@@ -12,6 +12,7 @@ import pytest
 
 from expected import END, START, assert_rows, log_time, whole
 from qoscube.plans import messages, plays, storage
+from qoscube.sources.logs import read_messages
 
 
 def half_up(value, places):
@@ -125,12 +126,18 @@ def test_samples_beside_stalls(spark, folder, fields):
 
 
 def test_approximate_quantiles(spark, folder):
-    values = {r["province"]: r for r in plays.latency_percentiles(spark, folder).collect()}
+    latencies = defaultdict(list)
+    for r in plays.plays(read_messages(spark, folder)).select("province", "latency").collect():
+        latencies[r["province"]].append(r["latency"])
     found = plays.latency_approx_quantiles(spark, folder).collect()
-    assert found and {r["province"]: r["plays"] for r in found} == {p: r["plays"] for p, r in values.items()}
+    assert found and {r["province"]: r["plays"] for r in found} == {p: len(v) for p, v in latencies.items()}
     for r in found:
-        assert r["q50"] <= r["q90"] <= r["q99"]
-        assert 0 < len(r["hist"]) <= 20 and sum(b["y"] for b in r["hist"]) == r["plays"]
+        own = latencies[r["province"]]
+        for name, share in (("q50", 0.5), ("q90", 0.9), ("q99", 0.99)):
+            below, upto = sum(v < r[name] for v in own), sum(v <= r[name] for v in own)
+            assert below < upto and below - 1 <= share * len(own) <= upto + 1
+        assert 0 < len(r["hist"]) <= 20 and sum(b["y"] for b in r["hist"]) == len(own)
+        assert all(min(own) <= b["x"] <= max(own) for b in r["hist"])
 
 
 def test_daily_latency_from_csv(spark, folder, fields):
