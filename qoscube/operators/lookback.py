@@ -9,6 +9,8 @@ non-zero value; otherwise the row is dropped.
 The join is an equi-join: each numerator row is expanded to its candidate
 windows (offsets 0..max_steps), joined on (cell, window), and the nearest
 acceptable candidate is chosen with ``min_by`` -- no range or nested-loop join.
+It is always a merge join: stored cubes compress so well that their files look
+small enough to broadcast, while their rows would fill the driver's memory.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ def lookback_join(numerators: DataFrame, denominators: DataFrame, keys: list[str
     den = denominators.select(*[F.col(k).alias(f"_d_{k}") for k in keys],
                               F.col(time_col).alias("_d_t"), F.col(den_col).alias("_d"))
     cond = [cand[k].eqNullSafe(den[f"_d_{k}"]) for k in keys] + [cand["_t"] == den["_d_t"]]
-    joined = cand.join(den, cond, "inner").filter((F.col("_k") == 0) | (F.col("_d") != 0))
+    joined = cand.join(den.hint("merge"), cond, "inner").filter((F.col("_k") == 0) | (F.col("_d") != 0))
     # The numerator is fixed per (window, cell), so it rides along as a grouping key;
     # the smallest offset wins through an ordinary min over (offset, value) pairs.
     chosen = (joined.groupBy(time_col, *keys, num_col)

@@ -44,3 +44,12 @@ def test_lookback_rule(spark):
            for r in lookback_join(num, den, ["cell", "gid"], 60).collect()}
     # t[4]: 1 back t[3] is 0, 2 back t[2] is 0, 3 back t[1] is 5
     assert got == {(t[0], "a"): 4, (t[4], "a"): 5, (t[1], None): 8}
+
+
+def test_lookback_never_broadcasts_a_cube(spark, tmp_path):
+    # A stored cube of a few kilobytes may hold millions of rows, so the size of its files tells nothing.
+    cube = spark.range(1000).selectExpr("timestamp_seconds(60 * id) AS window_start", "'a' AS cell", "0 AS gid", "1L AS v")
+    cube.write.parquet(str(tmp_path / "cube"))
+    read = lambda name: spark.read.parquet(str(tmp_path / "cube")).withColumnRenamed("v", name)
+    found = lookback_join(read("n"), read("d"), ["cell", "gid"], 60)
+    assert found.count() == 1000 and "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
