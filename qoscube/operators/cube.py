@@ -51,3 +51,19 @@ def kpi_cube(df: DataFrame, fixed: list[str], dims: list[str], aggs: list[Column
     agg_names = [c for c in grouped.columns if c not in set(fixed) | set(dims) | {"gid"}
                  and not c.startswith("_rolled_")]
     return grouped.select(*fixed, *labelled, "gid", *agg_names)
+
+
+def distinct_cube(df: DataFrame, fixed: list[str], dims: list[str], id_col: str, name: str) -> DataFrame:
+    """Count the different ``id_col`` values, nulls left out, in the cells that :func:`kpi_cube` gives.
+
+    An id that stays in one leaf cell counts once in each cell above it, so such ids are just added up. Only those found
+    in several leaf cells are compared cell by cell; that keeps ids out of the largest shuffle.
+    """
+    n = len(dims)
+    cells = F.array(*[F.struct(*[(F.lit(ALL) if gid >> (n - 1 - i) & 1 else F.col("leaf")[d]).alias(d) for i, d in enumerate(dims)],
+                               F.lit(gid).alias("gid")) for gid in range(1 << n)])
+    leaves = df.groupBy(*fixed, id_col).agg(F.collect_set(F.struct(*dims)).alias("leaves"))
+    above = lambda rows: rows.select(*fixed, id_col, F.explode(cells).alias("cell"))
+    alone = above(leaves.filter(F.size("leaves") == 1).select(*fixed, id_col, F.get("leaves", F.lit(0)).alias("leaf")))
+    spread = above(leaves.filter(F.size("leaves") > 1).select(*fixed, id_col, F.explode("leaves").alias("leaf"))).distinct()
+    return alone.union(spread).select(*fixed, "cell.*", id_col).groupBy(*fixed, *dims, "gid").agg(F.count(id_col).alias(name))

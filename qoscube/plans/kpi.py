@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from qoscube.functions.numbers import WIDE, parse_integer, ratio_half_even, round_half_up_mean
 from qoscube.functions.times import minute_stamp, window_start
-from qoscube.operators.cube import ALL, kpi_cube
+from qoscube.operators.cube import ALL, distinct_cube, kpi_cube
 from qoscube.operators.joins import broadcast_if_small
 from qoscube.operators.lookback import lookback_join, zero_grand_total_rows
 from qoscube.plans.messages import store_checked
@@ -107,10 +107,7 @@ def enrich_heartbeats(messages: DataFrame, devices: DataFrame, once: bool = True
 
 
 def _distinct_cube(rows: DataFrame, id_col: str, out_col: str, seconds: int) -> DataFrame:
-    # Distinct ids per leaf cell first: repeats collapse before the 16-way expansion.
-    leaf = rows.select(_ws(seconds), *DEVICE_DIMS, id_col).distinct()
-    cube = kpi_cube(leaf, ["window_start"], DEVICE_DIMS, [F.count_distinct(id_col).alias(out_col)])
-    return cube.select("window_start", *DEVICE_DIMS, "gid", F.col(out_col).cast("bigint").alias(out_col))
+    return distinct_cube(rows.select(_ws(seconds), *DEVICE_DIMS, id_col), ["window_start"], DEVICE_DIMS, id_col, out_col)
 
 
 def play_counts(messages: DataFrame, devices: DataFrame, seconds: int = 60) -> DataFrame:
@@ -229,7 +226,7 @@ def upsert_key_values(values: DataFrame, path: str) -> None:
             raise
     else:
         touched = old.join(F.broadcast(fresh.select(*part).distinct()), part, "left_semi")
-        fresh = stored(fresh.unionByName(touched.join(fresh, "kv_key", "left_anti")))
+        fresh = stored(fresh.unionByName(touched.join(fresh.hint("merge"), "kv_key", "left_anti")))
     (fresh.repartition(*part, F.pmod(F.xxhash64("kv_key"), F.lit(8)))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part).parquet(path))
 

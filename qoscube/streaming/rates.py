@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from qoscube.functions.times import window_start
-from qoscube.operators.cube import kpi_cube
+from qoscube.operators.cube import distinct_cube
 from qoscube.plans.kpi import DEVICE_DIMS, enrich_heartbeats, stall_play_rate
 from qoscube.session import scratch_path
 from qoscube.sources.logs import valid_records
@@ -37,7 +37,7 @@ def stalled_plays(messages: DataFrame) -> DataFrame:
 
 def play_cube(cells: DataFrame, name: str = "plays") -> DataFrame:
     """Distinct plays per minute and every combination of device dimensions."""
-    return kpi_cube(cells.distinct(), ["window_start"], DEVICE_DIMS, [F.count_distinct("play_id").alias(name)])
+    return distinct_cube(cells, ["window_start"], DEVICE_DIMS, "play_id", name)
 
 
 def stall_rates(heartbeats: DataFrame, stalls: DataFrame, devices: DataFrame, path: str, ended: bool) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from qoscube.operators.cube import ALL, kpi_cube
+from qoscube.operators.cube import ALL, distinct_cube, kpi_cube
 from qoscube.operators.lookback import lookback_join
 
 
@@ -25,6 +25,19 @@ def test_cube_matches_brute_force(spark):
     assert got == dict(want)
 
 
+def test_distinct_cube_matches_brute_force(spark):
+    # ids in one leaf cell, in several, in none of their own (null), and repeated
+    rows = [("w1", "a", "x", "1"), ("w1", "a", "x", "1"), ("w1", "a", "y", "1"), ("w1", None, "x", "2"), ("w1", "ALL", "x", "2"),
+            ("w1", "a", "x", "3"), ("w1", "b", "y", None), ("w2", "a", "x", "1"), ("w2", "b", None, "4"), ("w2", "b", None, "5")]
+    df = spark.createDataFrame(rows, "w string, p string, q string, id string")
+    want = {}
+    for w, p, q, i in rows:
+        for rp, rq in itertools.product([0, 1], repeat=2):
+            want.setdefault((w, ALL if rp else p, ALL if rq else q, rp * 2 + rq), set()).update({i} - {None})
+    found = distinct_cube(df, ["w"], ["p", "q"], "id", "n")
+    assert {(r["w"], r["p"], r["q"], r["gid"]): r["n"] for r in found.collect()} == {cell: len(ids) for cell, ids in want.items()}
+
+
 def test_lookback_rule(spark):
     t = [dt.datetime(2026, 3, 2, 0, m) for m in range(8)]
     schema_n = "window_start timestamp, cell string, gid int, n long"
