@@ -64,7 +64,7 @@ def test_nearest_of_each_in_any_blocks(spark):
     want = {(names[i], r + 1): names[j] for i in range(90)
             for r, j in enumerate(sorted((j for j in range(90) if j != i), key=lambda j: (-sims[i, j], j))[:4])}
     df = spark.createDataFrame([(n, v.tolist()) for n, v in zip(names, x)], "id string, vec array<double>")
-    for block in (4096, 20):
+    for block in (4096, 20, 1):  # with 1, some blocks are empty
         assert {(r["query"], r["rank"]): r["neighbour"] for r in nearest_of_each(df, 4, block).collect()} == want
     assert nearest_of_each(df.limit(1), 4).count() == 0
 
