@@ -1,13 +1,17 @@
-"""The most similar texts by weighted terms, exactly and without comparing all pairs.
+"""The most similar texts by weighted terms, exactly.
 
 A text is a set of terms with weights; similarity is the cosine of the weights. Texts with equal weights are
-compared once, however many there are. For each query, a few strong candidates per term give a similarity that
-the k-th best reaches at least. Its terms then count in order of rarity: once the rest of them can't reach that
-similarity even together, candidates that share only the rest are never looked at.
+compared once, however many there are. The rest are dealt into blocks, and each task compares a block of queries
+with a block of candidates and keeps the best of each query. So the work spreads over all tasks, pairs are never
+stored or shuffled, and terms that nearly all texts share cost no more than others.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +19,10 @@ from qoscube.session import checkpoint_root
 
 #: Decimals to which similarities are compared; equal ones are ordered by id.
 COMPARED_DECIMALS = 6
-#: Candidates per term from which the least similarity of the k-th best is estimated.
-STRONGEST = 10
+#: Texts in a block, and how many queries of a block are compared at once.
+BLOCK, AT_ONCE = 8192, 256
+#: Terms in more than this share of a block's candidates are multiplied as a dense matrix.
+COMMON = 0.1
 
 
 def _profiles(weights: DataFrame) -> DataFrame:
@@ -43,41 +49,91 @@ def _scored(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> Data
                                                   F.col("candidate_terms"), F.col("candidate_square")).alias("similarity")))
 
 
-def most_similar(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+def _flat(texts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row number, term and share of every term in ``texts``."""
+    return np.repeat(np.arange(len(texts)), [len(names) for names in texts["names"]]), np.concatenate(list(texts["names"])), np.concatenate(list(texts["shares"]))
+
+
+def best_in_block(k: int):
+    """cogroup function: the k candidates of one block most similar to each query of another."""
+
+    def best(queries: pd.DataFrame, candidates: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty or candidates.empty:
+            return pd.DataFrame()
+        candidates = candidates.sort_values("least")  # ties then go to the earlier one
+        n = len(candidates)
+        (row, name, share), (place, held, weight) = _flat(queries), _flat(candidates)
+        term, _ = pd.factorize(np.concatenate([held, name]))
+        held, term = term[:len(held)], term[len(held):]
+        holders = np.bincount(held, minlength=max(held.max(), term.max()) + 1)
+        common = holders > COMMON * n
+        column = np.cumsum(common) - 1
+        dense = np.zeros((common.sum(), n))
+        dense[column[held[common[held]]], place[common[held]]] = weight[common[held]]
+        order = np.argsort(held, kind="stable")
+        place, weight, ends = place[order], weight[order], np.cumsum(holders)
+        found = []
+        for start in range(0, len(queries), AT_ONCE):
+            some = slice(*np.searchsorted(row, [start, start + AT_ONCE]))
+            at, of, part = row[some] - start, term[some], share[some]
+            asked = np.zeros((min(AT_ONCE, len(queries) - start), len(dense)))
+            asked[at[common[of]], column[of[common[of]]]] = part[common[of]]
+            near = asked @ dense
+            for i, t, w in zip(at[~common[of]], of[~common[of]], part[~common[of]]):
+                those = slice(ends[t] - holders[t], ends[t])
+                near[i, place[those]] += w * weight[those]
+            # Similarity as compared, then the place, in one number.
+            score = np.where(near > 0, np.floor(near * 10.0 ** COMPARED_DECIMALS + 0.5) * n + np.arange(n - 1, -1, -1), -1)
+            top = np.argpartition(score, n - k, axis=1)[:, n - k:] if k < n else np.broadcast_to(np.arange(n), score.shape)
+            score = np.take_along_axis(score, top, 1)
+            i, j = np.nonzero(score >= 0)
+            chosen = candidates.iloc[top[i, j]]
+            found.append(pd.DataFrame({"query": queries["key"].to_numpy()[start + i], "candidate": chosen["key"].to_numpy(),
+                                       "near": (score[i, j] // n).astype("int64"), "least": chosen["least"].to_numpy()}))
+        return pd.concat(found, ignore_index=True)
+
+    return best
+
+
+def most_similar(queries: DataFrame, candidates: DataFrame, k: int, block: int = BLOCK) -> DataFrame:
     """``(id, rank, similar_id, similarity)``: the k candidates most similar to each query.
 
     Both inputs have a row per text and term: ``id, term, weight``. Only similarities above 0 count, so a query may
     have fewer than k rows, and one without terms has none. Ties go to the smaller id. Weights that are null or
     not above 0 are left out. An id in both inputs is compared with itself, too.
     """
+    from pyspark import cloudpickle
+
+    # Python workers get this module by value and need not have the package installed.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     checkpoint_root(queries.sparkSession)
     asked = _profiles(queries).checkpoint()
-    distinct = asked.dropDuplicates(["key"]).select("key", "terms", "square")
+    distinct = asked.dropDuplicates(["key"]).select("key", "terms", "square").checkpoint()
     # Equal candidates tie for every query, so only the k smallest ids among them can be in a result.
     first = Window.partitionBy("key").orderBy("id")
     stored = (_profiles(candidates).withColumn("n", F.row_number().over(first)).filter(F.col("n") <= k)
               .groupBy("key").agg(F.first("terms").alias("terms"), F.first("square").alias("square"),
                                   F.collect_list("id").alias("ids")).checkpoint())
 
-    shares = lambda df, name: df.select(F.col("key").alias(name), F.explode("terms").alias("t"), "square").select(
-        name, F.col("t.term").alias("term"), (F.col("t.weight") / F.sqrt("square")).alias("share"))
-    postings = shares(stored, "candidate")
-    strongest = Window.partitionBy("term").orderBy(F.col("share").desc(), "candidate")
-    strong = postings.withColumn("n", F.row_number().over(strongest)).filter(F.col("n") <= STRONGEST).select("term", "candidate")
-    terms = shares(distinct, "query").join(postings.groupBy("term").agg(F.count(F.lit(1)).alias("holders")), "term")
-
-    best = Window.partitionBy("query").orderBy(F.col("similarity").desc(), "candidate")
-    reached = (_scored(terms.join(strong, "term"), distinct, stored).withColumn("n", F.row_number().over(best))
-               .filter(F.col("n") == k).select("query", F.col("similarity").alias("least")))
-    rest = Window.partitionBy("query").orderBy(F.col("holders").desc(), "term")
-    telling = (terms.withColumn("reach", F.sqrt(F.sum(F.col("share") * F.col("share")).over(rest)))
-               .join(reached, "query", "left")
-               .filter(F.col("reach") >= F.coalesce("least", F.lit(0.0)) - 2 * 10.0 ** -COMPARED_DECIMALS))
+    def dealt(texts: DataFrame, own: str, other: str, others: int, *more: Column) -> DataFrame:
+        """Every text once for each block of the other side."""
+        return texts.select("key", F.col("terms.term").alias("names"), *more,
+                            F.transform("terms", lambda t: t["weight"] / F.sqrt("square")).alias("shares"),
+                            F.pmod(F.xxhash64("key"), F.lit(blocks[own])).alias(own),
+                            F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(others - 1).cast("bigint"))).alias(other))
+
+    blocks = {side: -(-df.count() // block) or 1 for side, df in (("q", distinct), ("c", stored))}
+    least = F.array_min("ids").alias("least")
+    kind = stored.select(least).schema["least"].dataType.simpleString()
+    pairs = dealt(distinct, "q", "c", blocks["c"]).groupBy("q", "c").cogroup(
+        dealt(stored, "c", "q", blocks["q"], least).groupBy("q", "c")).applyInPandas(
+            best_in_block(k), f"query string, candidate string, near bigint, least {kind}")
+    best = Window.partitionBy("query").orderBy(F.col("near").desc(), "least")
+    pairs = pairs.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= k)
 
     compared = F.round("similarity", COMPARED_DECIMALS).desc()
     nearest = Window.partitionBy("query").orderBy(compared, "similar_id")
-    found = (_scored(telling.join(postings.select("term", "candidate"), "term"), distinct, stored)
-             .filter(F.col("similarity") > 0)
+    found = (_scored(pairs, distinct, stored)
              .join(stored.select(F.col("key").alias("candidate"), "ids"), "candidate")
              .select("query", F.explode("ids").alias("similar_id"), "similarity")
              .withColumn("rank", F.row_number().over(nearest)).filter(F.col("rank") <= k))

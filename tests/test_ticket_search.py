@@ -36,8 +36,8 @@ def test_most_similar_equals_brute_force(spark):
     queries = {i: text() for i in range(1000, 1080)} | {1080: dict(candidates[7]), 1081: dict(candidates[7]), 1082: {"unknown": 1.0}}
     table = lambda texts: spark.createDataFrame([(i, t, w) for i, ts in texts.items() for t, w in ts.items()] + [(5000, "t1", 0.0), (5001, "t1", None)],
                                                 "id long, term string, weight double")
-    for k in (1, 5, 700):
-        got = most_similar(table(queries), table(candidates), k).collect()
+    for k, block in ((1, 8192), (5, 8192), (5, 50), (700, 8192)):
+        got = most_similar(table(queries), table(candidates), k, block).collect()
         assert {(r["id"], r["rank"]): r["similar_id"] for r in got} == brute_force(queries, candidates, k)
     assert {r["similarity"] for r in got if r["id"] == 1080 and r["rank"] <= 41} == {1.0}
     assert most_similar(table(queries), table({}), 5).count() == 0
