@@ -13,12 +13,14 @@ without converging raise instead of returning a wrong answer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from qoscube.session import checkpoint_root
 
 CHECKPOINT_EVERY = 4
+#: Rounds of PageRank in one job.
+ROUNDS_AT_ONCE = 8
 
 
 class NotConverged(RuntimeError):
@@ -62,28 +64,31 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- PageRank
 
-def _rank_round(ranks: DataFrame, wedges: DataFrame, reset: DataFrame | float, damping: float) -> DataFrame:
-    contrib = (wedges.join(ranks, wedges["src"] == ranks["id"])
-               .select(F.col("dst").alias("id"), (F.col("rank") * F.col("w")).alias("c"))
-               .groupBy("id").agg(F.sum("c").alias("s")))
-    base = ranks.select("id", "reset") if "reset" in ranks.columns else None
-    out = base.join(contrib, "id", "left")
-    return out.select("id", "reset", (F.col("reset") + F.lit(damping) * F.coalesce("s", F.lit(0.0))).alias("rank"))
+def _rank_inputs(vertices: DataFrame | None, edges: DataFrame, reset: Column) -> tuple[DataFrame, DataFrame]:
+    """Each vertex's first rank, and the links by which ranks travel: ``dst`` gets the share ``w`` of the rank of ``src``.
 
-
-def _rank_inputs(vertices: DataFrame | None, edges: DataFrame, reset: float, source=None):
+    Every vertex also has a link to itself without a share, so that none is lost between rounds.
+    """
     ids = vertex_ids(vertices, edges)
     w = weighted_edges(edges)
     outdeg = w.groupBy("src").agg(F.sum("mult").alias("od"))
-    wedges = (w.join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("od")).alias("w"))
-              .repartition("src").persist())
-    if source is None:
-        r = ids.select("id", F.lit(reset).alias("reset"))
-        ranks = r.withColumn("rank", F.col("reset"))
-    else:
-        r = ids.select("id", F.when(F.col("id") == F.lit(source), F.lit(reset)).otherwise(F.lit(0.0)).alias("reset"))
-        ranks = r.withColumn("rank", F.col("reset"))
-    return ranks, wedges
+    shares = w.join(outdeg, "src").select("src", "dst", (F.col("mult") / F.col("od")).alias("w"))
+    # As many parts as a shuffle makes, so that the links stay in place when ranks meet them.
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    links = shares.union(ids.select("id", "id", F.lit(0.0))).repartition(parts, "src").persist()
+    return ids.select("id", reset.alias("rank"), reset.alias("change")), links
+
+
+def _rank_rounds(ranks: DataFrame, links: DataFrame, reset: Column, damping: float, rounds: int) -> DataFrame:
+    """``rank`` after ``rounds`` more rounds, and by how much the last one changed it (``change``).
+
+    All rounds are one job, and each shuffles only the shares sent. A round is linear, so changes travel as ranks do.
+    """
+    for _ in range(rounds):
+        sent = (links.join(ranks.withColumnRenamed("id", "src").hint("shuffle_hash"), "src")
+                .groupBy(F.col("dst").alias("id")).agg(*[F.sum(F.col(c) * F.col("w")).alias(c) for c in ("rank", "change")]))
+        ranks = sent.select("id", (reset + F.lit(damping) * F.col("rank")).alias("rank"), (F.lit(damping) * F.col("change")).alias("change"))
+    return _cut(ranks, 0)
 
 
 def pagerank_static(vertices: DataFrame | None, edges: DataFrame, rounds: int = 10,
@@ -94,9 +99,10 @@ def pagerank_static(vertices: DataFrame | None, edges: DataFrame, rounds: int =
     of vertices without out-links is lost.  Every vertex starts at its reset
     value: ``reset`` for all, or only for ``source`` when personalised.
     """
-    ranks, wedges = _rank_inputs(vertices, edges, reset, source)
-    for i in range(1, rounds + 1):
-        ranks = _cut(_rank_round(ranks, wedges, reset, 1.0 - reset), i)
+    first = F.lit(reset) if source is None else F.when(F.col("id") == F.lit(source), F.lit(reset)).otherwise(F.lit(0.0))
+    ranks, links = _rank_inputs(vertices, edges, first)
+    for done in range(0, rounds, ROUNDS_AT_ONCE):
+        ranks = _rank_rounds(ranks, links, first, 1.0 - reset, min(ROUNDS_AT_ONCE, rounds - done))
     return ranks.select("id", "rank")
 
 
@@ -104,17 +110,21 @@ def pagerank_converged(vertices: DataFrame | None, edges: DataFrame, tol: float
                        reset: float = 0.15, max_rounds: int = 500) -> DataFrame:
     """PageRank iterated until no rank changes by more than ``tol``.
 
+    Several rounds are made at once; those in which the ranks settle are made again in smaller steps, to end with the right one.
     Raises :class:`NotConverged` when ``max_rounds`` is reached first.
     """
-    ranks, wedges = _rank_inputs(vertices, edges, reset)
-    ranks = _cut(ranks, 0)
-    for i in range(1, max_rounds + 1):
-        new = _cut(_rank_round(ranks, wedges, reset, 1.0 - reset), i, every=1)
-        change = (new.alias("n").join(ranks.alias("o"), "id")
-                  .agg(F.max(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("d")).first()["d"])
-        ranks = new
-        if change is None or change <= tol:
-            return ranks.select("id", "rank")
+    ranks, links = _rank_inputs(vertices, edges, F.lit(reset))
+    done, step = 0, ROUNDS_AT_ONCE
+    while done < max_rounds:
+        step = min(step, max_rounds - done)
+        new = _rank_rounds(ranks, links, F.lit(reset), 1.0 - reset, step)
+        change = new.agg(F.max(F.abs("change"))).first()[0]
+        if change is not None and change > tol:
+            ranks, done = new, done + step
+        elif step == 1:
+            return new.select("id", "rank")
+        else:
+            step //= 2
     raise NotConverged(f"PageRank did not converge within {max_rounds} rounds (tol {tol})")
 
 

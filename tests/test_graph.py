@@ -129,3 +129,24 @@ def test_label_propagation(frames):
             new[i] = min(c, key=lambda k: (-c[k], k)) if c else lab[i]
         lab = new
     assert got == lab
+
+
+def test_pagerank_stops_with_the_first_settled_round_and_needs_few_jobs(spark):
+    links = [(i, (i + 1) % 30) for i in range(30)] + [(i, 0) for i in range(0, 30, 7)] + [(3, 3), (5, 99)]
+    ids = {x for link in links for x in link}
+    outs = {i: [b for a, b in links if a == i] for i in ids}
+    want, change, rounds = dict.fromkeys(ids, 0.15), 1.0, 0
+    while change > 1e-4:
+        new = dict.fromkeys(ids, 0.15)
+        for i in ids:
+            for b in outs[i]:
+                new[b] += 0.85 * want[i] / len(outs[i])
+        change, want, rounds = max(abs(new[i] - want[i]) for i in ids), new, rounds + 1
+    spark.sparkContext.setJobGroup("converged", "PageRank")
+    try:
+        got = graph.pagerank_converged(None, spark.createDataFrame(links, "src long, dst long"))
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("converged"))
+    finally:
+        spark.sparkContext.setJobGroup("", "")
+    assert {r["id"]: r["rank"] for r in got.collect()} == pytest.approx(want, abs=1e-9)
+    assert rounds > 16 and jobs < 3 * rounds
