@@ -7,11 +7,14 @@ into sequences one after the other, so a sequence holds neighbours and only the
 
 from __future__ import annotations
 
+import itertools
 import os
+import re
+import string
 import zlib
 from array import array
+from codecs import charmap_decode
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from qoscube.llm.byte_bpe import Memory
 from qoscube.llm.shingles import mixed
 from qoscube.llm.texts import documents, map_columns
 from qoscube.operators.joins import broadcast_if_small
@@ -31,45 +35,38 @@ END = 2
 SEQUENCE = 4096
 #: Dimensions of the space, and bits of each coordinate: together they fit in 63 bits.
 DIMENSIONS, BITS = 4, 15
-#: Marks that often end a word.
-MARKS = b",.;:!?%$"
-#: Words whose tokens a worker remembers at once.
-REMEMBERED = 250_000
+#: Marks that the vocabulary parts from a letter or digit before them.
+MARKS = string.punctuation.replace("'", "").encode()
+#: Words that the vocabulary's rules leave whole and unchanged, so only its merges matter.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
+_SHOWN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_others = itertools.count(256)
+#: The character that stands for each byte in a byte-level vocabulary: its own if that is visible, or the next from 256 on.
+BYTE_CHARS = "".join(chr(b if b in _SHOWN else next(_others)) for b in range(256))
 
 
 class WordTokens:
-    """Token ids of texts, with each word's ids remembered. The vocabulary never joins what white space parts.
-
-    When the memory is full, the words used since the last time stay and the others go.
-    """
+    """Token ids of texts, with each word's ids remembered. The vocabulary never joins what white space parts."""
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
-        self.before: dict[bytes, bytes] = {}
+        self.merges, self.known = self.tokenizer.model, Memory(self.word)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as packed 32-bit numbers."""
-        split = [t.encode().lower().split() for t in texts]
-        if len(self.known) > REMEMBERED:
-            self.known, self.before = {}, self.known
-        fresh = set(chain.from_iterable(split)).difference(self.known)
-        # The vocabulary parts a letter or digit from these marks, so a word and the marks after it are looked up apart.
-        parts = {w: (stem, w[len(stem):]) for w in fresh if (stem := w.rstrip(MARKS)) != w and stem[-1:].isalnum()}
-        self.learn(fresh.difference(parts).union(chain.from_iterable(parts.values())))
-        self.known.update((w, self.known[stem] + self.known[marks]) for w, (stem, marks) in parts.items())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
-
-    def learn(self, words: set[bytes]) -> None:
-        words = words.difference(self.known)
-        again = words.intersection(self.before)
-        self.known.update((w, self.before[w]) for w in again)
-        fresh = list(words - again)
-        for at in range(0, len(fresh), 10_000):
-            some = fresh[at:at + 10_000]
-            told = self.tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            self.known.update((w, array("I", t.ids).tobytes()) for w, t in zip(some, told))
+        return [b"".join(map(self.known.__getitem__, t.encode().lower().split())) for t in texts]
+
+    def word(self, word: bytes) -> bytes:
+        if not word.isalpha():
+            stem = word.rstrip(MARKS)
+            if stem != word and (stem[-1:].isalnum() or PLAIN.match(stem.decode()[-1:])):
+                return self.known[stem] + self.known[word[len(stem):]]
+            text = word.decode().lower()
+            if not PLAIN.fullmatch(text):
+                return array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+            word = text.encode()
+        return array("I", [t.id for t in self.merges.tokenize(charmap_decode(word, "strict", BYTE_CHARS)[0])]).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -84,8 +81,12 @@ def hashed_points(tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
     ``tokens`` are those of all documents, ``ends`` where each ends. Coordinates are whole numbers below 2^BITS.
     """
     owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    pairs = np.unique(owner << 32 | tokens)
-    owner, signs = pairs >> 32, mixed((pairs & 0xFFFFFFFF).astype(np.uint64) + np.uint64(1))
+    # A table of documents by tokens finds the distinct pairs faster than sorting them.
+    width = int(tokens.max(initial=0)) + 1
+    seen = np.zeros(len(ends) * width, bool)
+    seen[owner * width + tokens] = True
+    owner, tokens = np.divmod(np.flatnonzero(seen), width)
+    signs = mixed(tokens.astype(np.uint64) + np.uint64(1))
     size = np.sqrt(np.maximum(1, np.bincount(owner, minlength=len(ends))))
     points = np.empty((len(ends), DIMENSIONS), np.int64)
     for d in range(DIMENSIONS):
@@ -196,7 +197,7 @@ def packed_documents(spark: SparkSession, base_dir: str, tokenizer_file: str | N
         pieces = pack(documents(spark, base_dir).select("doc_id", "text"), file.read())
 
     def start():
-        return lambda rows: (pa.array([zlib.crc32(np.array(ids, "<u4").tobytes()) for ids in rows], pa.int64()),)
+        return lambda rows: (pa.array([zlib.crc32(np.asarray(ids, "<u4")) for ids in rows], pa.int64()),)
 
-    told = map_columns(pieces.withColumn("length", F.size("ids").cast("bigint")), ["ids"], "ids_crc32 long", start, keep_inputs=False)
+    told = map_columns(pieces.withColumn("length", F.size("ids").cast("bigint")), ["ids"], "ids_crc32 long", start, keep_inputs=False, arrays=True)
     return told.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

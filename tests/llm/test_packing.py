@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import os
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -65,6 +66,22 @@ def test_sequences_hold_every_token_once(spark, definition):
         assert {p["doc_tokens"] for p in documents[i]} == {len(ids) for ids in each}
 
 
+def test_plain_words_need_only_the_merges(definition):
+    own = Tokenizer.from_str(definition)
+    own.encode_special_tokens = True
+    pick = random.Random(5)
+    # Made-up words: letters that are kept, lowered, composed or written by other characters, marks and digits.
+    odd = ["".join(pick.choice("abcdEFGßàéÿÉÅ\u212a\u212bẞİıμªº×'.,-1\u0663\u0301\xa0 ñΣς") for _ in range(pick.randrange(25))) for _ in range(3000)]
+    plain = ["Rivers flow, past old mills.", "größe élan ÉTÉ señor, über!"]
+    words = packing.WordTokens(definition)
+    ids = [np.frombuffer(r, np.uint32).tolist() for r in words.encode(odd + plain)]
+    assert ids == [e.ids for e in own.encode_batch(odd + plain, add_special_tokens=False)]
+    words = packing.WordTokens(definition)
+    words.known.update({m: words.known[m] for m in (b",", b".", b"!")})
+    words.tokenizer = None
+    assert [np.frombuffer(r, np.uint32).tolist() for r in words.encode(plain)] == ids[-2:]
+
+
 def test_like_documents_lie_together(definition):
     words = packing.WordTokens(definition)
     texts = [f"{s} number {i}" for i in range(30) for s in ("the river flows past old mills", "tax rates rose for banks again")]
