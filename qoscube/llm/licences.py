@@ -1,20 +1,20 @@
 """Licence notices in documents, paragraph by paragraph.
 
-A logistic regression over hashed words and word pairs tells licence families apart from each other and
+A logistic regression over the notices' words and word pairs tells licence families apart from each other and
 from ordinary text. Long paragraphs are read in overlapping windows, so that the words around a notice
-don't drown it. How sure the model must be is set on ordinary windows that it hasn't seen. What passes
+don't drown it. The model and how sure it must be come from all windows of the documents. What passes
 is compared with the known notices by word triples, and every family whose notice is there counts.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from qoscube.llm.texts import documents, picked, text_of
+from qoscube.llm.texts import documents, text_of
 from qoscube.session import checkpoint_root
 
 #: SPDX identifiers of each licence family.
@@ -139,9 +139,6 @@ TEXTS = {
 NOTICES = {family: (*texts, *(f"SPDX-License-Identifier: {name}" for name in SPDX_IDS[family])) for family, texts in TEXTS.items()}
 FAMILIES = ("unknown", *NOTICES)
 
-FEATURES = 1 << 12
-#: Ordinary paragraphs that the fit uses at most (about); one in four of them sets the least probability.
-FIT_PARAGRAPHS = 6_000
 #: Words of a paragraph that are classified at once, and how far the next such window is.
 WINDOW, STEP = 40, 30
 #: Share of ordinary paragraphs that may pass for a licence before the comparison with notices.
@@ -172,11 +169,22 @@ def windows(of: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), last, F.lit(STEP)), lambda i: F.slice(of, i + 1, WINDOW))
 
 
-def hashed(rows: DataFrame) -> DataFrame:
-    """Add ``features``: which words and word pairs occur, hashed."""
-    pairs = F.zip_with("words", F.slice("words", 2, 1 << 30), lambda a, b: F.xxhash64(a, b))
-    terms = rows.withColumn("terms", F.concat(F.transform("words", lambda w: F.xxhash64(w)), pairs))
-    return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(terms).drop("terms")
+def followed(first: str, words: str, by: int) -> Column:
+    """Each item of ``first`` with the item of ``words`` that is ``by`` places further on; null if either is."""
+    return F.zip_with(first, F.slice(words, by + 1, 1 << 30), lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def marked(rows: DataFrame) -> DataFrame:
+    """Add ``features``: which words and word pairs of the notices occur in ``words``.
+
+    Also add ``own`` and ``pairs``, the words and word pairs in their places, with null for words that no notice has.
+    """
+    known = [r["words"] for r in notices(rows.sparkSession).select("words").collect()]
+    single = sorted({w for n in known for w in n})
+    double = sorted({f"{a} {b}" for n in known for a, b in zip(n, n[1:])})
+    placed = rows.withColumn("own", F.transform("words", lambda w: F.when(w.isin(single), w))) \
+        .withColumn("pairs", followed("own", "own", 1)).withColumn("terms", F.array_compact(F.concat("own", "pairs")))
+    return CountVectorizerModel.from_vocabulary(single + double, "terms", "features", binary=True).transform(placed).drop("terms")
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -195,23 +203,24 @@ def examples(spark: SparkSession) -> DataFrame:
     return whole.union(parts).union(whole.select("label", F.concat(around, "words")))
 
 
-def fit(ordinary: DataFrame) -> tuple[LogisticRegressionModel, float]:
-    """The classifier and the least probability of a licence, from ``words`` of ordinary paragraphs.
+def fit(found: DataFrame) -> tuple[LogisticRegressionModel, float]:
+    """The classifier and the least probability of a licence, from the ``words`` of all windows.
 
-    Paragraphs that hold triples of a notice don't count as ordinary.
+    Those that hold triples of a notice don't count as ordinary. Windows with the same features are one row, weighted by
+    their number, which gives the same model.
     """
-    spark = ordinary.sparkSession
-    known = F.array(*[F.lit(t) for r in notices(spark).select("triples").collect() for t in r["triples"]])
-    clean = ordinary.where(F.size(F.array_intersect(runs(F.col("words"), 3), known)) == 0) \
-        .select(F.lit(0).alias("label"), "words", (F.pmod(F.xxhash64("words"), F.lit(4)) == 0).alias("kept"))
-    rows = hashed(clean.union(examples(spark).withColumn("kept", F.lit(False)))).checkpoint()
-    counts = {r["label"]: r["count"] for r in rows.where("not kept").groupBy("label").count().collect()}
-    weight = F.lit(1.0) if not counts.get(0) else F.when(F.col("label") == 0, 1.0).otherwise(
-        counts[0] / sum(n for k, n in counts.items() if k))
-    model = LogisticRegression(maxIter=30, regParam=1e-4, weightCol="weight", family="multinomial") \
-        .fit(rows.where("not kept").withColumn("weight", weight))
-    sure = 1 - vector_to_array("probability")[0]
-    least = model.transform(rows.where("kept")).agg(F.percentile(sure, F.lit(1 - FALSE_SHARE))).first()[0]
+    spark = found.sparkSession
+    known = sorted({t for r in notices(spark).select("triples").collect() for t in r["triples"]})
+    triple = F.exists(followed("pairs", "own", 2), lambda t: F.coalesce(t.isin(known), F.lit(False)))
+    short = (F.size("words") < 3) & F.array_join("words", " ").isin(known)
+    ordinary = marked(found).groupBy("features").agg(F.count(F.when(~(short | triple), 1)).cast("double").alias("n")).checkpoint().where("n > 0")
+    notice = marked(examples(spark).coalesce(1)).select("features", "label").checkpoint()
+    weight = (ordinary.agg(F.sum("n")).first()[0] or 1.0) / notice.count()
+    model = LogisticRegression(maxIter=30, regParam=1e-4, weightCol="n", family="multinomial").fit(
+        ordinary.select("features", F.lit(0).alias("label"), "n").union(notice.withColumn("n", F.lit(weight))))
+    # Rounded, so that few values are counted however many windows there are.
+    sure = F.round(1 - vector_to_array("probability")[0], 4)
+    least = model.transform(ordinary).agg(F.percentile(sure, F.lit(1 - FALSE_SHARE), F.col("n").cast("bigint"))).first()[0]
     return model, min(0.9, max(0.3, least or 0.0))
 
 
@@ -252,15 +261,11 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
-    line = F.split(text_of(text_col), r"\R")
-    some = docs.where(picked(F.xxhash64(id_col), FIT_PARAGRAPHS, docs.count())) \
-        .select(windows(words(F.get(line, F.pmod(F.xxhash64(text_col), F.size(line)).cast("int")))).alias("windows"), F.xxhash64(text_col, F.lit(1)).alias("pick")) \
-        .select(F.get("windows", F.pmod("pick", F.size("windows")).cast("int")).alias("words"))
-    model, least = fit(some.checkpoint().where(F.size("words") > 0))
     parts = paragraphs(docs, id_col, text_col).withColumn("line", F.monotonically_increasing_id()) \
         .select("line", "id", "paragraph", F.explode(windows(F.col("words"))).alias("words"))
+    model, least = fit(parts.select("words"))
     # A generator, unlike a filter, doesn't have the model run twice.
-    passed = model.transform(hashed(parts)).select("line", "id", "paragraph", "words", F.explode(F.filter(
+    passed = model.transform(marked(parts)).select("line", "id", "paragraph", "words", F.explode(F.filter(
         F.array(vector_to_array("probability")), lambda p: 1 - p[0] >= least)).alias("p"))
     return noticed(passed).groupBy("line", "id", "paragraph", "label").agg(
         F.max("probability").alias("probability"), F.max("similarity").alias("similarity")).select(

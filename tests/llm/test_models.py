@@ -183,6 +183,20 @@ def test_licence_families(spark):
     assert {r["doc_id"] for r in got} == {1, 2, 6}
 
 
+def test_every_line_counts_for_the_licence_model(spark):
+    pick = random.Random(5)
+    plain = [" ".join(pick.choice("the software and this license of a public work are free to any person with the notice".split()) for _ in range(9)) for _ in range(60)]
+    lines = [*plain, "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."]
+
+    def found(rows):
+        got = licences.find_licences(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+        return {r["family"]: r["probability"] for r in got}
+
+    apart, together = found(list(enumerate(lines))), found([(1, "\n".join(lines))])
+    assert set(apart) == {"MIT", "Apache"}
+    assert together == pytest.approx(apart, abs=1e-4)
+
+
 def test_licences_in_long_lines(spark):
     pick = random.Random(12)
     prose = lambda n: " ".join(pick.choice("the old road leads over a hill and down to some small town by water where people trade".split()) for _ in range(n))
