kpi_suite_run: add up a window's distinct counts in one task

Symptom: Tasks that count distinct plays and devices for the KPI cube hold nearly all its cells at once, and spill once these outgrow memory.
Evidence: Ids reached the 16-way expansion dealt out at random. On 0.11 GB a task held up to 269 MB, and the expanded cells of plays and devices took 331 MB of shuffle.
Fix: Count ids per leaf cell first and bring the leaves of a window together, so that each cell is made in one task and isn't shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2871 -> 2564 s, shuffle 14.00 -> 11.12 GB, spill 1.00 -> 0.00 GB, read 4.37 -> 4.39 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 974 -> 503 MB; at 6 GB of input CPU 11226 -> 7984 s, shuffle 60.75 -> 47.60 GB, spill 14.03 -> 5.38 GB, read 20.56 -> 20.77 GB, longest task 76 -> 34 s, peak JVM execution memory of a task 1729 -> 940 MB; with hot keys, at 1 GB of input CPU 4027 -> 2872 s, shuffle 14.00 -> 11.12 GB, spill 1.00 -> 0.00 GB, read 4.36 -> 4.39 GB, longest task 38 -> 13 s, peak JVM execution memory of a task 974 -> 503 MB.

@@ -56,14 +56,21 @@ def kpi_cube(df: DataFrame, fixed: list[str], dims: list[str], aggs: list[Column
 def distinct_cube(df: DataFrame, fixed: list[str], dims: list[str], id_col: str, name: str) -> DataFrame:
     """Count the different ``id_col`` values, nulls left out, in the cells that :func:`kpi_cube` gives.
 
-    An id that stays in one leaf cell counts once in each cell above it, so such ids are just added up. Only those found
-    in several leaf cells are compared cell by cell; that keeps ids out of the largest shuffle.
+    An id that stays in one leaf cell counts once in each cell above it, so such ids are counted per leaf and added up.
+    Only those found in several leaf cells are compared cell by cell.
+
+    Leaf counts with the same ``fixed`` keys meet in one task before they are added up. So each cell is made in a single
+    task and never shuffled; spread over all tasks, leaves would make each of them hold most cells of the cube.  The number
+    of tasks is fixed, as adaptive execution would merge them by the size of the leaves, not of the cells made from them.
     """
     n = len(dims)
     cells = F.array(*[F.struct(*[(F.lit(ALL) if gid >> (n - 1 - i) & 1 else F.col("leaf")[d]).alias(d) for i, d in enumerate(dims)],
                                F.lit(gid).alias("gid")) for gid in range(1 << n)])
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = lambda rows, by: rows.groupBy(*fixed, by).agg(F.count(id_col).alias("ids")).repartition(tasks, *fixed)
     leaves = df.groupBy(*fixed, id_col).agg(F.collect_set(F.struct(*dims)).alias("leaves"))
-    above = lambda rows: rows.select(*fixed, id_col, F.explode(cells).alias("cell"))
-    alone = above(leaves.filter(F.size("leaves") == 1).select(*fixed, id_col, F.get("leaves", F.lit(0)).alias("leaf")))
-    spread = above(leaves.filter(F.size("leaves") > 1).select(*fixed, id_col, F.explode("leaves").alias("leaf"))).distinct()
-    return alone.union(spread).select(*fixed, "cell.*", id_col).groupBy(*fixed, *dims, "gid").agg(F.count(id_col).alias(name))
+    alone = leaves.filter(F.size("leaves") == 1).select(*fixed, id_col, F.get("leaves", F.lit(0)).alias("leaf"))
+    spread = (leaves.filter(F.size("leaves") > 1).select(*fixed, id_col, F.explode("leaves").alias("leaf"))
+              .select(*fixed, id_col, F.explode(cells).alias("cell")).distinct())
+    found = counted(alone, "leaf").select(*fixed, F.explode(cells).alias("cell"), "ids").union(counted(spread, "cell"))
+    return found.select(*fixed, "cell.*", "ids").groupBy(*fixed, *dims, "gid").agg(F.sum("ids").alias(name))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import itertools
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -38,6 +39,16 @@ def test_distinct_cube_matches_brute_force(spark):
     assert {(r["w"], r["p"], r["q"], r["gid"]): r["n"] for r in found.collect()} == {cell: len(ids) for cell, ids in want.items()}
 
 
+def test_distinct_cube_adds_leaves_up_in_one_task(spark):
+    df = spark.createDataFrame([("w1", "a", "x", "1"), ("w1", "b", "x", "2"), (None, None, "x", "3"), (None, None, "x", None)], "w string, p string, q string, id string")
+    found = distinct_cube(df, ["w"], ["p", "q"], "id", "n")
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", found._jdf.queryExecution().executedPlan().toString())
+    assert shuffled and not [keys for keys in shuffled if "gid" in keys]  # the cells themselves stay where they are made
+    got = {(r["w"], r["p"], r["q"], r["gid"]): r["n"] for r in found.collect()}
+    assert len(got) == 10 and got[None, None, "x", 0] == got[None, ALL, ALL, 3] == 1 and got["w1", ALL, "x", 2] == 2
+    assert distinct_cube(df.limit(0), ["w"], ["p", "q"], "id", "n").count() == 0
+
+
 def test_lookback_rule(spark):
     t = [dt.datetime(2026, 3, 2, 0, m) for m in range(8)]
     schema_n = "window_start timestamp, cell string, gid int, n long"
