kpi_key_value_upsert: cut the write into tasks by number of values

Symptom: Tasks that write keyed values sort more rows than fit in memory, and spill.
Evidence: Each metric and day was cut into eight parts whatever its size, and the text compresses too well for shuffled sizes to tell how much memory it needs.
Fix: Count the values and give each task a range of about 200,000, ordered by folder and key, so a large day is spread over more tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2951 -> 2818 s, shuffle 11.60 -> 8.71 GB, spill 1.00 -> 0.00 GB, read 7.49 -> 7.55 GB, longest task 37 -> 16 s, peak JVM execution memory of a task 974 -> 503 MB; at 6 GB of input CPU 10217 -> 8757 s, shuffle 45.40 -> 32.97 GB, spill 10.37 -> 2.69 GB, read 39.94 -> 40.17 GB, longest task 143 -> 38 s, peak JVM execution memory of a task 2081 -> 940 MB; with hot keys, at 1 GB of input CPU 2974 -> 3017 s, shuffle 11.60 -> 8.71 GB, spill 0.99 -> 0.00 GB, read 7.49 -> 7.55 GB, longest task 33 -> 18 s, peak JVM execution memory of a task 974 -> 503 MB.

@@ -15,6 +15,8 @@ failures and success rate 60.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -210,6 +212,10 @@ def key_values(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     return union.groupBy("kv_key").agg(F.max_by("kv_value", "gid").alias("kv_value"))
 
 
+#: Writing sorts each task's values by folder. They are counted, since their shuffled size, well compressed, doesn't tell how many fit in memory.
+VALUES_PER_TASK = 200_000
+
+
 def upsert_key_values(values: DataFrame, path: str) -> None:
     """Write keyed values into the table at ``path``, which has a folder per metric and UTC day.
 
@@ -227,7 +233,8 @@ def upsert_key_values(values: DataFrame, path: str) -> None:
     else:
         touched = old.join(F.broadcast(fresh.select(*part).distinct()), part, "left_semi")
         fresh = stored(fresh.unionByName(touched.join(fresh.hint("merge"), "kv_key", "left_anti")))
-    (fresh.repartition(*part, F.pmod(F.xxhash64("kv_key"), F.lit(8)))
+    tasks = max(1, math.ceil(fresh.count() / VALUES_PER_TASK))
+    (fresh.repartitionByRange(tasks, *part, "kv_key")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*part).parquet(path))
 
 

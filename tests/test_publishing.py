@@ -23,6 +23,18 @@ def test_keyed_values_are_replaced(spark, tmp_path):
     assert read() == [(first, "3"), (next_minute, "6"), (other, "2")]
 
 
+def test_many_values_of_a_day_are_written_by_several_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(kpi, "VALUES_PER_TASK", 100)
+    path = str(tmp_path / "values")
+    values = spark.range(3000).selectExpr("concat('ALL_PLAY#p', id, '#ALL#ALL#ALL#202603040001') AS kv_key", "string(id) AS kv_value")
+    kpi.upsert_key_values(values, path)
+    found = spark.read.parquet(path)
+    sizes = [r["count"] for r in found.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 200
+    assert found.select("kv_key", "kv_value").exceptAll(values).count() == 0
+    kpi.upsert_key_values(values.limit(0), str(tmp_path / "none"))
+
+
 def test_ingest_writes_typed_and_quarantine_tables(spark, odd_dir, tmp_path):
     path = str(tmp_path / "tables")
     told = messages.log_ingest_validate(spark, odd_dir, path)
